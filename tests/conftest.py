@@ -65,7 +65,7 @@ def _norm(v):
     if isinstance(v, decimal.Decimal):
         return round(float(v), 6)
     if isinstance(v, float):
-        return round(v, 6)
+        return v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist"):
@@ -84,7 +84,20 @@ def rows_of_duck(con, sql: str) -> list[tuple]:
 
 
 def _key(r):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in r)
+    return tuple((x is None, str(type(x)),
+                  round(x, 4) if isinstance(x, float) else (x if x is not None else 0)) for x in r)
+
+
+def _same(a, b) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) or isinstance(y, float):
+            if x is None or y is None or not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9):
+                return False
+        elif x != y:
+            return False
+    return True
 
 
 def assert_same_rows(got: list[tuple], want: list[tuple]) -> None:
@@ -92,7 +105,7 @@ def assert_same_rows(got: list[tuple], want: list[tuple]) -> None:
     w = sorted(want, key=_key)
     assert len(g) == len(w), f"row count {len(g)} != {len(w)}"
     for a, b in zip(g, w):
-        assert a == b, f"{a} != {b}"
+        assert _same(a, b), f"{a} != {b}"
 
 
 def check_against_sql(spark, query, sql: str, data: str = "sf0.01") -> int:
