@@ -21,7 +21,6 @@ cannot be written as one.
 from __future__ import annotations
 
 import heapq
-import pickle
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from typing import Any
@@ -52,55 +51,121 @@ def apply_flat_map(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame],
 
 @dataclass
 class Accumulator:
-    """A mergeable aggregate: ``add`` folds a batch of rows (a pandas DataFrame)
-    into the accumulator, ``merge`` combines two, ``finish`` gives the result
-    as a dict of output columns. A reduce is the case ``add == merge``."""
-    create: Callable[[], Any]
-    add: Callable[[Any, pd.DataFrame], Any]
-    merge: Callable[[Any, Any], Any]
-    finish: Callable[[Any], dict]
+    """A mergeable aggregate, written over pandas group-bys so that one call
+    handles every group of a batch.
+
+    - ``create``: the empty accumulator, as a dict of state column to value;
+    - ``add(groups)``: the state of each group of input rows (a ``DataFrameGroupBy``);
+    - ``merge(groups)``: the combined state of each group of state rows;
+    - ``finish(states)``: the result columns from the final states.
+
+    ``state`` declares the state columns, which Spark shuffles as ordinary
+    typed columns. A reduce is the case where ``add`` and ``merge`` agree.
+    """
+    state: T.StructType
+    create: dict
+    add: Callable[[Any], pd.DataFrame]
+    merge: Callable[[Any], pd.DataFrame]
+    finish: Callable[[pd.DataFrame], pd.DataFrame]
 
 
 def apply_aggregate(df: DataFrame, keys: Sequence[str], window: Column, acc: Accumulator,
                     out_schema: T.StructType) -> DataFrame:
     """Aggregate each (keys, window) with ``acc``; ``window`` is a window struct column.
 
-    ``out_schema`` lists the output columns: the keys, then ``window_end``,
-    then the fields ``finish`` returns.
+    Partial states are built inside each input task (``add`` per batch, then
+    ``merge`` over the task's batches), so only one state row per group and
+    task is shuffled; a second pass merges them and calls ``finish``.
+    ``out_schema`` lists the keys, ``window_end`` and the finished columns.
     """
     keys = list(keys)
-    staged = df.withColumn("_w", window).withColumn("window_end", F.col("_w.end")).drop("_w")
-    part_schema = T.StructType([staged.schema[k] for k in keys]
-                               + [staged.schema["window_end"],
-                                  T.StructField("_acc", T.BinaryType())])
     group_cols = keys + ["window_end"]
+    staged = df.withColumn("_w", window).withColumn("window_end", F.col("_w.end")).drop("_w")
+    part_schema = T.StructType([staged.schema[c] for c in group_cols] + list(acc.state.fields))
+    state_cols = acc.state.fieldNames()
+
+    def grouped(pdf: pd.DataFrame):
+        return pdf.groupby(group_cols, sort=False, dropna=False)
 
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        state: dict = {}
+        parts = [acc.add(grouped(pdf)).reset_index() for pdf in batches if len(pdf)]
+        if parts:
+            merged = acc.merge(grouped(pd.concat(parts, ignore_index=True))).reset_index()
+            yield merged[group_cols + state_cols]
+
+    def finish(pdf: pd.DataFrame) -> pd.DataFrame:
+        states = acc.merge(grouped(pdf)).reset_index()
+        done = acc.finish(states[state_cols])
+        out = pd.concat([states[group_cols].reset_index(drop=True),
+                         done.reset_index(drop=True)], axis=1)
+        return out[out_schema.fieldNames()]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carry = None
         for pdf in batches:
-            for gk, rows in pdf.groupby(group_cols, sort=False, dropna=False):
-                gk = gk if isinstance(gk, tuple) else (gk,)
-                cur = state.get(gk)
-                state[gk] = acc.add(acc.create() if cur is None else cur, rows)
-        if state:
-            recs = [(*gk, pickle.dumps(a)) for gk, a in state.items()]
-            yield pd.DataFrame.from_records(recs, columns=group_cols + ["_acc"])
-
-    def final(pdf: pd.DataFrame) -> pd.DataFrame:
-        total = None
-        for blob in pdf["_acc"]:
-            a = pickle.loads(blob)
-            total = a if total is None else acc.merge(total, a)
-        row = {c: pdf[c].iloc[0] for c in group_cols}
-        row.update(acc.finish(total))
-        return pd.DataFrame([row], columns=out_schema.fieldNames())
-
-    return (staged.mapInPandas(partials, part_schema)
-            .groupBy(*group_cols).applyInPandas(final, out_schema))
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            gid = grouped(pdf).ngroup()
+            last = gid == gid.iloc[-1]
+            carry, body = pdf[last], pdf[~last]
+            if len(body):
+                yield finish(body)
+        if carry is not None and len(carry):
+            yield finish(carry)
+
+    part = staged.mapInPandas(partials, part_schema)
+    ordered = part.repartition(*[F.col(c) for c in group_cols]).sortWithinPartitions(*group_cols)
+    return ordered.mapInPandas(run, out_schema)
+
+
+def map_groups(df: DataFrame, group_cols: Sequence[str],
+               fn: Callable[[tuple, pd.DataFrame], dict | pd.DataFrame | None],
+               schema: T.StructType) -> DataFrame:
+    """Call ``fn(group_key, rows)`` for every group and collect what it returns.
+
+    Rows are hash-partitioned by the group columns and sorted within each
+    partition, and one Python worker walks the partition batch by batch,
+    carrying a group that straddles two Arrow batches into the next one. This
+    keeps the per-group cost to a pandas slice instead of one Arrow round
+    trip per group.
+    """
+    group_cols = list(group_cols)
+    names = schema.fieldNames()
+
+    def emit(pdf: pd.DataFrame, out: list) -> None:
+        for gk, rows_ in pdf.groupby(group_cols, sort=False, dropna=False):
+            res = fn(gk if isinstance(gk, tuple) else (gk,), rows_)
+            if res is None:
+                continue
+            if isinstance(res, dict):
+                out.append(res)
+            else:
+                out.extend(res.to_dict("records"))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carry = None
+        for pdf in batches:
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            gid = pdf.groupby(group_cols, sort=False, dropna=False).ngroup()
+            last = gid == gid.iloc[-1]
+            carry, body = pdf[last], pdf[~last]
+            out: list = []
+            emit(body, out)
+            if out:
+                yield pd.DataFrame(out, columns=names)
+        if carry is not None and len(carry):
+            out = []
+            emit(carry, out)
+            if out:
+                yield pd.DataFrame(out, columns=names)
+
+    ordered = df.repartition(*[F.col(c) for c in group_cols]).sortWithinPartitions(*group_cols)
+    return ordered.mapInPandas(run, schema)
 
 
 def apply_window(df: DataFrame, keys: Sequence[str], window: Column,
-                 fn: Callable[[tuple, tuple, pd.DataFrame], pd.DataFrame],
+                 fn: Callable[[tuple, tuple, pd.DataFrame], pd.DataFrame | dict],
                  schema: T.StructType | str) -> DataFrame:
     """Call ``fn(key, (start, end), rows)`` once per key and window with all its rows.
 
@@ -111,12 +176,12 @@ def apply_window(df: DataFrame, keys: Sequence[str], window: Column,
     staged = (df.withColumn("_w", window).withColumn("window_start", F.col("_w.start"))
               .withColumn("window_end", F.col("_w.end")).drop("_w"))
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        key = tuple(pdf[k].iloc[0] for k in keys)
-        bounds = (pdf["window_start"].iloc[0], pdf["window_end"].iloc[0])
+    def run(gk: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        key, bounds = gk[:len(keys)], gk[len(keys):]
         return fn(key, bounds, pdf.drop(columns=["window_start", "window_end"]))
 
-    return staged.groupBy(*keys, "window_start", "window_end").applyInPandas(run, schema)
+    return map_groups(staged, [*keys, "window_start", "window_end"], run,
+                      schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema))
 
 
 @dataclass

@@ -78,33 +78,28 @@ def user_flat_map_function(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ accumulator
 
-def _create():
-    return (0, 0.0, None, None)
+def _add(groups) -> pd.DataFrame:
+    t = groups["temperature"]
+    return pd.DataFrame({"n": t.count(), "s": t.sum(), "lo": t.min(), "hi": t.max()})
 
 
-def _add(acc, rows_: pd.DataFrame):
-    t = rows_["temperature"].dropna()
-    if t.empty:
-        return acc
-    n, s, lo, hi = acc
-    return (n + len(t), s + float(t.sum()),
-            float(t.min()) if lo is None else min(lo, float(t.min())),
-            float(t.max()) if hi is None else max(hi, float(t.max())))
+def _merge(groups) -> pd.DataFrame:
+    return pd.DataFrame({"n": groups["n"].sum(), "s": groups["s"].sum(),
+                         "lo": groups["lo"].min(), "hi": groups["hi"].max()})
 
 
-def _merge(a, b):
-    lo = [x for x in (a[2], b[2]) if x is not None]
-    hi = [x for x in (a[3], b[3]) if x is not None]
-    return (a[0] + b[0], a[1] + b[1], min(lo) if lo else None, max(hi) if hi else None)
+def _finish(states: pd.DataFrame) -> pd.DataFrame:
+    n = states["n"].astype("int64")
+    return pd.DataFrame({"readings": n, "avg_temperature": states["s"] / n.where(n > 0),
+                         "min_temperature": states["lo"], "max_temperature": states["hi"]})
 
 
-def _finish(acc):
-    n, s, lo, hi = acc
-    return {"readings": n, "avg_temperature": s / n if n else None,
-            "min_temperature": lo, "max_temperature": hi}
-
-
-TEMPERATURE_STATS = custom.Accumulator(_create, _add, _merge, _finish)
+# Count, sum, minimum and maximum of temperatures: a mergeable accumulator.
+TEMPERATURE_STATS = custom.Accumulator(
+    state=T.StructType([T.StructField("n", T.LongType()), T.StructField("s", T.DoubleType()),
+                        T.StructField("lo", T.DoubleType()), T.StructField("hi", T.DoubleType())]),
+    create={"n": 0, "s": 0.0, "lo": None, "hi": None},
+    add=_add, merge=_merge, finish=_finish)
 
 ROOM_STATS_SCHEMA = T.StructType([
     T.StructField("room", T.StringType()), T.StructField("window_end", T.TimestampType()),
@@ -131,14 +126,14 @@ DRIVER_HOUR_SCHEMA = T.StructType([
     T.StructField("median_tip", T.DoubleType()), T.StructField("tip_range", T.DoubleType())])
 
 
-def driver_hour_profile(key: tuple, bounds: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+def driver_hour_profile(key: tuple, bounds: tuple, pdf: pd.DataFrame) -> dict:
     """A caller's window function: fare count, median tip and tip range of one driver-hour."""
-    tips = pdf["tip"].dropna().astype(float)
-    return pd.DataFrame([{
-        "driver_id": key[0], "window_start": bounds[0], "window_end": bounds[1],
-        "fares": len(pdf), "median_tip": float(tips.median()) if len(tips) else None,
-        "tip_range": float(tips.max() - tips.min()) if len(tips) else None}],
-        columns=DRIVER_HOUR_SCHEMA.fieldNames())
+    tips = np.sort(np.array([float(t) for t in pdf["tip"] if t is not None and t == t]))
+    n = len(tips)
+    median = None if n == 0 else float((tips[(n - 1) // 2] + tips[n // 2]) / 2)
+    return {"driver_id": key[0], "window_start": bounds[0], "window_end": bounds[1],
+            "fares": len(pdf), "median_tip": median,
+            "tip_range": float(tips[-1] - tips[0]) if n else None}
 
 
 def user_window_function(spark: SparkSession, data_dir: str) -> DataFrame:
