@@ -25,6 +25,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -114,27 +115,42 @@ def apply_aggregate(df: DataFrame, keys: Sequence[str], window: Column, acc: Acc
             yield finish(carry)
 
     part = staged.mapInPandas(partials, part_schema)
-    ordered = part.repartition(*[F.col(c) for c in group_cols]).sortWithinPartitions(*group_cols)
+    n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = (part.repartition(n_parts, *[F.col(c) for c in group_cols])
+               .sortWithinPartitions(*group_cols))
     return ordered.mapInPandas(run, out_schema)
 
 
 def map_groups(df: DataFrame, group_cols: Sequence[str],
                fn: Callable[[tuple, pd.DataFrame], dict | pd.DataFrame | None],
-               schema: T.StructType) -> DataFrame:
+               schema: T.StructType, with_keys: bool = True) -> DataFrame:
     """Call ``fn(group_key, rows)`` for every group and collect what it returns.
 
     Rows are hash-partitioned by the group columns and sorted within each
     partition, and one Python worker walks the partition batch by batch,
     carrying a group that straddles two Arrow batches into the next one. This
     keeps the per-group cost to a pandas slice instead of one Arrow round
-    trip per group.
+    trip per group. With ``with_keys=False`` the rows handed to ``fn`` leave
+    out the group columns (dropped once per batch, not once per group).
     """
     group_cols = list(group_cols)
     names = schema.fieldNames()
+    n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def emit(pdf: pd.DataFrame, out: list) -> None:
-        for gk, rows_ in pdf.groupby(group_cols, sort=False, dropna=False):
-            res = fn(gk if isinstance(gk, tuple) else (gk,), rows_)
+        if not len(pdf):
+            return
+        # Rows arrive sorted by group, so groups are contiguous runs: cut at
+        # the run boundaries instead of hashing every row again.
+        gid = pdf.groupby(group_cols, sort=False, dropna=False).ngroup().to_numpy()
+        cuts = np.flatnonzero(gid[1:] != gid[:-1]) + 1
+        starts = np.concatenate(([0], cuts))
+        ends = np.concatenate((cuts, [len(pdf)]))
+        key_cols = [pdf[c].to_numpy() for c in group_cols]
+        rows_all = pdf if with_keys else pdf.drop(columns=group_cols)
+        for a, b in zip(starts, ends):
+            gk = tuple(k[a] for k in key_cols)
+            res = fn(gk, rows_all.iloc[a:b])
             if res is None:
                 continue
             if isinstance(res, dict):
@@ -160,7 +176,10 @@ def map_groups(df: DataFrame, group_cols: Sequence[str],
             if out:
                 yield pd.DataFrame(out, columns=names)
 
-    ordered = df.repartition(*[F.col(c) for c in group_cols]).sortWithinPartitions(*group_cols)
+    # An explicit partition count keeps the Python work spread over tasks
+    # instead of being coalesced into a few when the shuffle is small.
+    ordered = (df.repartition(n_parts, *[F.col(c) for c in group_cols])
+               .sortWithinPartitions(*group_cols))
     return ordered.mapInPandas(run, schema)
 
 
@@ -176,12 +195,12 @@ def apply_window(df: DataFrame, keys: Sequence[str], window: Column,
     staged = (df.withColumn("_w", window).withColumn("window_start", F.col("_w.start"))
               .withColumn("window_end", F.col("_w.end")).drop("_w"))
 
-    def run(gk: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        key, bounds = gk[:len(keys)], gk[len(keys):]
-        return fn(key, bounds, pdf.drop(columns=["window_start", "window_end"]))
+    def run(gk: tuple, pdf: pd.DataFrame) -> pd.DataFrame | dict:
+        return fn(gk[:len(keys)], gk[len(keys):], pdf)
 
     return map_groups(staged, [*keys, "window_start", "window_end"], run,
-                      schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema))
+                      schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema),
+                      with_keys=False)
 
 
 @dataclass
@@ -261,7 +280,8 @@ def process_keyed(df: DataFrame, key: str, order: Sequence[str], watermark: str,
         if pending:
             yield pd.DataFrame(pending, columns=names)
 
-    ordered = df.repartition(F.col(key)).sortWithinPartitions(key, *order)
+    n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.repartition(n_parts, F.col(key)).sortWithinPartitions(key, *order)
     return ordered.mapInPandas(run, schema)
 
 

@@ -128,7 +128,8 @@ DRIVER_HOUR_SCHEMA = T.StructType([
 
 def driver_hour_profile(key: tuple, bounds: tuple, pdf: pd.DataFrame) -> dict:
     """A caller's window function: fare count, median tip and tip range of one driver-hour."""
-    tips = np.sort(np.array([float(t) for t in pdf["tip"] if t is not None and t == t]))
+    tips = pdf["tip"].to_numpy(dtype="float64")
+    tips = np.sort(tips[~np.isnan(tips)])
     n = len(tips)
     median = None if n == 0 else float((tips[(n - 1) // 2] + tips[n // 2]) / 2)
     return {"driver_id": key[0], "window_start": bounds[0], "window_end": bounds[1],
@@ -139,7 +140,7 @@ def driver_hour_profile(key: tuple, bounds: tuple, pdf: pd.DataFrame) -> dict:
 def user_window_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """A caller function over the key, bounds and all fares of each driver-hour."""
     fares = distinct_rows(read_table(spark, data_dir, "fare_events")).select(
-        "driver_id", "start_time", "tip")
+        "driver_id", "start_time", F.col("tip").cast("double").alias("tip"))
     return custom.apply_window(fares, ["driver_id"], F.window("start_time", "1 hour"),
                                driver_hour_profile, DRIVER_HOUR_SCHEMA)
 
