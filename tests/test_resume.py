@@ -34,3 +34,40 @@ def test_word_count_resumes_without_loss_or_repeat(spark):
         seen = [r for c in chunks[:i + 1] for r in c.to_pylist()]
         want = Counter(ref.decode(r["value"]) for r in seen if r["value"] is not None)
         assert {r.word: r["count"] for r in got.collect()} == dict(want)
+
+
+def test_login_audit_in_arrival_chunks_equals_batch(spark):
+    """Both topics arrive in time-ordered chunks over several resumed runs."""
+    import datetime as dt
+
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    from tidewise.plans import logins
+    from tidewise.streaming.logins import streaming_login_audit
+
+    from .conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark
+
+    src = sf_dir("sf0.01")
+    scratch = tempfile.mkdtemp(prefix="tidewise-login-")
+    inbox = os.path.join(scratch, "in")
+    req = pq.read_table(os.path.join(src, "login_requests.parquet"))
+    chg = pq.read_table(os.path.join(src, "credential_changes.parquet"))
+    for name in ("login_requests", "credential_changes"):
+        os.makedirs(os.path.join(inbox, f"{name}.parquet"))
+    start = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    cuts = [start + dt.timedelta(days=d) for d in (2, 4, 6)] + [dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)]
+    lo = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    work = os.path.join(scratch, "work")
+    for i, hi in enumerate(cuts):
+        for name, tbl, col in (("login_requests", req, "request_time"),
+                               ("credential_changes", chg, "change_time")):
+            t = tbl.column(col)
+            mask = pc.and_(pc.greater_equal(t, pa.scalar(lo, t.type)), pc.less(t, pa.scalar(hi, t.type)))
+            pq.write_table(tbl.filter(mask), os.path.join(inbox, f"{name}.parquet", f"part-{i}.parquet"))
+        lo = hi
+        last = i == len(cuts) - 1
+        got = streaming_login_audit(spark, inbox, work, close=last)
+    want = rows_of_duck(duck(src), 'SELECT partition, "offset", username, message FROM ('
+                        + logins.LOGIN_AUDIT_SQL + ")")
+    assert_same_rows(rows_of_spark(got), want)

@@ -20,3 +20,10 @@ def test_stream_final_result_equals_batch(spark, query, sql):
     t = time.time()
     assert check_against_sql(spark, query, sql, "sf0.01") > 0
     print(query.__name__, time.time() - t)
+
+
+def test_streaming_login_audit_equals_batch(spark):
+    from tidewise.plans import logins
+    from tidewise.streaming.logins import streaming_login_audit
+    sql = f"SELECT partition, \"offset\", username, message FROM ({logins.LOGIN_AUDIT_SQL})"
+    assert check_against_sql(spark, streaming_login_audit, sql, "sf0.01") > 0
