@@ -47,6 +47,14 @@ def in_area(lon: str | Column, lat: str | Column, grid: Grid = CITY) -> Column:
     return F.coalesce(inside, F.lit(False))
 
 
+def in_area_filter(lon: str, lat: str, grid: Grid = CITY) -> Column:
+    """The same test as plain range predicates on the columns, for ``where``: a
+    null coordinate makes it null, which drops the row, and the comparisons
+    reach the parquet scan as pushed filters."""
+    return (F.col(lon).between(grid.min_lon, grid.max_lon)
+            & F.col(lat).between(grid.min_lat, grid.max_lat))
+
+
 def _micro(c: Column) -> Column:
     return F.round(c * 1_000_000).cast("long")
 

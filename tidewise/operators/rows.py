@@ -88,8 +88,8 @@ def key_by_initial(df: DataFrame, col: str, key: str = "key") -> DataFrame:
 
 def geofence_filter(rides: DataFrame, grid: geo.Grid = geo.CITY) -> DataFrame:
     """Keep a ride event only if both its start and its end point lie in the area."""
-    return rides.where(geo.in_area("start_lon", "start_lat", grid)
-                       & geo.in_area("end_lon", "end_lat", grid))
+    return rides.where(geo.in_area_filter("start_lon", "start_lat", grid)
+                       & geo.in_area_filter("end_lon", "end_lat", grid))
 
 
 def ride_event_time() -> Column:

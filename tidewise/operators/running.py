@@ -63,6 +63,8 @@ def running_aggregate(df: DataFrame, value: Column | str | None, *, keys: Sequen
         local_w = local_w.orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, 0)
     local = staged.withColumn("_rl", agg("_rv").over(local_w))
 
+    # A second, column-pruned pass with partial aggregation: it reads only the
+    # key, order and value columns and shuffles one row per (key, bucket) and task.
     totals = staged.groupBy(*parts).agg(agg("_rv").alias("_rt"))
     carry_w = (Window.partitionBy(*keys) if keys else Window).orderBy("_rb").rowsBetween(
         Window.unboundedPreceding, -1)
