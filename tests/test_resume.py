@@ -71,3 +71,24 @@ def test_login_audit_in_arrival_chunks_equals_batch(spark):
     want = rows_of_duck(duck(src), 'SELECT partition, "offset", username, message FROM ('
                         + logins.LOGIN_AUDIT_SQL + ")")
     assert_same_rows(rows_of_spark(got), want)
+
+
+def test_monitored_word_count_stream_in_chunks_equals_batch(spark):
+    from tidewise.plans import words
+    from tidewise.streaming import words as stream_words
+
+    from .conftest import assert_same_rows, rows_of_spark
+
+    src = sf_dir("sf0.01")
+    scratch = tempfile.mkdtemp(prefix="tidewise-monitor-")
+    inbox = os.path.join(scratch, "in", "word_log.parquet")
+    os.makedirs(inbox)
+    work = os.path.join(scratch, "work")
+    for i, chunk in enumerate(_stage(src, 3)):
+        pq.write_table(chunk, os.path.join(inbox, f"part-{i:03d}.parquet"))
+        got = stream_words.monitored_word_count_stream(spark, os.path.join(scratch, "in"), work)
+    assert_same_rows(rows_of_spark(got), rows_of_spark(words.monitored_word_count(spark, src)))
+    assert_same_rows(rows_of_spark(stream_words.monitored_points(spark, work)),
+                     rows_of_spark(words.metric_points(spark, src)))
+    assert_same_rows(rows_of_spark(stream_words.monitored_throughput(spark, work)),
+                     rows_of_spark(words.word_throughput_series(spark, src)))
