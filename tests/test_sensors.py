@@ -35,3 +35,15 @@ def test_inactivity_golden(spark):
     got = sorted(r.alert_time for r in inactivity_alerts(df, ["room"], "event_time",
                                                          5 * 60_000_000).collect())
     assert got == [base + dt.timedelta(minutes=13), base + dt.timedelta(minutes=25)]
+
+
+@pytest.mark.parametrize("bucket_us", [1_000_000, 60_000_000, 7_200_000_000])
+def test_inactivity_any_bucket_width(spark, bucket_us):
+    """The segmented next-time gives the same alerts whatever the bucket width."""
+    from tidewise.operators.alerts import inactivity_alerts
+    from tidewise.sources import read_table
+
+    def q(s, d):
+        return inactivity_alerts(read_table(s, d, "sensor_readings"), ["room"], "event_time",
+                                 sensors.THIRTY_MIN_US, bucket_us=bucket_us)
+    check_against_sql(spark, q, sensors.SENSOR_INACTIVITY_ALERTS_SQL)

@@ -8,27 +8,42 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def next_event_time(times: DataFrame, keys: Sequence[str], ts: str, bucket_us: int,
+                    out: str = "next_time") -> DataFrame:
+    """Add the key's next larger time after ``ts`` (null for the last), without
+    a window over a whole key.
+
+    Times are cut into buckets of ``bucket_us``: the next time lies in the same
+    bucket (a window per key and bucket) or is the first time of the key's
+    next non-empty bucket (a window over the small table of bucket firsts,
+    whose size per key is bounded by the time span, not the row count).
+    ``times`` must hold distinct (keys, ts) rows.
+    """
+    keys = list(keys)
+    staged = times.withColumn("_b", F.floor(F.unix_micros(ts) / F.lit(bucket_us)).cast("long"))
+    local = staged.withColumn("_next", F.lead(ts).over(Window.partitionBy(*keys, "_b").orderBy(ts)))
+    firsts = staged.groupBy(*keys, "_b").agg(F.min(ts).alias("_first"))
+    following = firsts.select(
+        *keys, "_b", F.lead("_first").over(Window.partitionBy(*keys).orderBy("_b")).alias("_nf"))
+    both = local.join(following, [*keys, "_b"], "left")
+    return (both.withColumn(out, F.coalesce(F.col("_next"), F.col("_nf")))
+            .drop("_b", "_next", "_nf"))
+
+
 def inactivity_alerts(df: DataFrame, keys: Sequence[str], ts: str, gap_us: int,
-                      out: str = "alert_time") -> DataFrame:
+                      out: str = "alert_time", bucket_us: int = 60_000_000) -> DataFrame:
     """Alert at ``ts + gap`` after each event time of a key not followed within the gap.
 
     The next event time of the key must lie in ``(ts, ts + gap]`` to cancel
-    the alert; the last event of every key alerts. Event times are bucketed
-    by the gap: the next time after ``ts`` lies in the same bucket or in the
-    following one, so a window per (key, bucket) plus each bucket's first
-    time suffices, and no key is ever scanned by one task.
+    the alert; the last event of every key alerts. The next time comes from
+    ``next_event_time``, segmented by ``bucket_us`` so a busy key is spread
+    over many tasks.
     """
     keys = list(keys)
-    times = df.select(*keys, F.col(ts).alias("_t")).dropDuplicates()
-    times = times.withColumn("_b", F.floor(F.unix_micros("_t") / F.lit(gap_us)).cast("long"))
-    w = Window.partitionBy(*keys, "_b").orderBy("_t")
-    local = times.withColumn("_next", F.lead("_t").over(w))
-    firsts = (times.groupBy(*keys, "_b").agg(F.min("_t").alias("_nf"))
-              .withColumn("_b", F.col("_b") - 1))
-    both = local.join(firsts, [*keys, "_b"], "left")
-    nxt = F.coalesce(F.col("_next"), F.col("_nf"))
+    times = df.select(*keys, F.col(ts).alias("_t")).where(F.col("_t").isNotNull()).dropDuplicates()
+    nxt = next_event_time(times, keys, "_t", bucket_us, out="_n")
     deadline = F.timestamp_micros(F.unix_micros("_t") + F.lit(gap_us))
-    return (both.where(nxt.isNull() | (nxt > deadline))
+    return (nxt.where(F.col("_n").isNull() | (F.col("_n") > deadline))
             .select(*keys, deadline.alias(out)))
 
 

@@ -17,7 +17,7 @@ from ..operators import aggregates, joins, rows
 from ..sources import read_table
 
 # Time slice of the as-of join segments: bounds the rows one task scans per user.
-ASOF_BUCKET_US = 3_600_000_000
+ASOF_BUCKET_US = 60_000_000
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
