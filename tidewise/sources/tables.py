@@ -7,8 +7,6 @@ column pruning and filter pushdown reach the parquet scan.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,13 +34,19 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.startswith("file:") or "://" not in path:
-        local = path[5:] if path.startswith("file:") else path
-        if os.path.isfile(local):
-            return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    if _is_file(spark, path):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
     return reader.parquet(path)
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+
+
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Exact duplicate rows once. A hash aggregate on every column: the shuffle
     key is the whole row, so no single value can skew it."""
