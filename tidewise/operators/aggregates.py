@@ -73,3 +73,17 @@ def throughput_series(df: DataFrame, ts: str, interval_s: int = 1,
     return filled.select(
         F.timestamp_micros((F.col("_i") + 1) * width).alias("window_end"),
         F.coalesce(F.col(out), F.lit(0)).cast("long").alias(out))
+
+
+def window_contents(df: DataFrame, ts: str, size: str, value: Column, order: str,
+                    keys: Sequence[str] = ()) -> DataFrame:
+    """Every value of each window as one text line ``"v1 v2 ... "`` in ``order``.
+
+    A partial ``collect_list`` runs before the shuffle and each window's list
+    is sorted once after it. The output row holds the whole window, so one
+    window must fit in a task.
+    """
+    item = F.struct(F.col(order).alias("o"), value.cast("string").alias("t"))
+    listed = tumbling_agg(df, ts, size, keys, F.sort_array(F.collect_list(item)).alias("items"))
+    return listed.select(*keys, "window_end", F.array_join(
+        F.transform("items", lambda x: F.concat(x["t"], F.lit(" "))), "").alias("contents"))

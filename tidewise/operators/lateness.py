@@ -58,3 +58,14 @@ def late_rows(df: DataFrame, event_time: Column, arrival_ts: str, delay_s: int,
     """Rows whose event time is earlier than the watermark at their arrival."""
     marked = arrival_watermark(df, event_time, arrival_ts, delay_s, bucket_us)
     return marked.where(event_time < F.col("watermark"))
+
+
+def with_event_time(df: DataFrame, ts: Column, delay: str | None, out: str = "event_time") -> DataFrame:
+    """Take event time from an expression and declare the disorder allowed.
+
+    On a stream ``delay`` becomes the watermark (``"0 seconds"`` for input in
+    event-time order); rows later than it are dropped by windows and joins
+    downstream. On a batch table the watermark has no effect.
+    """
+    out_df = df.withColumn(out, ts)
+    return out_df.withWatermark(out, delay) if delay and df.isStreaming else out_df

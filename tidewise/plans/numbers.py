@@ -218,18 +218,10 @@ FROM number_feed WHERE value IS NOT NULL
 
 
 def window_value_listing(spark: SparkSession, data_dir: str, size: str = "1 minute") -> DataFrame:
-    """Every value of each window, in seq order, as ``"v1 v2 ... "``.
-
-    A partial ``collect_list`` runs before the shuffle and the window's list
-    is sorted by seq once, after it; the output row holds the whole window,
-    which is the point of this listing.
-    """
+    """Every value of each window, in seq order, as ``"v1 v2 ... "`` (``null`` for a null value)."""
     df = _feed(spark, data_dir)
-    item = F.struct(F.col("seq"), F.coalesce(F.col("value").cast("string"), F.lit("null")).alias("t"))
-    listed = aggregates.tumbling_agg(df, "event_time", size, [],
-                                     F.sort_array(F.collect_list(item)).alias("items"))
-    return listed.select("window_end", F.array_join(
-        F.transform("items", lambda x: F.concat(x["t"], F.lit(" "))), "").alias("contents"))
+    text = F.coalesce(F.col("value").cast("string"), F.lit("null"))
+    return aggregates.window_contents(df, "event_time", size, text, "seq")
 
 
 WINDOW_VALUE_LISTING_SQL = """

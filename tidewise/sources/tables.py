@@ -56,3 +56,22 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 def event_date(col: str = "event_time"):
     """Date partition column for writes partitioned by event date."""
     return F.to_date(F.col(col))
+
+
+def read_events(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
+                streaming: bool = False, **options: str) -> DataFrame:
+    """Read raw events of table ``name`` stored at ``path`` in format ``fmt``
+    (parquet, csv, json; gzip files are read as they are, one task per file)
+    with the table's declared schema, as a batch table or as a file stream."""
+    reader = spark.readStream if streaming else spark.read
+    reader = reader.schema(SCHEMAS[name]).format(fmt)
+    for k, v in options.items():
+        reader = reader.option(k, v)
+    return reader.load(path)
+
+
+def scan_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+    """Newline-delimited text files in a folder, one row per line (column ``line``);
+    as a stream, files dropped into the folder are read as they arrive."""
+    reader = spark.readStream if streaming else spark.read
+    return reader.text(path).withColumnRenamed("value", "line")
