@@ -11,6 +11,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -94,7 +95,8 @@ def changelog_table(log: DataFrame, keys: Sequence[str], order: Sequence[str],
     hot key from piling up in one task). Rows with a null key are ignored.
     """
     latest = F.max_by(F.struct(*[F.col(c) for c in values]), F.struct(*[F.col(c) for c in order]))
-    table = (log.where(F.coalesce(*[F.col(k).isNotNull() for k in keys]))
+    has_key = functools.reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    table = (log.where(has_key)
              .groupBy(*keys).agg(latest.alias("_v")).select(*keys, "_v.*"))
     if keep_deletes:
         return table
