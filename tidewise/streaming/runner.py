@@ -30,9 +30,10 @@ from ..sources.tables import stream_table
 
 # Event time of the end-of-input markers.
 END_OF_INPUT = dt.datetime(3000, 1, 1)
-# Markers written by ``finish``: enough batches for chained stateful operators
-# to see the final watermark.
-MARKER_BATCHES = 3
+# Marker files written by ``finish``, read one per micro-batch: the second
+# batch already runs under the final watermark, so chained stateful
+# operators flush even where no empty batch follows.
+MARKER_BATCHES = 2
 
 
 def _filler(dtype):
