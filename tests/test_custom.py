@@ -28,6 +28,7 @@ def test_pair_once_equals_slot_processor(spark, data):
 def test_pair_once_golden(spark):
     """One key in arrival order L1, L2, R1, R2, L3 pairs (L2, R1) and (L3, R2)."""
     from tidewise.operators.joins import pair_once_join
+    # Rows made up for the test.
     left = spark.createDataFrame([(1, 1, "L1"), (1, 2, "L2"), (1, 5, "L3")], "k long, t long, v string")
     right = spark.createDataFrame([(1, 3, "R1"), (1, 4, "R2")], "k long, t long, w string")
     got = sorted((r.l.v, r.r.w) for r in pair_once_join(left, right, "k", ["t"], ["v"], ["w"]).collect())
@@ -70,13 +71,14 @@ def test_scalar_functions(spark):
 def test_flat_map(spark):
     d = sf_dir("sf0.01")
     got = jobs.user_flat_map_function(spark, d)
-    from . import reference_impl as ref
+    from . import brute_force as ref
     lines = [r for r in ref.distinct(ref.table(d, "text_lines")) if r["line"] is not None]
     want = [(r["line_id"], i, c, len(c)) for r in lines for i, c in enumerate(r["line"].split())]
     assert_same_rows(rows_of_spark(got), want)
 
 
 def _rides(spark, rows):
+    # Ride events made up for the test: (ride, is_start, start, end, arrival) in minutes.
     base = dt.datetime(2024, 1, 1)
     recs = [(rid, st, base + dt.timedelta(minutes=s),
              None if e is None else base + dt.timedelta(minutes=e),

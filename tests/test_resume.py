@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 
 from tidewise.streaming import jobs
 
-from . import reference_impl as ref
+from . import brute_force as ref
 from .conftest import sf_dir
 
 

@@ -28,6 +28,7 @@ def test_late_readings_small_blocks(spark):
 def test_inactivity_golden(spark):
     """Readings at 0, 3, 8, 20 with a gap of 5 alert at 13 and 25 (minutes here)."""
     import datetime as dt
+    # Readings made up for the test.
     base = dt.datetime(2024, 1, 1)
     rows = [("r1", base + dt.timedelta(minutes=m)) for m in (0, 3, 8, 20)]
     df = spark.createDataFrame(rows, "room string, event_time timestamp")

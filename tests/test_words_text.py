@@ -4,7 +4,7 @@ import pytest
 
 from tidewise.plans import text, words
 
-from . import reference_impl as ref
+from . import brute_force as ref
 from .conftest import assert_same_rows, check_against_sql, rows_of_spark, sf_dir
 
 DATA = ["sf0.01", "odd"]
