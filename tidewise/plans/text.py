@@ -61,10 +61,6 @@ def line_topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select("line_id", first_char("line").alias("key"), F.col("line").alias("value"))
 
 
-SHOUT_LINES_SQL = """
-SELECT DISTINCT line_id, '>>> ' || upper(line) AS out FROM text_lines WHERE line IS NOT NULL
-"""
-
 LINE_TOPIC_PUBLISH_SQL = """
 SELECT DISTINCT line_id, substring(line, 1, 1) AS key, line AS value
 FROM text_lines WHERE line IS NOT NULL
