@@ -27,3 +27,16 @@ def test_streaming_login_audit_equals_batch(spark):
     from tidewise.streaming.logins import streaming_login_audit
     sql = f"SELECT partition, \"offset\", username, message FROM ({logins.LOGIN_AUDIT_SQL})"
     assert check_against_sql(spark, streaming_login_audit, sql, "sf0.01") > 0
+
+
+def test_keyed_processor_stream_single_batch(spark):
+    """With the whole table in one batch, every END arrives before any timer fires:
+    exactly the rides with a START and no END alert."""
+    from tidewise.streaming.keyed import long_ride_timer_stream
+    sql = """
+    WITH s AS (SELECT ride_id, min(start_time) AS st FROM ride_events WHERE is_start GROUP BY 1)
+    SELECT ride_id FROM s WHERE ride_id NOT IN
+      (SELECT ride_id FROM ride_events WHERE NOT is_start AND end_time IS NOT NULL)
+    """
+    check_against_sql(spark, lambda s, d: long_ride_timer_stream(s, d).select("ride_id"), sql,
+                      "sf0.01")
