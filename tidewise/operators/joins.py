@@ -54,7 +54,10 @@ def pair_once_join(left: DataFrame, right: DataFrame, key: str, order: Sequence[
     lschema = left.select(F.struct(*[F.col(c) for c in left_payload]).alias("s")).schema["s"].dataType
     rschema = right.select(F.struct(*[F.col(c) for c in right_payload]).alias("s")).schema["s"].dataType
     both = tag(left, 0, left_payload, rschema).unionByName(tag(right, 1, right_payload, lschema))
-    okeys = [F.col(f"_o{i}") for i in range(len(order))] + [F.col("_side")]
+    # The payload structs end the ordering so that ties in ``order`` resolve the
+    # same way when a task is retried.
+    okeys = ([F.col(f"_o{i}") for i in range(len(order))]
+             + [F.col("_side"), F.col("l"), F.col("r")])
     w = Window.partitionBy(key).orderBy(*okeys)
     marked = (both.withColumn("_prev", F.lag("_side").over(w))
               .withColumn("_brk", F.when(F.col("_prev").isNull() | (F.col("_prev") == F.col("_side")), 1)
@@ -118,6 +121,7 @@ def table_lookup_join(stream: DataFrame, table: DataFrame, left_keys: Sequence[s
 
 def asof_join(records: DataFrame, changes: DataFrame, *, key: str, record_time: str,
               change_time: str, change_order: str, payload: Sequence[str],
+              change_tiebreak: str | None = None,
               bucket_us: int = 3_600_000_000, out: str = "version") -> DataFrame:
     """Attach to each record the latest change of its key at or before its time.
 
@@ -127,7 +131,9 @@ def asof_join(records: DataFrame, changes: DataFrame, *, key: str, record_time:
     change at the same time applies first. Adds struct ``out`` holding
     ``payload`` plus ``change_time`` and ``change_order`` (null when no change
     precedes the record). A null value inside the struct still counts as a
-    version (a delete), because the struct itself is not null.
+    version (a delete), because the struct itself is not null. Changes equal
+    in time and order are ranked by ``change_tiebreak`` when given, so the
+    answer is the same on every run and retry.
 
     Segmented, so no key is scanned by one task: records and changes are cut
     into time buckets of ``bucket_us``; within each (key, bucket) a window
@@ -143,22 +149,25 @@ def asof_join(records: DataFrame, changes: DataFrame, *, key: str, record_time:
 
     ch = changes.where(F.col(key).isNotNull()).select(
         F.col(key).alias("_k"), F.col(change_time).alias("_t"), F.lit(0).alias("_kind"),
-        F.col(change_order).cast("long").alias("_o"), pay.alias("_p"),
+        F.col(change_order).cast("long").alias("_o"),
+        (F.col(change_tiebreak) if change_tiebreak else F.lit(None)).cast("long").alias("_o2"),
+        pay.alias("_p"),
         F.lit(None).cast(rec_type).alias("_r"))
     rc = records.select(
         F.col(key).alias("_k"), F.col(record_time).alias("_t"), F.lit(1).alias("_kind"),
-        F.lit(None).cast("long").alias("_o"), F.lit(None).cast(pay_type).alias("_p"),
+        F.lit(None).cast("long").alias("_o"), F.lit(None).cast("long").alias("_o2"),
+        F.lit(None).cast(pay_type).alias("_p"),
         rec_struct.alias("_r"))
     both = ch.unionByName(rc).withColumn(
         "_b", F.floor(F.unix_micros("_t") / F.lit(bucket_us)).cast("long"))
 
-    w = (Window.partitionBy("_k", "_b").orderBy("_t", "_kind", "_o")
+    w = (Window.partitionBy("_k", "_b").orderBy("_t", "_kind", "_o", "_o2")
          .rowsBetween(Window.unboundedPreceding, 0))
     local = both.withColumn("_lp", F.last("_p", ignorenulls=True).over(w)).where(F.col("_kind") == 1)
 
     last_in_bucket = (both.groupBy("_k", "_b")
                       .agg(F.max_by("_p", F.when(F.col("_kind") == 0,
-                                                 F.struct("_t", "_o"))).alias("_bp")))
+                                                 F.struct("_t", "_o", "_o2"))).alias("_bp")))
     cw = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     carry = last_in_bucket.select("_k", "_b", F.last("_bp", ignorenulls=True).over(cw).alias("_cp"))
 

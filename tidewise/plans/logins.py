@@ -71,7 +71,7 @@ LOGIN_REQUEST_PARSING_SQL = f"WITH {_PARSED_SQL} SELECT * FROM req"
 
 def credential_table(changes: DataFrame) -> DataFrame:
     """Latest (change_time, offset) row per user; deleted users removed."""
-    return joins.changelog_table(changes, ["key"], ["change_time", "offset"],
+    return joins.changelog_table(changes, ["key"], ["change_time", "offset", "partition"],
                                  ["value", "change_time"])
 
 
@@ -115,10 +115,11 @@ def with_version(requests: DataFrame, changes: DataFrame,
                  bucket_us: int = ASOF_BUCKET_US) -> DataFrame:
     """Valid requests with the credential version in force at their time (struct ``version``)."""
     reqs = parsed(requests).select("username", "partition", "offset", "request_time", "password")
-    ch = changes.select(F.col("key").alias("username"), "change_time", "offset", "value")
+    ch = changes.select(F.col("key").alias("username"), "change_time", "offset", "partition",
+                        "value")
     return joins.asof_join(reqs, ch, key="username", record_time="request_time",
                            change_time="change_time", change_order="offset", payload=["value"],
-                           bucket_us=bucket_us)
+                           change_tiebreak="partition", bucket_us=bucket_us)
 
 
 def known(versioned: DataFrame) -> DataFrame:
