@@ -40,3 +40,16 @@ def test_keyed_processor_stream_single_batch(spark):
     """
     check_against_sql(spark, lambda s, d: long_ride_timer_stream(s, d).select("ride_id"), sql,
                       "sf0.01")
+
+
+def test_pairing_stream_single_batch_equals_batch(spark):
+    from pyspark.sql import functions as F
+
+    from tidewise.streaming.keyed import ride_fare_pairing_stream
+
+    from .conftest import assert_same_rows, rows_of_spark, sf_dir
+    d = sf_dir("sf0.01")
+    got = ride_fare_pairing_stream(spark, d).where(F.col("output") == "enriched")
+    cols = ["ride_id", "start_time", "driver_id", "tip", "total_fare"]
+    assert_same_rows(rows_of_spark(got.select(*cols)),
+                     rows_of_spark(taxi.ride_fare_pairing(spark, d).select(*cols)))

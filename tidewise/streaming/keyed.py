@@ -126,3 +126,41 @@ def long_ride_timer_stream(spark, data_dir: str, work: str | None = None,
     src.finish(["start_time", "end_time"])
     runner.run_available(start)
     return spark.read.parquet(f"{work}/out").drop("output")
+
+
+def process_two_inputs_stream(left: DataFrame, right: DataFrame, key: str, order: Sequence[str],
+                              make_processor: Callable[[], KeyedProcessor],
+                              schema: T.StructType) -> DataFrame:
+    """``process_keyed_stream`` over two streams sharing per-key state: rows carry
+    ``side`` (0 left, 1 right) and both sides' columns, null where a side lacks them."""
+    from pyspark.sql import functions as F
+    merged = (left.withColumn("side", F.lit(0))
+              .unionByName(right.withColumn("side", F.lit(1)), allowMissingColumns=True))
+    return process_keyed_stream(merged, key, [*order, "side"], make_processor, schema)
+
+
+def ride_fare_pairing_stream(spark, data_dir: str, work: str | None = None,
+                             delay: str = "60 seconds") -> DataFrame:
+    """Ride starts paired once with their fares as both streams arrive (one
+    waiting slot per side and ride, kept in the state store); returns the pairs."""
+    from pyspark.sql import functions as F
+
+    from ..plans.custom import ENRICH_SCHEMA, EnrichOnce
+    from ..session import work_dir
+    from . import runner
+
+    work = work or work_dir(spark, "ride_fare_pairing_stream")
+    rides = runner.BoundedStream(spark, data_dir, "ride_events", f"{work}/rides")
+    fares = runner.BoundedStream(spark, data_dir, "fare_events", f"{work}/fares")
+    r = (runner.without_markers(rides.df.withWatermark("start_time", delay), "start_time")
+         .where(F.col("is_start")).dropDuplicates()
+         .select("ride_id", "start_time", "driver_id", "ingest_time"))
+    f = (runner.without_markers(fares.df.withWatermark("start_time", delay), "start_time")
+         .dropDuplicates()
+         .select("ride_id", "start_time", "driver_id", "tip", "total_fare", "ingest_time"))
+    pairs = process_two_inputs_stream(r, f, "ride_id", ["ingest_time"], EnrichOnce, ENRICH_SCHEMA)
+    start = runner.append_to_parquet(pairs, f"{work}/out", f"{work}/checkpoint")
+    rides.finish(["start_time", "end_time"], [{"is_start": True}])
+    fares.finish(["start_time"])
+    runner.run_available(start)
+    return spark.read.parquet(f"{work}/out")
