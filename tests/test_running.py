@@ -67,3 +67,32 @@ def test_prior_maxima_and_next_time(spark, width):
     assert len(nxt) == len(expect)
     for r in nxt:
         assert expect[(r.k, r.s)] == r.n
+
+
+def _slot_pairs(events):
+    """The one-slot rule run sequentially: events are (key, order, side, name)."""
+    out, slots = [], {}
+    for k, _, side, name in sorted(events):
+        waiting = slots.get(k)
+        if waiting is not None and waiting[0] != side:
+            out.append((k, waiting[1], name) if side == 1 else (k, name, waiting[1]))
+            slots[k] = None
+        else:
+            slots[k] = (side, name)
+    return sorted(out)
+
+
+@pytest.mark.parametrize("seed,width", [(5, None), (6, 1), (7, 5), (8, 40), (9, 1000)])
+def test_pair_once_segmented_matches_slot_rule(spark, seed, width):
+    from tidewise.operators.joins import pair_once_join
+    rnd = random.Random(seed)
+    # Events made up for the test: key "hot" holds most of them.
+    events = []
+    for i, t in enumerate(rnd.sample(range(5000), 600)):
+        k = "hot" if rnd.random() < 0.7 else rnd.choice(["a", "b"])
+        events.append((k, t, rnd.randint(0, 1), f"e{i}"))
+    left = spark.createDataFrame([(k, t, n) for k, t, s, n in events if s == 0], "k string, t long, n string")
+    right = spark.createDataFrame([(k, t, n) for k, t, s, n in events if s == 1], "k string, t long, n string")
+    got = pair_once_join(left, right, "k", ["t"], ["n"], ["n"], bucket_width=width)
+    got = sorted((r.k, r.l.n, r.r.n) for r in got.collect())
+    assert got == _slot_pairs(events)

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .running import number_rows
 
@@ -34,7 +35,8 @@ def window_join(left: DataFrame, right: DataFrame, keys: Sequence[str], ts_left:
 
 
 def pair_once_join(left: DataFrame, right: DataFrame, key: str, order: Sequence[str],
-                   left_payload: Sequence[str], right_payload: Sequence[str]) -> DataFrame:
+                   left_payload: Sequence[str], right_payload: Sequence[str],
+                   bucket_width: int | None = None) -> DataFrame:
     """Pair rows of two sides by key, each row used at most once (batch form).
 
     Per key, in ``order``, a row waits in its side's slot; a newer row of the
@@ -43,6 +45,13 @@ def pair_once_join(left: DataFrame, right: DataFrame, key: str, order: Sequence[
     neighbours come from the same side; within a run, the rows at odd
     positions pair with the row before them. Returns ``key``, ``l`` (struct of
     ``left_payload``) and ``r`` (struct of ``right_payload``).
+
+    ``bucket_width`` slices the first ``order`` column (microseconds for a
+    timestamp, units for a number) and segments each key by it: runs
+    and positions are found per (key, bucket) by one window, and a small
+    per-bucket table carries across buckets the last side, the last row and
+    the parity of the run still open, so a key with very many rows is spread
+    over as many tasks as it has buckets.
     """
     def tag(df: DataFrame, side: int, payload: Sequence[str], other) -> DataFrame:
         return df.select(
@@ -54,22 +63,60 @@ def pair_once_join(left: DataFrame, right: DataFrame, key: str, order: Sequence[
     lschema = left.select(F.struct(*[F.col(c) for c in left_payload]).alias("s")).schema["s"].dataType
     rschema = right.select(F.struct(*[F.col(c) for c in right_payload]).alias("s")).schema["s"].dataType
     both = tag(left, 0, left_payload, rschema).unionByName(tag(right, 1, right_payload, lschema))
+    first = F.col("_o0")
+    if isinstance(both.schema["_o0"].dataType, (T.TimestampType, T.TimestampNTZType)):
+        first = F.unix_micros(first.cast("timestamp"))
+    bucket = F.floor(first / F.lit(bucket_width)) if bucket_width else F.lit(0)
+    both = both.withColumn("_b", bucket.cast("long"))
     # The payload structs end the ordering so that ties in ``order`` resolve the
     # same way when a task is retried.
     okeys = ([F.col(f"_o{i}") for i in range(len(order))]
              + [F.col("_side"), F.col("l"), F.col("r")])
-    w = Window.partitionBy(key).orderBy(*okeys)
-    marked = (both.withColumn("_prev", F.lag("_side").over(w))
-              .withColumn("_brk", F.when(F.col("_prev").isNull() | (F.col("_prev") == F.col("_side")), 1)
-                          .otherwise(0))
-              .withColumn("_run", F.sum("_brk").over(w.rowsBetween(Window.unboundedPreceding, 0))))
-    wr = Window.partitionBy(key, "_run").orderBy(*okeys)
-    ranked = (marked.withColumn("_pos", F.row_number().over(wr) - 1)
-              .withColumn("_pl", F.lag("l").over(wr))
-              .withColumn("_pr", F.lag("r").over(wr)))
-    paired = ranked.where(F.col("_pos") % 2 == 1)
-    return paired.select(F.col(key), F.coalesce(F.col("l"), F.col("_pl")).alias("l"),
-                         F.coalesce(F.col("r"), F.col("_pr")).alias("r"))
+    w = Window.partitionBy(key, "_b").orderBy(*okeys)
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy(key, "_b")
+    prev = F.lag("_side").over(w)
+    rows_ = (both
+             .withColumn("_idx", F.row_number().over(w))
+             .withColumn("_brk", F.when(prev.isNull() | (prev == F.col("_side")), 1).otherwise(0))
+             .withColumn("_prow", F.lag(F.struct("l", "r")).over(w)))
+    rows_ = (rows_.withColumn("_lrun", F.sum("_brk").over(upto))
+             .withColumn("_lpos", F.col("_idx") - F.max(F.when(F.col("_brk") == 1, F.col("_idx"))).over(upto))
+             .withColumn("_nruns", F.max("_lrun").over(whole)))
+
+    # One row per (key, bucket): first and last side, last row, row count and
+    # the length of the run still open at the bucket's end.
+    last = F.max_by(F.struct("_side", F.struct("l", "r").alias("row")), F.col("_idx"))
+    summary = rows_.groupBy(key, "_b").agg(
+        F.min_by("_side", F.col("_idx")).alias("_first_side"),
+        last.alias("_last"),
+        F.count(F.lit(1)).alias("_cnt"),
+        F.max("_nruns").alias("_runs"),
+        F.count(F.when(F.col("_lrun") == F.col("_nruns"), 1)).alias("_last_len"))
+    kw = Window.partitionBy(key).orderBy("_b")
+    summary = (summary
+               .withColumn("_prev_last", F.lag("_last").over(kw))
+               .withColumn("_cont", F.col("_prev_last").isNotNull()
+                           & (F.col("_first_side") != F.col("_prev_last._side")))
+               .withColumn("_anchor", ~F.col("_cont") | (F.col("_runs") > 1))
+               .withColumn("_grp", F.sum(F.col("_anchor").cast("int")).over(
+                   kw.rowsBetween(Window.unboundedPreceding, 0))))
+    gw = Window.partitionBy(key, "_grp").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    anchor_len = F.when(F.col("_runs") > 1, F.col("_last_len")).otherwise(F.col("_cnt"))
+    summary = summary.withColumn(
+        "_open", F.first(F.when(F.col("_anchor"), anchor_len), ignorenulls=True).over(gw)
+        + F.coalesce(F.sum(F.when(~F.col("_anchor"), F.col("_cnt"))).over(gw), F.lit(0)))
+    carry = summary.select(
+        key, "_b",
+        F.when(F.col("_cont"), F.lag("_open").over(kw)).otherwise(F.lit(0)).alias("_incoming"),
+        F.col("_prev_last.row").alias("_prev_row"))
+
+    joined = rows_.join(carry, [key, "_b"], "left")
+    pos = F.when(F.col("_lrun") == 1, F.col("_incoming") + F.col("_lpos")).otherwise(F.col("_lpos"))
+    partner = F.when(F.col("_idx") == 1, F.col("_prev_row")).otherwise(F.col("_prow"))
+    paired = joined.where(pos % 2 == 1).withColumn("_partner", partner)
+    return paired.select(F.col(key), F.coalesce(F.col("l"), F.col("_partner.l")).alias("l"),
+                         F.coalesce(F.col("r"), F.col("_partner.r")).alias("r"))
 
 
 def expiring_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -20,6 +20,8 @@ from ..sources.schemas import FARE_EVENTS, RIDE_EVENTS
 from ..sources.sinks import write_with_quarantine
 
 TWO_HOURS_US = 2 * 3600 * 1_000_000
+# Arrival-time slice that segments each ride's pairing (bounds the rows per task).
+PAIRING_BUCKET_US = 3_600_000_000
 
 
 def _rides(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -325,7 +327,8 @@ def ride_fare_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
     fares = _fares(spark, data_dir)
     pairs = joins.pair_once_join(
         starts, fares, "ride_id", ["ingest_time"],
-        ["start_time", "taxi_id", "driver_id"], ["tip", "total_fare"])
+        ["start_time", "taxi_id", "driver_id"], ["tip", "total_fare"],
+        bucket_width=PAIRING_BUCKET_US)
     return pairs.select("ride_id", "l.start_time", "l.taxi_id", "l.driver_id", "r.tip",
                         "r.total_fare")
 
