@@ -38,6 +38,6 @@ def test_area_filter_and_pruning_reach_the_scan(spark):
 
 
 def test_column_pruning(spark):
-    plan = _formatted(logins.credential_snapshot(spark, sf_dir("sf0.01")))
+    plan = _formatted(numbers.digit_four_filter(spark, sf_dir("sf0.01")))
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
-    assert schemas and all("partition" not in s for s in schemas)
+    assert schemas and all("event_time" not in s for s in schemas)
