@@ -22,8 +22,9 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 from ..operators.custom import Context, KeyedProcessor
 
 _STATE = T.StructType([T.StructField("blob", T.BinaryType())])
-_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Session settings a query with keyed processors must start with.
+NEEDS = {"spark.sql.streaming.stateStore.providerClass":
+         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
 _NEVER_MS = 253402300799000  # 9999-12-31T23:59:59Z, the latest timer the store accepts
 
 
@@ -93,12 +94,9 @@ def process_keyed_stream(df: DataFrame, key: str, order: Sequence[str],
 
     Timers are event-time timers; state is released by the processor (an
     empty state dict clears the key). Timestamps are handled in milliseconds
-    by the state store's timers. The operator needs the RocksDB state store,
-    which is selected for queries started from this session if another is set.
+    by the state store's timers. The query must start with the RocksDB state
+    store (``NEEDS``, to pass as ``start_conf`` of ``runner.append_to_parquet``).
     """
-    spark = df.sparkSession
-    if "RocksDB" not in (spark.conf.get(_PROVIDER_CONF, "") or ""):
-        spark.conf.set(_PROVIDER_CONF, _ROCKSDB)
     return df.groupBy(key).transformWithStateInPandas(
         statefulProcessor=_Adapter(make_processor, order, schema.fieldNames()),
         outputStructType=schema, outputMode="Append", timeMode="EventTime")
@@ -122,7 +120,7 @@ def long_ride_timer_stream(spark, data_dir: str, work: str | None = None,
     live = runner.without_markers(events.withWatermark("event_time", delay), "event_time")
     alerts = process_keyed_stream(live.where(F.col("event_time").isNotNull()), "ride_id",
                                   ["ingest_time", "is_start"], LongRideTimer, LONG_RIDE_SCHEMA)
-    start = runner.append_to_parquet(alerts, f"{work}/out", f"{work}/checkpoint")
+    start = runner.append_to_parquet(alerts, f"{work}/out", f"{work}/checkpoint", start_conf=NEEDS)
     src.finish(["start_time", "end_time"])
     runner.run_available(start)
     return spark.read.parquet(f"{work}/out").drop("output")
@@ -159,7 +157,7 @@ def ride_fare_pairing_stream(spark, data_dir: str, work: str | None = None,
          .dropDuplicates()
          .select("ride_id", "start_time", "driver_id", "tip", "total_fare", "ingest_time"))
     pairs = process_two_inputs_stream(r, f, "ride_id", ["ingest_time"], EnrichOnce, ENRICH_SCHEMA)
-    start = runner.append_to_parquet(pairs, f"{work}/out", f"{work}/checkpoint")
+    start = runner.append_to_parquet(pairs, f"{work}/out", f"{work}/checkpoint", start_conf=NEEDS)
     rides.finish(["start_time", "end_time"], [{"is_start": True}])
     fares.finish(["start_time"])
     runner.run_available(start)

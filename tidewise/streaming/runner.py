@@ -124,14 +124,30 @@ def run_available(start: Callable[[], StreamingQuery]) -> None:
         raise RuntimeError(f"streaming query failed: {err}")
 
 
-def append_to_parquet(df: DataFrame, sink: str, checkpoint: str,
-                      available_now: bool = True) -> Callable[[], StreamingQuery]:
-    """A starter for an exactly-once parquet sink in ``append`` mode."""
+def append_to_parquet(df: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
+                      start_conf: dict[str, str] | None = None) -> Callable[[], StreamingQuery]:
+    """A starter for an exactly-once parquet sink in ``append`` mode.
+
+    ``start_conf`` holds session settings the query needs when it starts (a
+    new query records them in its checkpoint); they are restored right after,
+    so other queries of the session keep their own.
+    """
     def start() -> StreamingQuery:
         w = (df.writeStream.format("parquet").option("path", sink)
              .option("checkpointLocation", checkpoint).outputMode("append"))
         w = w.trigger(availableNow=True) if available_now else w
-        return w.start()
+        spark = df.sparkSession
+        saved = {k: spark.conf.get(k, None) for k in (start_conf or {})}
+        try:
+            for k, v in (start_conf or {}).items():
+                spark.conf.set(k, v)
+            return w.start()
+        finally:
+            for k, v in saved.items():
+                if v is None:
+                    spark.conf.unset(k)
+                else:
+                    spark.conf.set(k, v)
     return start
 
 
