@@ -2,11 +2,14 @@
 
 Jobs that write intermediate tables, sinks or streaming checkpoints put them
 under the folder the cluster names in ``spark.checkpoint.dir``; that folder is
-shared by all executors, so a lost executor never loses a written table.
+shared by all executors, so a lost executor never loses a written table. A local
+session that names none gets a temporary folder.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,6 +45,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[[^]]*\])?", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="tidewise-")  # one process: its own disk is shared by all tasks
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
