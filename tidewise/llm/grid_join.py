@@ -93,7 +93,7 @@ def similar_embeddings(vectors: DataFrame, least: float = 0.98, block_rows: int
     source = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "label",
                             F.col("embedding").cast("array<double>").alias("embedding")).dropDuplicates(["vec_id"])
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = source.where(F.col("label").isNotNull() & F.coalesce(finite, F.lit(False))
+    usable = source.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & F.coalesce(finite, F.lit(False))
                           & F.exists("embedding", lambda x: x != 0)).withColumn(
         "embedding", F.transform("embedding", lambda x: x + F.lit(0.0)))  # -0.0 becomes 0.0
     usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("class_id"), F.count("*").alias("copies")).withColumn(

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
 from .grid_join import similar_embeddings
+from .html_blocks import extract_articles, fit_labeller
 from .language import fit_languages, identify_languages
 from .near_duplicates import near_duplicates
 from .packing import pack_documents
 from .pieces import encode_pieces
 from .quality import judge_quality
+from .secrets import FORMS, KINDS, find_secrets
 from .tokens import count_tokens
 from .word_model import fit_word_model, score_texts
 
@@ -39,6 +41,23 @@ def embedding_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_embeddings(_table(spark, data_dir, "embeddings"))
 
 
+def _listed(spans: str | Column) -> Column:
+    """Spans as kind:start:end, comma-joined."""
+    kinds = F.array(*map(F.lit, KINDS))
+    return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", kinds[x["rank"]], x["start"], x["end"])), ",")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in each document: how many of each known form, and where all of them are."""
+    found = find_secrets(_table(spark, data_dir, "documents"))
+    known = F.filter("spans", lambda x: x["rank"] < len(FORMS))
+    ranks = F.transform("spans", lambda x: x["rank"])
+    counts = [(F.size(ranks) - F.size(F.array_remove(ranks, i))).cast("long").alias(f"n_{kind}")
+              for i, kind in enumerate(FORMS)]
+    return found.select("doc_id", *counts, F.sha2(_listed(known).cast("binary"), 256).alias("base_sha256"),
+                        _listed("spans").alias("spans"))
+
+
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability under a language model of the documents outside the held-out fold."""
     docs = _table(spark, data_dir, "documents")
@@ -46,6 +65,12 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_texts(docs, vocabulary, model).withColumn("held_out", fold(7) == 2)
 
 
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = _table(spark, data_dir, "pages")
+    return extract_articles(pages, fit_labeller(pages)).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents tokenized and packed into as few sequences of at most 4096 tokens as can be."""
     return pack_documents(_table(spark, data_dir, "documents"), vocabulary(WORDS_VOCABULARY))

@@ -135,7 +135,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int
     map_batches(source, sign, "doc_id long, one long, two long, words long, nodes array<long>").write.parquet(
         f"{folder}/signatures")
     signed = spark.read.parquet(f"{folder}/signatures")
-    filled = signed.where("words > 0")
+    filled = signed.where("words > 0 and doc_id is not null")
     classes = (filled.groupBy("one", "two")
                .agg(F.min("doc_id").alias("class_id"), F.count("*").alias("copies"), F.first("words").alias("words"), F.first("nodes").alias("nodes")))
     classes.write.parquet(f"{folder}/classes")
