@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from .batches import Memo, balanced, map_batches
 
 _MARK = b"<|"
+_STOP = re.compile(rb"(?<=[a-zA-Z])([,.])(?=\s|$)")
 
 
 class WordTokenizer:
@@ -31,12 +33,13 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.by_word = self._words_are_independent()
         self.lower = self.by_word and self._ids(["AbC"]) == self._ids(["abc"])
+        self.apart = self.by_word and self._ids(["ab, cd."]) == self._ids(["ab , cd ."])
         self.lengths = Memo(lambda words: [len(x) for x in self._encode(words)])
         self.ids = Memo(lambda words: [np.array(x, dtype="<u4").tobytes() for x in self._encode(words)],
-                        entry_bytes=240)
+                        max_bytes=200_000_000, entry_bytes=240)
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [x.ids for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _words_are_independent(self) -> bool:
         together, first, second, blank = self._ids(["Don't \n\t stop", "Don't", "stop", " \n\t"])
@@ -48,8 +51,10 @@ class WordTokenizer:
 
     def words(self, data: bytes) -> list[bytes]:
         """The words of a text. Special tokens are found before lower-casing, so a text that may
-        hold one keeps its case."""
-        return (data.lower() if self.lower and _MARK not in data else data).split()
+        hold one keeps its case. A comma or full stop after a word is taken off it where it is encoded
+        alone anyway: that leaves fewer different words."""
+        data = data.lower() if self.lower and _MARK not in data else data
+        return (_STOP.sub(rb" \1", data) if self.apart else data).split()
 
 
 @functools.lru_cache(maxsize=4)
