@@ -74,7 +74,7 @@ def randomness(value: str) -> str:
     return f"element_at(transform({half}, h -> greatest(1e-300, exp(-h) * (1 + h + h * h / 2))), 1)"
 
 
-def find_secrets(docs: DataFrame, discovery_rate: float = 0.05) -> DataFrame:
+def find_secrets(docs: DataFrame, discovery_rate: float = 0.01) -> DataFrame:
     """Spans of secrets in ``text`` by ``doc_id``: columns doc_id and spans.
 
     ``spans`` is an array of (start, rank, end), in characters, the end exclusive and rank the place of
