@@ -258,7 +258,7 @@ def test_embedding_links_against_all_pairs(spark):
 
 
 def test_secrets_and_their_redaction(spark, docs, nothing):
-    rand = random.Random(1)
+    rand = random.Random(3)
     drawn = "".join(rand.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", k=40))
     texts = ["token: password = abcdefghijklmnop", "😀 Secret='aB3.aB3.aB3.' é AKIAABCDEFGHIJKLMN", "short AKIA123 deadbeef",
              f"blob {drawn} end", "1a1a1a1a1a1a1a1a1a1a1a1a1a1aZZZZZZ", "api_key=0123456789abcdef0123, 0123456789abcdef", "", None]
