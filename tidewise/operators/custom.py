@@ -55,7 +55,7 @@ class Accumulator:
     """A mergeable aggregate, written over pandas group-bys so that one call
     handles every group of a batch.
 
-    - ``create``: the empty accumulator, as a dict of state column to value;
+    - ``create``: what every group starts from, as a dict of state column to value;
     - ``add(groups)``: the state of each group of input rows (a ``DataFrameGroupBy``);
     - ``merge(groups)``: the combined state of each group of state rows;
     - ``finish(states)``: the result columns from the final states.
@@ -95,7 +95,8 @@ def apply_aggregate(df: DataFrame, keys: Sequence[str], window: Column, acc: Acc
             yield merged[group_cols + state_cols]
 
     def finish(pdf: pd.DataFrame) -> pd.DataFrame:
-        states = acc.merge(grouped(pdf)).reset_index()
+        first = pdf[group_cols].drop_duplicates().assign(**acc.create)
+        states = acc.merge(grouped(pd.concat([first[pdf.columns], pdf], ignore_index=True))).reset_index()
         done = acc.finish(states[state_cols])
         out = pd.concat([states[group_cols].reset_index(drop=True),
                          done.reset_index(drop=True)], axis=1)

@@ -275,10 +275,10 @@ MATCH_SCHEMA = T.StructType([
 def ride_fare_expiry_arrival_order(spark: SparkSession, data_dir: str,
                                    delay_s: int = DELAY_S) -> DataFrame:
     """Ride-fare matching by arrival: rows pair if both arrive before the watermark passes."""
-    rides = (read_table(spark, data_dir, "ride_events")
+    rides = (distinct_rows(read_table(spark, data_dir, "ride_events"))
              .where(F.col("is_start") & (F.col("ride_id") % 1000 != 0))
              .select("ride_id", "start_time", "driver_id", "ingest_time"))
-    fares = read_table(spark, data_dir, "fare_events").select(
+    fares = distinct_rows(read_table(spark, data_dir, "fare_events")).select(
         "ride_id", "start_time", "driver_id", "tip", "ingest_time")
     tagged = _two_feed_watermark(rides, fares, delay_s)
     out = custom.process_keyed(tagged, "ride_id", ["ingest_time", "side"], "watermark",
@@ -297,7 +297,7 @@ class EnrichOnce(custom.KeyedProcessor):
         mine, other = ("ride", "fare") if row["side"] == 0 else ("fare", "ride")
         waiting = ctx.state.get(other)
         if waiting is not None:
-            ctx.state[other] = None
+            ctx.state[other] = ctx.state["armed"] = None  # nothing waits: the key's state can go
             ride, fare = (row, waiting) if mine == "ride" else (waiting, row)
             ctx.emit({"ride_id": row["ride_id"], "start_time": ride["start_time"],
                       "driver_id": ride["driver_id"], "tip": fare["tip"],

@@ -15,7 +15,7 @@ from ..operators import aggregates, alerts, lateness
 from ..session import work_dir
 from ..sources import distinct_rows, read_table
 from ..sources.schemas import SENSOR_READINGS
-from ..sources.sinks import write_with_quarantine
+from ..sources.sinks import read_valid, write_with_quarantine
 
 THIRTY_MIN_US = 30 * 60 * 1_000_000
 
@@ -138,8 +138,9 @@ def ingest_readings(spark: SparkSession, data_dir: str, out_path: str) -> tuple[
 
 def sensor_reading_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run ``ingest_readings`` into the shared work folder and read the kept rows back."""
-    valid, _ = ingest_readings(spark, data_dir, work_dir(spark, "sensor_reading_ingest"))
-    return spark.read.schema(SENSOR_READINGS).parquet(valid).select(*SENSOR_READINGS.fieldNames())
+    path = work_dir(spark, "sensor_reading_ingest")
+    ingest_readings(spark, data_dir, path)
+    return read_valid(spark, path, SENSOR_READINGS)
 
 
 SENSOR_READING_INGEST_SQL = """

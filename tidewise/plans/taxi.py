@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators import aggregates, alerts, joins, lateness, rows
 from ..session import work_dir
 from ..sources import distinct_rows, read_table
 from ..sources.schemas import FARE_EVENTS, RIDE_EVENTS
-from ..sources.sinks import write_with_quarantine
+from ..sources.sinks import read_valid, write_with_quarantine
 
 TWO_HOURS_US = 2 * 3600 * 1_000_000
 # Arrival-time slice that segments each ride's pairing (bounds the rows per task).
@@ -127,8 +128,9 @@ def ingest_fares(spark: SparkSession, data_dir: str, out_path: str) -> tuple[str
 
 def fare_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run ``ingest_fares`` into the shared work folder and read the valid rows back."""
-    valid, _ = ingest_fares(spark, data_dir, work_dir(spark, "fare_ingest"))
-    return spark.read.schema(FARE_EVENTS).parquet(valid).select(*FARE_EVENTS.fieldNames())
+    path = work_dir(spark, "fare_ingest")
+    ingest_fares(spark, data_dir, path)
+    return read_valid(spark, path, FARE_EVENTS)
 
 
 FARE_INGEST_SQL = """
@@ -385,9 +387,9 @@ def ingest_rides(spark: SparkSession, data_dir: str, out_path: str) -> tuple[str
 
 def ride_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run ``ingest_rides`` into the shared work folder and read the valid rows back."""
-    valid, _ = ingest_rides(spark, data_dir, work_dir(spark, "ride_ingest"))
-    cols = RIDE_EVENTS.fieldNames() + ["event_time"]
-    return spark.read.parquet(valid).select(*cols)
+    path = work_dir(spark, "ride_ingest")
+    ingest_rides(spark, data_dir, path)
+    return read_valid(spark, path, T.StructType([*RIDE_EVENTS.fields, T.StructField("event_time", T.TimestampType())]))
 
 
 RIDE_INGEST_SQL = """

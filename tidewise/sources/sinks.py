@@ -7,8 +7,9 @@ batch overwrites its own output instead of adding to it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -29,13 +30,27 @@ def write_with_quarantine(df: DataFrame, reason: Column, path: str,
     ``status=quarantine`` of ``path``; the input is scanned once.
     Returns the folders of the valid and the quarantined rows.
     """
+    keys = ["status", *(partition_by or [])]
     tagged = (df.withColumn("reason", reason)
               .withColumn("status", F.when(F.col("reason").isNull(), F.lit("valid"))
                           .otherwise(F.lit("quarantine"))))
-    write_table(tagged, path, ["status", *(partition_by or [])])
+    # one task, or several for a large one, writes each partition: files follow the data's size
+    write_table(tagged.hint("rebalance", *keys), path, keys)
     return f"{path}/status=valid", f"{path}/status=quarantine"
 
 
+def read_valid(spark: SparkSession, path: str, columns: T.StructType) -> DataFrame:
+    """The valid rows that ``write_with_quarantine`` put into ``path``, also if there are none."""
+    schema = T.StructType([*columns.fields, T.StructField("status", T.StringType())])
+    return spark.read.schema(schema).parquet(path).where("status = 'valid'").select(*columns.fieldNames())
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a table in ``path`` and read it back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def to_topic_records(df: DataFrame, key: Column | str | None, value: Column | str,
                      topic: str) -> DataFrame:
     """String key/value records in the layout a topic writer takes; the key may be null."""

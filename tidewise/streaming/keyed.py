@@ -103,7 +103,7 @@ def process_keyed_stream(df: DataFrame, key: str, order: Sequence[str],
 
 
 def long_ride_timer_stream(spark, data_dir: str, work: str | None = None,
-                           delay: str = "60 seconds") -> DataFrame:
+                           delay: str = "4 hours") -> DataFrame:
     """The long-ride timer rule (``plans.custom.LongRideTimer``) as a stream over
     ``ride_events``: each ride's events in arrival order, alerts fired by
     event-time timers; closed at the end of its input."""
@@ -138,7 +138,7 @@ def process_two_inputs_stream(left: DataFrame, right: DataFrame, key: str, order
 
 
 def ride_fare_pairing_stream(spark, data_dir: str, work: str | None = None,
-                             delay: str = "60 seconds") -> DataFrame:
+                             delay: str = "4 hours") -> DataFrame:
     """Ride starts paired once with their fares as both streams arrive (one
     waiting slot per side and ride, kept in the state store); returns the pairs."""
     from pyspark.sql import functions as F

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..sources.schemas import SCHEMAS
-from ..sources.tables import stream_table
+from ..sources.tables import stream_table, table_path
 
 # Event time of the end-of-input markers.
 END_OF_INPUT = dt.datetime(3000, 1, 1)
@@ -69,8 +69,21 @@ def _mkdirs(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
 
 
+def _contents(spark: SparkSession, path: str) -> str:
+    """What tells whether files were added to ``path``: their number, bytes and latest change."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    files = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath)
+    return f"{len(files)} {sum(f.getLen() for f in files)} {max((f.getModificationTime() for f in files), default=0)}"
+
+
 class BoundedStream:
-    """A file stream of one raw table plus its end-of-input control stream."""
+    """A file stream of one raw table plus its end-of-input control stream.
+
+    Once ``finish`` has closed the input, every later row would be behind the
+    watermark and be dropped without a word. So a work folder whose input was
+    closed refuses to go on when the input has changed since.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, table: str, work: str,
                  max_files_per_trigger: int | None = None):
@@ -78,6 +91,13 @@ class BoundedStream:
         self.table = table
         self.schema = SCHEMAS[table]
         self.control = f"{work}/control/{table}"
+        self.source = table_path(data_dir, table)
+        self.closed = f"{work}/closed/{table}"
+        if path_exists(spark, self.closed):
+            before = spark.read.text(self.closed).first()[0]
+            if before != _contents(spark, self.source):
+                raise ValueError(f"{self.source} has new input, but the stream in {work} was closed after its last "
+                                 "run; pass close=False while more input may come, or start with a new work folder")
         _mkdirs(spark, self.control)
         data = stream_table(spark, data_dir, table, max_files_per_trigger)
         ctl = (spark.readStream.schema(self.schema).option("maxFilesPerTrigger", "1")
@@ -91,6 +111,8 @@ class BoundedStream:
         ``extra`` lists column values for one marker per entry (for example one
         per feed, when each feed keeps its own watermark).
         """
+        if path_exists(self.spark, self.closed):
+            return
         variants = extra or [{}]
         for _ in range(MARKER_BATCHES):
             rows = []
@@ -103,6 +125,8 @@ class BoundedStream:
                 rows.append(tuple(row[f.name] for f in self.schema.fields))
             (self.spark.createDataFrame(rows, self.schema).coalesce(1)
              .write.mode("append").parquet(self.control))
+        self.spark.createDataFrame([(_contents(self.spark, self.source),)], "value string").coalesce(1).write.text(
+            self.closed)
 
 
 def without_markers(df: DataFrame, event_time: str) -> DataFrame:
