@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _SPACES = b" \t\n\v\f\r"
 
@@ -98,6 +99,12 @@ def runs_of(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.T
         yield pa.Table.from_batches(held)
 
 
+def drawn(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """About ``size`` of ``rows``, or all if there are fewer, by a hash of ``key``: always the same ones."""
+    share = size / max(size, rows.count())
+    return rows.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < F.lit(int(share * (1 << 30))))
+
+
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]],
                 schema: str) -> DataFrame:
     """Apply ``function`` to every Arrow batch of ``df`` that has rows."""

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import work_dir
-from .batches import runs_of
+from .batches import drawn, runs_of
 from .components import connected_components
 
 LEADING = 8
@@ -78,8 +78,8 @@ def similar_embeddings(vectors: DataFrame, least: float = 0.98, block_rows: int
     Args:
         vectors: ``vec_id`` (integer), ``label`` and ``embedding`` (array of numbers); other columns
             are ignored.
-        sample_rows: the principal dimensions are fitted on so many vectors, those with the smallest
-            hash of their id. They decide how much is compared, never what is linked.
+        sample_rows: the principal dimensions are fitted on about so many vectors, drawn by a hash of
+            their id. They decide how much is compared, never what is linked.
 
     Returns one row per distinct vec_id: vec_id, n_links (other vectors linked directly), component_id
     (the smallest vec_id that links lead to, itself included) and kept (vec_id = component_id). A vector
@@ -101,7 +101,7 @@ def similar_embeddings(vectors: DataFrame, least: float = 0.98, block_rows: int
     classes = spark.read.parquet(f"{folder}/classes")
 
     axes = {}
-    sample = classes.orderBy(F.xxhash64("class_id"), "class_id").limit(sample_rows).select("embedding").toArrow()
+    sample = drawn(classes, "class_id", sample_rows).select("embedding").toArrow()
     sizes = np.array([len(v) for v in sample["embedding"]])
     for size in np.unique(sizes):
         chosen = sample["embedding"].take(pa.array(np.flatnonzero(sizes == size))).combine_chunks()

@@ -16,9 +16,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from .batches import map_batches, slices
+from .batches import drawn, map_batches, slices
 from .words import word_hashes
 
 _HIDDEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|template|noscript|head|svg|iframe)\b.*?(?:</\1\s*>|$)",
@@ -256,13 +255,13 @@ def _laid_out(random: np.random.Generator, article: list[str], other: list[str])
 
 def fit_labeller(pages: DataFrame, sample_pages: int = 300, most_blocks: int = 60, hidden: int = 16,
                  rounds: int = 12, seed: int = 7) -> BlockLabeller:
-    """Train on ``html`` of the ``sample_pages`` pages with the smallest hash of their ``page_id``.
+    """Train on ``html`` of about ``sample_pages`` pages, drawn by a hash of ``page_id``.
 
     Of each, the first ``most_blocks`` blocks count, and once more its texts in other structures. Pages
     that mark no article only lend their texts. Without any page, the labeller is untrained.
     """
-    sample = (pages.where("html is not null").select("page_id", "html")
-              .orderBy(F.xxhash64("page_id"), "html").limit(sample_pages).collect())
+    sample = sorted(drawn(pages.select("page_id", "html"), "page_id", sample_pages).where("html is not null").collect(),
+                    key=str)
     random, known = np.random.default_rng(seed), {}
     found = [f[:most_blocks] for row in sample if (f := blocks(row["html"]))]
     texts = [[text for _, text, _ in f] for f in found]
