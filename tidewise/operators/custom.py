@@ -95,8 +95,9 @@ def apply_aggregate(df: DataFrame, keys: Sequence[str], window: Column, acc: Acc
             yield merged[group_cols + state_cols]
 
     def finish(pdf: pd.DataFrame) -> pd.DataFrame:
-        first = pdf[group_cols].drop_duplicates().assign(**acc.create)
-        states = acc.merge(grouped(pd.concat([first[pdf.columns], pdf], ignore_index=True))).reset_index()
+        first = pdf.drop_duplicates(group_cols).assign(**acc.create).astype(pdf.dtypes.to_dict())
+        pdf = pd.concat([first, pdf], ignore_index=True)
+        states = acc.merge(grouped(pdf)).reset_index()
         done = acc.finish(states[state_cols])
         out = pd.concat([states[group_cols].reset_index(drop=True),
                          done.reset_index(drop=True)], axis=1)
