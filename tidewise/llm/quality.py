@@ -145,6 +145,8 @@ def judge_quality(docs: DataFrame, width: float = 4.0, least_spread: float = 0.0
     quartiles = (measured.where(~F.col("base_failed")).groupBy("lang")
                  .agg(F.percentile_approx("surprise", [0.25, 0.75], 10_000).alias("quartiles"),
                       F.percentile_approx("n_words", 0.5).alias("usual_words")))
+    quartiles.write.parquet(f"{path}-bands")  # Spark then knows their size, and sends them to every task if they are few
+    quartiles = spark.read.parquet(f"{path}-bands")
     low, high = F.col("quartiles")[0], F.col("quartiles")[1]
     shortness = F.sqrt(F.greatest(F.lit(1.0), F.col("usual_words") / F.greatest("n_words", F.lit(1))))
     reach = width * F.greatest(high - low, F.lit(least_spread)) * shortness
