@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -35,3 +35,12 @@ def value_bucket(col: str | Column, width: int) -> Column:
 SECOND_US = 1_000_000
 MINUTE_US = 60 * SECOND_US
 HOUR_US = 60 * MINUTE_US
+
+
+def slice_width(df: DataFrame, ts: str, rows: int = 1_000_000, widest: int = MINUTE_US) -> int:
+    """Microseconds of a time slice that holds about ``rows`` rows of ``df``, at most ``widest``.
+
+    Slices so get shorter, not fuller, as a table grows. It reads the column ``ts`` once.
+    """
+    found = df.agg(F.count(ts).alias("n"), (F.max(micros(ts)) - F.min(micros(ts))).alias("span")).first()
+    return max(1, min(widest, found.span * rows // found.n)) if found.n and found.span else widest

@@ -88,11 +88,20 @@ def apply_aggregate(df: DataFrame, keys: Sequence[str], window: Column, acc: Acc
     def grouped(pdf: pd.DataFrame):
         return pdf.groupby(group_cols, sort=False, dropna=False)
 
+    def combined(parts: list[pd.DataFrame]) -> pd.DataFrame:
+        return acc.merge(grouped(pd.concat(parts, ignore_index=True))).reset_index()[group_cols + state_cols]
+
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [acc.add(grouped(pdf)).reset_index() for pdf in batches if len(pdf)]
+        parts, held, merged = [], 0, 0
+        for pdf in batches:
+            if len(pdf):
+                parts.append(acc.add(grouped(pdf)).reset_index())
+                held += len(parts[-1])
+            if held > 2 * merged + 100_000:  # so a task never holds much more than one state per group
+                parts = [combined(parts)]
+                held = merged = len(parts[0])
         if parts:
-            merged = acc.merge(grouped(pd.concat(parts, ignore_index=True))).reset_index()
-            yield merged[group_cols + state_cols]
+            yield combined(parts)
 
     def finish(pdf: pd.DataFrame) -> pd.DataFrame:
         first = pdf.drop_duplicates(group_cols).assign(**acc.create).astype(pdf.dtypes.to_dict())
@@ -104,17 +113,8 @@ def apply_aggregate(df: DataFrame, keys: Sequence[str], window: Column, acc: Acc
         return out[out_schema.fieldNames()]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry = None
-        for pdf in batches:
-            if carry is not None:
-                pdf = pd.concat([carry, pdf], ignore_index=True)
-            gid = grouped(pdf).ngroup()
-            last = gid == gid.iloc[-1]
-            carry, body = pdf[last], pdf[~last]
-            if len(body):
-                yield finish(body)
-        if carry is not None and len(carry):
-            yield finish(carry)
+        for whole in whole_groups(batches, group_cols):
+            yield finish(whole)
 
     part = staged.mapInPandas(partials, part_schema)
     n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -123,6 +123,27 @@ def apply_aggregate(df: DataFrame, keys: Sequence[str], window: Column, acc: Acc
     return ordered.mapInPandas(run, out_schema)
 
 
+def whole_groups(batches: Iterator[pd.DataFrame], group_cols: list[str]) -> Iterator[pd.DataFrame]:
+    """Regroup sorted batches so that none ends within a group.
+
+    The pieces of a group that spans many batches are kept apart and joined once.
+    """
+    held: list[pd.DataFrame] = []
+    for pdf in batches:
+        if not len(pdf):
+            continue
+        edge = [held[-1].tail(1)] if held else []
+        group = pd.concat([*edge, pdf]).groupby(group_cols, sort=False, dropna=False).ngroup().to_numpy()
+        last = group[len(edge):] == group[-1]
+        if not last.all() or group[0] != group[-1]:
+            done = [*held, pdf[~last]]
+            held = []
+            yield pd.concat(done, ignore_index=True)
+        held.append(pdf[last])
+    if held:
+        yield pd.concat(held, ignore_index=True)
+
+
 def map_groups(df: DataFrame, group_cols: Sequence[str],
                fn: Callable[[tuple, pd.DataFrame], dict | pd.DataFrame | None],
                schema: T.StructType, with_keys: bool = True) -> DataFrame:
@@ -161,20 +182,9 @@ def map_groups(df: DataFrame, group_cols: Sequence[str],
                 out.extend(res.to_dict("records"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry = None
-        for pdf in batches:
-            if carry is not None:
-                pdf = pd.concat([carry, pdf], ignore_index=True)
-            gid = pdf.groupby(group_cols, sort=False, dropna=False).ngroup()
-            last = gid == gid.iloc[-1]
-            carry, body = pdf[last], pdf[~last]
+        for whole in whole_groups(batches, group_cols):
             out: list = []
-            emit(body, out)
-            if out:
-                yield pd.DataFrame(out, columns=names)
-        if carry is not None and len(carry):
-            out = []
-            emit(carry, out)
+            emit(whole, out)
             if out:
                 yield pd.DataFrame(out, columns=names)
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.time import value_bucket
 from .running import number_rows
 
 
@@ -51,7 +52,7 @@ def pair_once_join(left: DataFrame, right: DataFrame, key: str, order: Sequence[
     and positions are found per (key, bucket) by one window, and a small
     per-bucket table carries across buckets the last side, the last row and
     the parity of the run still open, so a key with very many rows is spread
-    over as many tasks as it has buckets.
+    over as many tasks as it has buckets. Without it, a key's rows meet in one window.
     """
     def tag(df: DataFrame, side: int, payload: Sequence[str], other) -> DataFrame:
         return df.select(
@@ -81,8 +82,11 @@ def pair_once_join(left: DataFrame, right: DataFrame, key: str, order: Sequence[
              .withColumn("_brk", F.when(prev.isNull() | (prev == F.col("_side")), 1).otherwise(0))
              .withColumn("_prow", F.lag(F.struct("l", "r")).over(w)))
     rows_ = (rows_.withColumn("_lrun", F.sum("_brk").over(upto))
-             .withColumn("_lpos", F.col("_idx") - F.max(F.when(F.col("_brk") == 1, F.col("_idx"))).over(upto))
-             .withColumn("_nruns", F.max("_lrun").over(whole)))
+             .withColumn("_lpos", F.col("_idx") - F.max(F.when(F.col("_brk") == 1, F.col("_idx"))).over(upto)))
+    if not bucket_width:
+        return rows_.where(F.col("_lpos") % 2 == 1).select(
+            key, F.coalesce("l", "_prow.l").alias("l"), F.coalesce("r", "_prow.r").alias("r"))
+    rows_ = rows_.withColumn("_nruns", F.max("_lrun").over(whole))
 
     # One row per (key, bucket): first and last side, last row, row count and
     # the length of the run still open at the bucket's end.
@@ -223,15 +227,14 @@ def asof_join(records: DataFrame, changes: DataFrame, *, key: str, record_time:
                          F.coalesce(F.col("_lp"), F.col("_cp")).alias(out))
 
 
-def zip_join(left: DataFrame, right: DataFrame, order: str, bucket_width: int,
-             left_cols: Sequence[str], right_cols: Sequence[str]) -> DataFrame:
-    """Pair the n-th left row with the n-th right row in ``order``.
+def zip_join(left: DataFrame, right: DataFrame, left_order: str, right_order: str, bucket_width: int) -> DataFrame:
+    """Pair the n-th left row in ``left_order`` with the n-th right row in ``right_order``.
 
     Each side is numbered by a segmented running count (no single-task
-    window), then the sides are equi-joined on the position. The longer
-    side's tail has no partner and gives no row.
+    window), then the sides are equi-joined on the position ``pos``. The longer
+    side's tail has no partner and gives no row. The sides' columns have different names.
     """
-    bucket = F.floor(F.col(order) / F.lit(bucket_width)).cast("long")
-    ln = number_rows(left.select(*left_cols), order=[order], bucket=bucket, out="pos")
-    rn = number_rows(right.select(*right_cols), order=[order], bucket=bucket, out="pos")
-    return ln.join(rn, "pos", "inner")
+    def numbered(df: DataFrame, order: str) -> DataFrame:
+        return number_rows(df, order=[order], bucket=value_bucket(order, bucket_width), out="pos")
+
+    return numbered(left, left_order).join(numbered(right, right_order), "pos")

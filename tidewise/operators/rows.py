@@ -51,9 +51,9 @@ def divisibility_tags(df: DataFrame, col: str, out: str = "tags") -> DataFrame:
                     out)
 
 
-def select_tags(df: DataFrame, tags: Sequence[str], col: str = "tags") -> DataFrame:
-    """Rows holding any of ``tags``; a row matching several appears once."""
-    return df.where(F.arrays_overlap(F.col(col), F.array(*[F.lit(t) for t in tags])))
+def has_tag(*tags: str, col: str = "tags") -> Column:
+    """True for a row that holds any of ``tags``; a row with several still counts once."""
+    return F.arrays_overlap(F.col(col), F.array(*map(F.lit, tags)))
 
 
 def route_rows(df: DataFrame, routes: Mapping[str, tuple[Column, Column]],

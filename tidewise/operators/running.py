@@ -35,7 +35,8 @@ def _cols(cols: Sequence[str | Column]) -> list[Column]:
 
 def running_aggregate(df: DataFrame, value: Column | str | None, *, keys: Sequence[str] = (),
                       order: Sequence[str | Column], bucket: Column, how: str = "sum",
-                      out: str = "running", strict_by: str | None = None) -> DataFrame:
+                      out: str = "running", strict_by: str | None = None,
+                      totals_from: DataFrame | None = None) -> DataFrame:
     """Add column ``out``: the running ``how`` of ``value`` per ``keys`` in ``order``.
 
     ``bucket`` must never decrease along ``order`` within a key. ``how`` is
@@ -43,6 +44,8 @@ def running_aggregate(df: DataFrame, value: Column | str | None, *, keys: Sequen
     The frame includes the current row, unless ``strict_by`` names a numeric
     column: then it holds only rows whose ``strict_by`` is strictly smaller
     (rows tied with the current one are left out). Keys must not be null.
+    ``totals_from`` is a table of the same rows that is cheaper to read again, if
+    ``df`` comes from joins.
     """
     agg = _AGGS[how]
     keys = list(keys)
@@ -65,6 +68,8 @@ def running_aggregate(df: DataFrame, value: Column | str | None, *, keys: Sequen
 
     # A second, column-pruned pass with partial aggregation: it reads only the
     # key, order and value columns and shuffles one row per (key, bucket) and task.
+    if totals_from is not None:
+        staged = totals_from.withColumn("_rv", val).withColumn("_rb", bucket)
     totals = staged.groupBy(*parts).agg(agg("_rv").alias("_rt"))
     carry_w = (Window.partitionBy(*keys) if keys else Window).orderBy("_rb").rowsBetween(
         Window.unboundedPreceding, -1)
@@ -81,9 +86,11 @@ def running_aggregate(df: DataFrame, value: Column | str | None, *, keys: Sequen
 
 
 def running_count(df: DataFrame, *, keys: Sequence[str] = (), order: Sequence[str | Column],
-                  bucket: Column, out: str = "running_count") -> DataFrame:
+                  bucket: Column, out: str = "running_count",
+                  totals_from: DataFrame | None = None) -> DataFrame:
     """Count of rows of the same key up to and including this one (1, 2, 3, ...)."""
-    return running_aggregate(df, None, keys=keys, order=order, bucket=bucket, how="count", out=out)
+    return running_aggregate(df, None, keys=keys, order=order, bucket=bucket, how="count", out=out,
+                             totals_from=totals_from)
 
 
 def running_sum(df: DataFrame, value: str | Column, *, keys: Sequence[str] = (),

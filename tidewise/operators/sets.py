@@ -32,7 +32,3 @@ def connect_streams(left: DataFrame, right: DataFrame,
     if order is None:
         return merged
     return number_rows(merged, order=[order], bucket=bucket, out=counter)
-
-
-def side_column(df: DataFrame, side: str) -> DataFrame:
-    return df.withColumn("side", F.lit(side))

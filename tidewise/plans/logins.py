@@ -13,11 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.time import MINUTE_US, slice_width
 from ..operators import aggregates, joins, rows
 from ..sources import read_table
 
-# Time slice of the as-of join segments: bounds the rows one task scans per user.
-ASOF_BUCKET_US = 60_000_000
+# Time slice of the as-of join within one batch of a stream; whole tables measure theirs.
+ASOF_BUCKET_US = MINUTE_US
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,15 +112,20 @@ FROM req r JOIN l ON l.key = r.username AND l.rn = 1 AND l.value IS NOT NULL
 """
 
 
-def with_version(requests: DataFrame, changes: DataFrame,
-                 bucket_us: int = ASOF_BUCKET_US) -> DataFrame:
-    """Valid requests with the credential version in force at their time (struct ``version``)."""
-    reqs = parsed(requests).select("username", "partition", "offset", "request_time", "password")
-    ch = changes.select(F.col("key").alias("username"), "change_time", "offset", "partition",
-                        "value")
-    return joins.asof_join(reqs, ch, key="username", record_time="request_time",
+def _asof(requests: DataFrame, changes: DataFrame, bucket_us: int | None) -> DataFrame:
+    changes = changes.select(F.col("key").alias("username"), "change_time", "offset", "partition", "value")
+    return joins.asof_join(requests, changes, key="username", record_time="request_time",
                            change_time="change_time", change_order="offset", payload=["value"],
-                           change_tiebreak="partition", bucket_us=bucket_us)
+                           change_tiebreak="partition", bucket_us=bucket_us or slice_width(requests, "request_time"))
+
+
+def with_version(requests: DataFrame, changes: DataFrame, bucket_us: int | None = None) -> DataFrame:
+    """Valid requests with the credential version in force at their time (struct ``version``).
+
+    ``bucket_us`` is the time slice in which one task scans a user's requests.
+    """
+    reqs = parsed(requests).select("username", "partition", "offset", "request_time", "password")
+    return _asof(reqs, changes, bucket_us)
 
 
 def known(versioned: DataFrame) -> DataFrame:
@@ -197,25 +203,20 @@ FROM k WHERE password <> secret GROUP BY 1, 2 HAVING count(*) > 5
 def hourly_login_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour: all requests, malformed ones, unknown users, granted and denied.
 
-    Two hourly aggregations (all requests; valid requests with their version)
-    are joined on the hour, so only the small per-hour tables meet.
+    Malformed requests pass the join without a user, so that one aggregation counts everything.
     """
-    requests = _requests(spark, data_dir)
-    totals = aggregates.tumbling_agg(
-        validated(requests), "request_time", "1 hour", [],
-        F.count(F.lit(1)).alias("requests"), F.count(F.when(~F.col("valid"), 1)).alias("invalid"))
-    v = with_version(requests, _changes(spark, data_dir))
-    outcome = (F.when(F.col("version").isNull() | F.col("version.value").isNull(), "unknown_user")
+    requests = rows.parse_key_value(validated(_requests(spark, data_dir)), "value").select(
+        F.when(F.col("valid"), F.col("username")).alias("username"), "request_time", "password", "valid")
+    versioned = _asof(requests, _changes(spark, data_dir), None)
+    outcome = (F.when(~F.col("valid"), "invalid")
+               .when(F.col("version.value").isNull(), "unknown_user")
                .when(F.col("password") == F.col("version.value"), "granted")
                .otherwise("denied"))
-    split = aggregates.tumbling_agg(
-        v.withColumn("outcome", outcome), "request_time", "1 hour", [],
-        *[F.count(F.when(F.col("outcome") == o, 1)).alias(o)
-          for o in ("unknown_user", "granted", "denied")])
-    j = totals.join(split, "window_end", "left")
-    return j.select("window_end", "requests", "invalid",
-                    *[F.coalesce(F.col(o), F.lit(0)).cast("long").alias(o)
-                      for o in ("unknown_user", "granted", "denied")])
+    outcomes = ["invalid", "unknown_user", "granted", "denied"]
+    return aggregates.tumbling_agg(
+        versioned.select("request_time", outcome.alias("outcome")), "request_time", "1 hour", [],
+        F.count(F.lit(1)).alias("requests"), *[F.count(F.when(F.col("outcome") == o, 1)).alias(o) for o in outcomes],
+    ).select("window_end", "requests", *outcomes)
 
 
 HOURLY_LOGIN_OUTCOMES_SQL = _VERSION_SQL + """,

@@ -75,9 +75,9 @@ def divisibility_routes(df: DataFrame) -> dict[str, DataFrame]:
     """Route ``div3_or_div5`` (squared) and ``div2`` (cubed); a row may take both."""
     tagged = rows.divisibility_tags(df, "value")
     return rows.route_rows(tagged, {
-        "div3_or_div5": (F.arrays_overlap("tags", F.array(F.lit("div3"), F.lit("div5"))),
+        "div3_or_div5": (rows.has_tag("div3", "div5"),
                          numbers.power("value", 2)),
-        "div2": (F.array_contains("tags", "div2"), numbers.power("value", 3)),
+        "div2": (rows.has_tag("div2"), numbers.power("value", 3)),
     }, keep=["seq", "value"])
 
 
@@ -156,11 +156,7 @@ def zip_alignment(spark: SparkSession, data_dir: str, block: int = SEQ_BLOCK) ->
     df = _feed(spark, data_dir)
     left = _left(df).select(F.col("seq").alias("left_seq"), F.col("value").alias("left_value"))
     right = _right(df).select(F.col("seq").alias("right_seq"), F.col("value").alias("right_value"))
-    ln = running.number_rows(left, order=["left_seq"], bucket=value_bucket("left_seq", block),
-                             out="pos")
-    rn = running.number_rows(right, order=["right_seq"], bucket=value_bucket("right_seq", block),
-                             out="pos")
-    return ln.join(rn, "pos").select("pos", "left_seq", "left_value", "right_seq", "right_value")
+    return joins.zip_join(left, right, "left_seq", "right_seq", block).select("pos", "left_seq", "left_value", "right_seq", "right_value")
 
 
 ZIP_ALIGNMENT_SQL = """

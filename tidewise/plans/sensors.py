@@ -25,7 +25,9 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _readings(spark, data_dir).where(F.col("temperature").isNotNull())
+    """Measured temperatures without copies; only the columns that means need are read."""
+    readings = read_table(spark, data_dir, "sensor_readings").where(F.col("temperature").isNotNull())
+    return distinct_rows(readings.select("reading_id", "room", "event_time", "temperature"))
 
 
 def exact_mean_aggs(col: str = "temperature"):
@@ -156,7 +158,8 @@ def sensor_late_readings(spark: SparkSession, data_dir: str, delay_s: int = 60,
     reading (by ``arrival_seq``); the watermark is the smaller of the two
     minus ``delay_s``, once both feeds have delivered something.
     """
-    readings = _readings(spark, data_dir)
+    readings = distinct_rows(read_table(spark, data_dir, "sensor_readings").select(
+        "reading_id", "room", "feed", "event_time", "arrival_seq"))
     maxima = lateness.prior_maxima(
         readings,
         {"m1": F.when(F.col("feed") == 1, F.col("event_time")),

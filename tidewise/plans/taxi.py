@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.time import slice_width
 from ..operators import aggregates, alerts, joins, lateness, rows
 from ..session import work_dir
 from ..sources import distinct_rows, read_table
@@ -21,8 +22,6 @@ from ..sources.schemas import FARE_EVENTS, RIDE_EVENTS
 from ..sources.sinks import read_valid, write_with_quarantine
 
 TWO_HOURS_US = 2 * 3600 * 1_000_000
-# Arrival-time slice that segments each ride's pairing (bounds the rows per task).
-PAIRING_BUCKET_US = 3_600_000_000
 
 
 def _rides(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -329,8 +328,7 @@ def ride_fare_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
     fares = _fares(spark, data_dir)
     pairs = joins.pair_once_join(
         starts, fares, "ride_id", ["ingest_time"],
-        ["start_time", "taxi_id", "driver_id"], ["tip", "total_fare"],
-        bucket_width=PAIRING_BUCKET_US)
+        ["start_time", "taxi_id", "driver_id"], ["tip", "total_fare"])
     return pairs.select("ride_id", "l.start_time", "l.taxi_id", "l.driver_id", "r.tip",
                         "r.total_fare")
 
@@ -346,11 +344,6 @@ def ride_fare_expiry_match(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("r.tip").alias("tip"))
 
 
-def expiry_side_outputs(matched: DataFrame) -> dict[str, DataFrame]:
-    """The three outputs of ``ride_fare_expiry_match`` as separate tables."""
-    return {s: matched.where(F.col("status") == s) for s in ("matched", "left_only", "right_only")}
-
-
 RIDE_FARE_EXPIRY_MATCH_SQL = """
 WITH r AS (SELECT DISTINCT ride_id, start_time, driver_id, taxi_id, is_start, end_time, start_lon,
                   start_lat, end_lon, end_lat, passenger_cnt, ingest_time
@@ -402,9 +395,10 @@ WHERE ride_id IS NOT NULL AND is_start IS NOT NULL AND start_time IS NOT NULL
 
 
 def ride_event_lateness(spark: SparkSession, data_dir: str, delay_s: int = 60,
-                        bucket_us: int = 60_000_000) -> DataFrame:
+                        bucket_us: int | None = None) -> DataFrame:
     """Ride events behind a ``delay_s`` event-time watermark at their arrival (``ingest_time``)."""
     rides = _rides(spark, data_dir).withColumn("event_time", rows.ride_event_time())
+    bucket_us = bucket_us or slice_width(read_table(spark, data_dir, "ride_events"), "ingest_time")
     late = lateness.late_rows(rides, F.col("event_time"), "ingest_time", delay_s, bucket_us)
     return late.select("ride_id", "is_start", "event_time", "ingest_time", "watermark")
 

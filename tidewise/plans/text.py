@@ -9,14 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import first_char, shout
-from ..functions.time import time_bucket
+from ..functions.time import slice_width, time_bucket
 from ..operators import aggregates, rows, running
 from ..sources import distinct_rows, read_table
 
-# Time slice of the segmented running token counts.
-COUNT_BUCKET_US = 60_000_000
-
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_rows(read_table(spark, data_dir, "text_lines"))
@@ -39,10 +35,11 @@ def text_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def running_token_count(spark: SparkSession, data_dir: str,
-                        bucket_us: int = COUNT_BUCKET_US) -> DataFrame:
+                        bucket_us: int | None = None) -> DataFrame:
     """For every token occurrence, the occurrences of the same word so far,
     in (received_time, line_id, pos) order."""
     toks = line_tokens_of(_lines(spark, data_dir))
+    bucket_us = bucket_us or slice_width(read_table(spark, data_dir, "text_lines"), "received_time", 100_000)
     out = running.running_count(toks, keys=["word"], order=["received_time", "line_id", "pos"],
                                 bucket=time_bucket("received_time", bucket_us),
                                 out="running_count")
@@ -52,13 +49,13 @@ def running_token_count(spark: SparkSession, data_dir: str,
 def shout_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line upper-cased and prefixed with '>>> '."""
     lines = _lines(spark, data_dir).where(F.col("line").isNotNull())
-    return lines.select("line_id", shout("line").alias("out"))
+    return rows.normalize_lines(lines, "line").select("line_id", "out")
 
 
 def line_topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic records for each line, keyed by its first character."""
     lines = _lines(spark, data_dir).where(F.col("line").isNotNull())
-    return lines.select("line_id", first_char("line").alias("key"), F.col("line").alias("value"))
+    return rows.key_by_initial(lines, "line").select("line_id", "key", F.col("line").alias("value"))
 
 
 LINE_TOPIC_PUBLISH_SQL = """

@@ -12,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.time import time_bucket
+from ..functions.time import MINUTE_US, slice_width, time_bucket
 from ..operators import aggregates, running, sketches
 from ..sources import read_table
 from ..sources.topic import scan_topic, topic_words
 
-# Time slice of the segmented running counts.
-COUNT_BUCKET_US = 60_000_000
+# Time slice of the running counts within one batch of a stream; whole tables measure theirs.
+COUNT_BUCKET_US = MINUTE_US
 ORDER = ["timestamp", "partition", "offset"]
 
 
@@ -41,27 +41,27 @@ def word_count_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_counts(topic_words(_log(spark, data_dir))).select("word", "count")
 
 
-def running_word_counts(words: DataFrame, bucket_us: int = COUNT_BUCKET_US) -> DataFrame:
+def running_word_counts(words: DataFrame, bucket_us: int | None = None) -> DataFrame:
     """Per message, the count of messages with the same word so far (in arrival order)."""
-    return running.running_count(words, keys=["word"], order=ORDER,
-                                 bucket=time_bucket("timestamp", bucket_us), out="running_count")
+    bucket = time_bucket("timestamp", bucket_us or slice_width(words, "timestamp"))
+    return running.running_count(words, keys=["word"], order=ORDER, bucket=bucket, out="running_count")
 
 
 def monitored_word_count(spark: SparkSession, data_dir: str,
-                         bucket_us: int = COUNT_BUCKET_US) -> DataFrame:
+                         bucket_us: int | None = None) -> DataFrame:
     """Running count of each word, one row per non-null message."""
     words = topic_words(_log(spark, data_dir))
     return running_word_counts(words, bucket_us).select(
         "partition", "offset", "word", "running_count")
 
 
-def metric_points_of(words: DataFrame, bucket_us: int = COUNT_BUCKET_US) -> DataFrame:
+def metric_points_of(words: DataFrame, bucket_us: int | None = None) -> DataFrame:
     """Two time-series points per message: ``counter`` (messages so far) and the
     word's own series (that word's messages so far), values as decimal text."""
-    bucket = time_bucket("timestamp", bucket_us)
+    bucket = time_bucket("timestamp", bucket_us or slice_width(words, "timestamp"))
     per_word = running.running_count(words, keys=["word"], order=ORDER, bucket=bucket,
                                      out="word_count")
-    both = running.running_count(per_word, order=ORDER, bucket=bucket, out="total")
+    both = running.running_count(per_word, order=ORDER, bucket=bucket, out="total", totals_from=words)
     points = F.array(
         F.struct(F.lit("counter").alias("series"), F.lit("counter").alias("measurement"),
                  F.col("total").cast("string").alias("value")),
@@ -72,7 +72,7 @@ def metric_points_of(words: DataFrame, bucket_us: int = COUNT_BUCKET_US) -> Data
         "partition", "offset", "series", "measurement", "ts", "value")
 
 
-def metric_points(spark: SparkSession, data_dir: str, bucket_us: int = COUNT_BUCKET_US) -> DataFrame:
+def metric_points(spark: SparkSession, data_dir: str, bucket_us: int | None = None) -> DataFrame:
     """Counter and per-word points for every non-null message, stamped with its time."""
     return metric_points_of(topic_words(_log(spark, data_dir)), bucket_us)
 

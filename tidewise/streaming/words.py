@@ -63,7 +63,8 @@ class MonitoredBatches:
 
         numbered = running.running_count(words, keys=["word"], order=ORDER, bucket=bucket,
                                          out="_in_batch")
-        numbered = running.running_count(numbered, order=ORDER, bucket=bucket, out="_total")
+        numbered = running.running_count(numbered, order=ORDER, bucket=bucket, out="_total",
+                                         totals_from=words)
         if prev is not None:
             state = spark.read.parquet(f"{self.work}/state/batch_id={prev.batch_id}")
             numbered = numbered.join(state, "word", "left")
