@@ -68,6 +68,10 @@ def test_login_audit_in_arrival_chunks_equals_batch(spark):
         lo = hi
         last = i == len(cuts) - 1
         got = streaming_login_audit(spark, inbox, work, close=last)
+        latest = max(os.listdir(os.path.join(work, "waiting")), key=lambda name: int(name.split("=")[1]))
+        waiting = spark.read.parquet(os.path.join(work, "waiting", latest))
+        assert waiting.join(got, ["partition", "offset"]).isEmpty()  # no audited request is read again
+        assert waiting.count() < req.num_rows / 10
     want = rows_of_duck(duck(src), 'SELECT partition, "offset", username, message FROM ('
                         + logins.LOGIN_AUDIT_SQL + ")")
     assert_same_rows(rows_of_spark(got), want)
@@ -92,3 +96,38 @@ def test_monitored_word_count_stream_in_chunks_equals_batch(spark):
                      rows_of_spark(words.metric_points(spark, src)))
     assert_same_rows(rows_of_spark(stream_words.monitored_throughput(spark, work)),
                      rows_of_spark(words.word_throughput_series(spark, src)))
+
+
+def test_login_audit_of_a_request_older_than_the_recent_changes(spark):
+    """A request that comes days late is judged by the password of its own time."""
+    import datetime as dt
+
+    from tidewise.streaming.logins import streaming_login_audit
+
+    scratch = tempfile.mkdtemp(prefix="tidewise-late-login-")
+    work = os.path.join(scratch, "work")
+    types = {name: pq.read_schema(os.path.join(sf_dir("sf0.01"), f"{name}.parquet"))
+             for name in ("login_requests", "credential_changes")}
+
+    def add(name, run, rows):
+        import pyarrow as pa
+        folder = os.path.join(scratch, "in", f"{name}.parquet")
+        os.makedirs(folder, exist_ok=True)
+        full = [{**dict.fromkeys(types[name].names), "partition": 0, **r} for r in rows]
+        pq.write_table(pa.Table.from_pylist(full, schema=types[name]), os.path.join(folder, f"{run}.parquet"))
+
+    def day(n):
+        return dt.datetime(2026, 3, n, tzinfo=dt.timezone.utc)
+
+    # users and passwords are made up for the test
+    add("credential_changes", 0, [{"offset": 0, "change_time": day(1), "key": "ann", "value": "old"},
+                                  {"offset": 1, "change_time": day(5), "key": "ann", "value": "new"},
+                                  {"offset": 2, "change_time": day(9), "key": "bob", "value": "b"}])
+    add("login_requests", 0, [{"offset": 0, "request_time": day(9), "value": "ann,new"}])
+    streaming_login_audit(spark, os.path.join(scratch, "in"), work, close=False)
+    add("credential_changes", 1, [{"offset": 3, "change_time": day(10), "key": "bob", "value": "c"}])
+    add("login_requests", 1, [{"offset": 1, "request_time": day(2), "value": "ann,old"},
+                              {"offset": 2, "request_time": day(10), "value": "ann,new"}])
+    got = streaming_login_audit(spark, os.path.join(scratch, "in"), work)
+    assert sorted((r.offset, r.message) for r in got.collect()) == [
+        (0, "Access granted to ann"), (1, "Access granted to ann"), (2, "Access granted to ann")]

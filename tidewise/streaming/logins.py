@@ -3,17 +3,20 @@
 Both topics are read as streams and merged into one micro-batch stream. Each
 batch (in ``foreachBatch``, written idempotently under its batch id):
 
-1. appends its credential changes to the changelog table and its requests to
-   the request table;
+1. adds its credential changes to the log of all changes, and its requests to
+   those that wait;
 2. advances the progress of each topic (the largest change time and request
    time seen so far); the watermark is the smaller of the two minus the
    allowed disorder, or the end of time once the input is closed;
-3. audits the requests that became due: those whose time lies between the
-   previous watermark and the new one, plus requests of this batch that
-   arrived behind the previous watermark. Each request is audited once,
-   against the credential versions known when it is due, with the segmented
-   as-of join of ``operators.joins`` (deletes included), so a later change
-   never alters an earlier request's message.
+3. audits the waiting requests up to the watermark and hands the others on to
+   the next batch. Each request is so read and audited once, against the
+   credential versions known when it is due, with the segmented as-of join of
+   ``operators.joins`` (deletes included); a later change never alters an
+   earlier request's message.
+
+From batch to batch go the waiting requests and the recent credentials: each
+user's version of a day before the watermark, and all changes since. Only a
+batch with a request from before that day reads the log of all changes.
 
 Malformed requests are logged to their own table as they arrive.
 """
@@ -25,12 +28,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.joins import changelog_table
 from ..plans import logins as batch_logins
 from ..session import work_dir
 from ..sources.tables import stream_table
 from . import runner
 
 DELAY_S = 60
+RECENT = dt.timedelta(days=1)
 
 
 def _merged(requests: DataFrame, changes: DataFrame) -> DataFrame:
@@ -50,12 +55,8 @@ class AuditBatches:
         self.work = work
         self.delay = dt.timedelta(seconds=delay_s)
 
-    def _previous(self, spark: SparkSession, batch_id: int):
-        path = f"{self.work}/progress"
-        if not runner.path_exists(spark, path):
-            return None
-        prog = spark.read.parquet(path).where(F.col("batch_id") < batch_id)
-        return prog.orderBy(F.col("batch_id").desc()).limit(1).first()
+    def _read(self, spark: SparkSession, table: str, batch_id: int) -> DataFrame:
+        return spark.read.parquet(f"{self.work}/{table}/batch_id={batch_id}")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -72,7 +73,6 @@ class AuditBatches:
         requests = data.where(F.col("kind") == "request").select(
             "partition", "offset", F.col("time").alias("request_time"), "value")
         changes.write.mode("overwrite").parquet(f"{self.work}/changes/batch_id={batch_id}")
-        requests.write.mode("overwrite").parquet(f"{self.work}/requests/batch_id={batch_id}")
         rejected = batch_logins.validated(requests).where(~F.col("valid")).drop("valid")
         rejected.write.mode("overwrite").parquet(f"{self.work}/rejected/batch_id={batch_id}")
 
@@ -80,7 +80,7 @@ class AuditBatches:
             F.max(F.when(~F.col("_end") & (F.col("kind") == "change"), F.col("time"))).alias("mc"),
             F.max(F.when(~F.col("_end") & (F.col("kind") == "request"), F.col("time"))).alias("mr"),
             F.max(F.col("_end").cast("int")).alias("closed")).first()
-        prev = self._previous(spark, batch_id)
+        prev = self._read(spark, "progress", batch_id - 1).first() if batch_id else None
         mc = max([t for t in (prev and prev.mc, stats.mc) if t is not None], default=None)
         mr = max([t for t in (prev and prev.mr, stats.mr) if t is not None], default=None)
         w_prev = prev.watermark if prev is not None else None
@@ -98,20 +98,37 @@ class AuditBatches:
             "mc timestamp, mr timestamp, watermark timestamp, closed boolean",
         ).write.mode("overwrite").parquet(f"{self.work}/progress/batch_id={batch_id}")
 
+        recent, waiting = changes, requests
+        if prev is not None:
+            recent = changes.unionByName(self._read(spark, "recent", batch_id - 1))
+            waiting = requests.unionByName(self._read(spark, "waiting", batch_id - 1))
         if wm is None:
+            self._hand_on(recent, waiting, batch_id)
             return
-        every = spark.read.parquet(f"{self.work}/requests").where(F.col("batch_id") <= batch_id)
-        t = F.col("request_time")
-        due_now = (t <= F.lit(wm)) if w_prev is None else ((t > F.lit(w_prev)) & (t <= F.lit(wm)))
-        late = F.lit(False) if w_prev is None else ((F.col("batch_id") == batch_id) & (t <= F.lit(w_prev)))
-        due = every.where(due_now | late).drop("batch_id")
-        known_changes = (spark.read.parquet(f"{self.work}/changes")
-                         .where(F.col("batch_id") <= batch_id).drop("batch_id"))
-        audited = batch_logins.known(batch_logins.with_version(due, known_changes))
+        due = waiting.where(F.col("request_time") <= F.lit(wm))
+        self._hand_on(self._compact(recent, wm), waiting.where(F.col("request_time") > F.lit(wm)), batch_id)
+        known_changes = recent
+        if w_prev is not None and not due.where(F.col("request_time") < F.lit(w_prev - RECENT)).isEmpty():
+            known_changes = (spark.read.parquet(f"{self.work}/changes")
+                             .where(F.col("batch_id") <= batch_id).drop("batch_id"))
+        audited = batch_logins.known(batch_logins.with_version(due, known_changes, batch_logins.ASOF_BUCKET_US))
         out = audited.select("partition", "offset", "username",
                              batch_logins.audit_message().alias("message"))
         out.write.mode("overwrite").parquet(f"{self.work}/out/batch_id={batch_id}")
 
+    def _hand_on(self, recent: DataFrame, waiting: DataFrame, batch_id: int) -> None:
+        recent.write.mode("overwrite").parquet(f"{self.work}/recent/batch_id={batch_id}")
+        waiting.write.mode("overwrite").parquet(f"{self.work}/waiting/batch_id={batch_id}")
+
+    @staticmethod
+    def _compact(changes: DataFrame, watermark: dt.datetime) -> DataFrame:
+        """Changes of the day before the watermark and later, and each user's last one before them."""
+        old = F.col("change_time") < F.lit(watermark - RECENT)
+        columns = ["partition", "offset", "change_time", "key", "value"]
+        before = changelog_table(changes.where(old), ["key"], ["change_time", "offset", "partition"],
+                                 ["value", "change_time", "offset", "partition"], keep_deletes=True)
+        return changes.where(~old).select(columns).unionByName(before.select(columns))
+
 
 def streaming_login_audit(spark: SparkSession, data_dir: str, work: str | None = None,
                           close: bool = True, delay_s: int = DELAY_S) -> DataFrame:
