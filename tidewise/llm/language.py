@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import work_dir
 from .batches import map_batches, slices
 from .words import text_buffer
 
@@ -135,7 +136,9 @@ def fit_languages(labelled: DataFrame, sample_rows: int = 600, clusters: int = 4
 
     share = F.lit(float(sample_rows)) / F.col("__rows")
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    sample = (labelled.join(labelled.groupBy("lang").agg(F.count("*").alias("__rows")), "lang")
+    path = work_dir(labelled.sparkSession, "languages")  # a written table has a known size: a small one isn't shuffled for
+    labelled.groupBy("lang").agg(F.count("*").alias("__rows")).write.parquet(path)
+    sample = (labelled.join(labelled.sparkSession.read.parquet(path), "lang")
               .where(drawn < share).select("doc_id", "lang", "text"))
     kind = labelled.schema["doc_id"].dataType.simpleString()
     model = (map_batches(sample, vectors, f"doc_id {kind}, lang string, vector binary")
