@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import work_dir
+from ..sources.sinks import stored
 from .batches import map_batches, runs_of, slices
 from .components import connected_components
 from .words import mix, sums, window_hashes, word_hashes
@@ -142,13 +143,15 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int
     classes = spark.read.parquet(f"{folder}/classes")
 
     places = classes.select("class_id", F.explode("nodes").alias("node"))
-    hubs = places.groupBy("node").agg(F.min("class_id").alias("hub"), F.count("*").alias("texts")).where("texts > 1")
+    # hubs and tiles are written, so that joins with them split a node or group that has very many texts
+    hubs = stored(places.groupBy("node").agg(F.min("class_id").alias("hub"), F.count("*").alias("texts"))
+                  .where("texts > 1").select("node", "hub"), f"{folder}/hubs")
     candidates = places.join(hubs, "node").where("class_id <> hub").select(
         F.col("class_id").alias("a"), F.col("hub").alias("b"))
     groups = connected_components(candidates).withColumnsRenamed({"node": "class_id", "component": "group"})
     members = groups.join(classes.select("class_id", "copies", "words"), "class_id")
-    tiles = members.groupBy("group").agg(F.ceil(F.greatest(
-        F.count("*") / TILE_TEXTS, F.sum("words") / TILE_WORDS)).cast("int").alias("tiles"))
+    tiles = stored(members.groupBy("group").agg(F.ceil(F.greatest(
+        F.count("*") / TILE_TEXTS, F.sum("words") / TILE_WORDS)).cast("int").alias("tiles")), f"{folder}/tiles")
 
     tiled = (members.join(tiles, "group").join(source.withColumnRenamed("doc_id", "class_id"), "class_id")
              .dropDuplicates(["class_id"])
