@@ -21,7 +21,8 @@ from .kneser_ney import NgramModel, fit_ngrams
 from .words import hash_ranges, mix, ranges, sums, text_buffer, window_hashes, word_bounds
 
 ORDER = 5
-SLICE_BYTES = 12_000_000
+SLICE_BYTES = 3_000_000  # of text at a time; the arrays made from it take some 20 times as much
+HELD_NGRAMS = 500_000  # that a task adds up before it passes them on
 _LOWER = np.arange(256, dtype=np.uint64)
 _LOWER[65:91] += 32
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -51,18 +52,26 @@ def _distinct_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray):
 def fit_byte_model(texts: DataFrame) -> NgramModel:
     """Learn from all rows of column ``text``."""
 
-    def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for _, part in slices(batch.column("text"), SLICE_BYTES):
-            data, offsets = text_buffer(part)
-            starts, ends = word_bounds(data, offsets)
-            if len(starts):
-                _, first, _, counts = _distinct_words(data, starts, ends)
-                keys, sizes = _byte_ngrams(data, starts[first], ends[first])
-                keys, counts = add_up(keys, np.repeat(counts, sizes)[:, None])
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts[:, 0])],
-                                                 names=["key", "count"])
-
-    counts = map_batches(texts.select("text"), count, "key long, count long")
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.empty(0, np.uint64), np.empty((0, 1), np.int64)
+        for batch in batches:
+            for _, part in slices(batch.column("text"), SLICE_BYTES):
+                data, offsets = text_buffer(part)
+                starts, ends = word_bounds(data, offsets)
+                if len(starts):
+                    _, first, _, counts = _distinct_words(data, starts, ends)
+                    keys, sizes = _byte_ngrams(data, starts[first], ends[first])
+                    own = add_up(keys, np.repeat(counts, sizes)[:, None])
+                    held = add_up(*map(np.concatenate, zip(held, own)))
+                if len(held[0]) > HELD_NGRAMS:
+                    yield rows(*held)
+                    held = held[0][:0], held[1][:0]
+        yield rows(*held)
+
+    def rows(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts[:, 0])], names=["key", "count"])
+
+    counts = texts.select("text").mapInArrow(count, "key long, count long")
     return fit_ngrams(counts, ORDER, 8, work_dir(texts.sparkSession, "byte-model"))
 
 
