@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import work_dir
+from ..sources.sinks import stored
 
 ASSIGNED = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 #: Known forms, in the order in which spans at one place are listed.
@@ -136,7 +137,9 @@ def redact(docs: DataFrame, found: DataFrame, mark: str = "[secret]") -> DataFra
     All columns stay as they are, but for ``text`` and, if there is one, ``n_chars``. Overlapping spans
     are replaced as one. Null texts stay null. Rows of one ``doc_id`` have one text.
     """
-    spans = found.where(F.size("spans") > 0).select(F.col("doc_id").alias("__doc"), F.col("spans").alias("__spans")).dropDuplicates(["__doc"])
+    spans = found.where(F.size("spans") > 0).select(F.col("doc_id").alias("__doc"), F.col("spans").alias("__spans"))
+    # written, so that Spark knows their size and doesn't shuffle the texts for a few of them
+    spans = stored(spans.dropDuplicates(["__doc"]), work_dir(docs.sparkSession, "secret-spans"))
     joined = docs.join(spans, docs["doc_id"] == spans["__doc"], "left")
     text = F.aggregate(
         "__spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")),
