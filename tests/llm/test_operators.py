@@ -159,6 +159,14 @@ def test_word_model_gives_a_distribution_and_the_exact_base(spark, docs, nothing
     assert score_texts(nothing, *empty).count() == 0
 
 
+def test_word_model_looks_two_words_back(spark):
+    # "b" is followed as often by "c" as by "d"; only the word before it tells which
+    train = spark.createDataFrame([("a b c",), ("x b d",)] * 20, "text string")
+    texts = spark.createDataFrame([(0, "a b c"), (1, "a b d"), (2, "x b d"), (3, "x b c")], "doc_id long, text string")
+    score = {r["doc_id"]: r["score"] for r in score_texts(texts, *fit_word_model(train)).collect()}
+    assert score[0] > score[1] + 0.5 and score[2] > score[3] + 0.5
+
+
 def test_quality_counts_and_odd_wording(spark, docs, nothing):
     found = _by_id(judge_quality(docs))
     for i, text in enumerate(_odd_texts()):

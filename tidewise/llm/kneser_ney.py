@@ -1,14 +1,15 @@
 """Interpolated modified Kneser-Ney n-gram models, counted in Spark.
 
-An n-gram of symbols is one unsigned 64-bit key, the latest symbol in its lowest bits. Spark counts
-the longest n-grams; each level then gives the next shorter one, in the same job, what it needs: the
-number of different symbols that come before an n-gram (its count from there on), and what follows it
-as a context. Every level is stored as sorted arrays (see ``arrays``), which workers map to score.
+An n-gram of symbols is one unsigned 64-bit key, the latest symbol in its lowest bits. Only the longest
+n-grams may need more bits; each is then a row of two numbers, the second with the latest 64 bits. Spark
+counts the longest n-grams; each level then gives the next shorter one, in the same job, what it needs:
+the number of different symbols that come before an n-gram (its count from there on), and what follows
+it as a context. Every level is stored as sorted arrays (see ``arrays``), which workers map to score.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,16 +19,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .arrays import add_up, find, write_shard
+from .words import mix
 
 #: Values of an n-gram: its count; as a context, how many symbols follow it, how many different ones,
 #: and how many of these once and twice.
 _VALUES = ["count", "total", "followers", "once", "twice"]
-_ROW = "level int, key long, " + ", ".join(f"`{v}` long" for v in _VALUES)
+#: N-grams travel between tasks in compressed blocks, which take a fraction of the disk of single rows.
+_ROW = "shard int, level int, size int, data binary"
 
 
-def _shard(keys, bits: int, shards: int):
+def _contexts(keys: np.ndarray, bits: int) -> np.ndarray:
+    """The n-grams without their latest symbol."""
+    if keys.ndim == 1:
+        return keys >> np.uint64(bits)
+    return keys[:, 0] << np.uint64(64 - bits) | keys[:, 1] >> np.uint64(bits)
+
+
+def _latest(keys: np.ndarray, bits: int) -> np.ndarray:
+    """The latest symbols of the n-grams, as many as fill ``bits``."""
+    return (keys if keys.ndim == 1 else keys[:, 1]) & np.uint64((1 << min(bits, 64)) - 1)
+
+
+def _names(keys: np.ndarray) -> np.ndarray:
+    """One number for each n-gram: its key, or a hash of its two numbers."""
+    return keys if keys.ndim == 1 else mix(mix(keys[:, 0]) + keys[:, 1])
+
+
+def _shard(keys: np.ndarray, bits: int, shards: int) -> np.ndarray:
     """Contexts are spread over eight shards, so that what follows a frequent one is not in one task."""
-    return ((keys >> bits) + (keys & 7)) % shards
+    return ((mix(_contexts(keys, bits)) + (_latest(keys, bits) & np.uint64(7))) % np.uint64(shards)).astype(np.int64)
 
 
 @dataclass(frozen=True)
@@ -52,18 +72,16 @@ class NgramModel:
 
     def log_probabilities(self, keys: np.ndarray) -> np.ndarray:
         """log10 P(last symbol | the symbols before it) of full-length n-grams; keys may repeat."""
-        keys, back = np.unique(keys, return_inverse=True)
+        _, first, back = np.unique(_names(keys), return_index=True, return_inverse=True)
+        keys = keys[first]
         total, grams, once, twice = self.totals[0][:4]
         found = np.full(len(keys), 1 / (self.symbols + 1))
         for level in range(1, self.order + 1):
-            mask = np.uint64((1 << (self.bits * level)) - 1)
-            own, own_back = np.unique(keys & mask, return_inverse=True)
-            width = 1 if level == self.order else len(_VALUES)
-            count = self._find(level, own, width)[:, 0][own_back]
+            own = keys if level == self.order else _latest(keys, self.bits * level)
             if level > 1:
-                contexts, context_back = np.unique((keys & mask) >> np.uint64(self.bits), return_inverse=True)
-                stats = self._find(level - 1, contexts, len(_VALUES))[context_back]
+                stats = self._find(level - 1, _contexts(own, self.bits), len(_VALUES))
                 total, grams, once, twice = stats[:, 1], stats[:, 2], stats[:, 3], stats[:, 4]
+            count = self._find(level, own, 1)[:, 0]
             off = self._discounts(level)
             left = off[1] * once + off[2] * twice + off[3] * (grams - once - twice)
             seen = np.asarray(total) > 0
@@ -72,91 +90,122 @@ class NgramModel:
         return np.log10(found)[back]
 
     def _find(self, level: int, keys: np.ndarray, width: int) -> np.ndarray:
-        shards = _shard(keys, self.bits, self.shards).astype(np.int64)
-        return find(f"{self.folder}/{level}", keys, shards, width)[1]
+        """The first ``width`` values of every n-gram."""
+        names, first, back = np.unique(_names(keys), return_index=True, return_inverse=True)
+        return find(f"{self.folder}/{level}", names, _shard(keys[first], self.bits, self.shards), width)[1][back]
+
+
+def _merged(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct n-grams in order, and the sums of their values."""
+    if keys.ndim == 1 or not len(keys):
+        return add_up(keys, values)
+    order = np.lexsort((keys[:, 1], keys[:, 0]))
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]).any(axis=1)]))
+    return keys[first], np.add.reduceat(values[order], first, axis=0)
+
 
+def _below(keys: np.ndarray, counts: np.ndarray, bits: int, level: int, start: int | None) -> tuple[np.ndarray, np.ndarray]:
+    """Rows that the next shorter level gets from the n-grams of this one.
 
-def _below(keys: np.ndarray, counts: np.ndarray, bits: int, level: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows that the next shorter level gets from the n-grams of this one."""
-    contexts = keys >> np.uint64(bits)
+    Nothing else comes before the n-grams in context ``start``, so their endings keep their counts.
+    """
+    contexts = _contexts(keys, bits)
     first = np.flatnonzero(np.concatenate([[True], contexts[1:] != contexts[:-1]]))
     stats = np.add.reduceat(np.stack([np.zeros_like(counts), counts, np.ones_like(counts), counts == 1, counts == 2],
                                      axis=1).astype(np.int64), first, axis=0)
-    endings, before = np.unique(keys & np.uint64((1 << (bits * (level - 1))) - 1), return_counts=True)
+    before = np.ones_like(counts) if start is None else np.where(contexts == np.uint64(start), counts, 1)
+    endings, before = add_up(_latest(keys, bits * (level - 1)), before[:, None])
     more = np.zeros((len(endings), len(_VALUES)), dtype=np.int64)
-    more[:, 0] = before
-    return np.concatenate([contexts[first], endings]), np.concatenate([stats, more])
+    more[:, :1] = before
+    return add_up(np.concatenate([contexts[first], endings]), np.concatenate([stats, more]))
+
+
+def _blocks(level: int, keys: np.ndarray, values: np.ndarray, bits: int, shards: int) -> Iterator[pa.RecordBatch]:
+    """Sorted n-grams with their values, as one row for each shard."""
+    shard = _shard(keys, bits, shards)
+    order = np.argsort(shard, kind="stable")
+    ends = np.flatnonzero(np.diff(shard[order], append=-1)) + 1
+    for start, end in zip([0, *ends[:-1]], ends):
+        rows = order[start:end]
+        table = np.column_stack([keys[rows], values[rows].astype(np.uint64)])
+        table[1:, 0] -= table[:-1, 0].copy()
+        planes = np.ascontiguousarray(table.view(np.uint8).T)  # equal bytes of all rows side by side
+        yield _row(int(shard[rows[0]]), level, len(rows), pa.compress(planes, codec="zstd", asbytes=True))
+
+
+def _row(shard: int, level: int, size: int, data: bytes) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array([shard], pa.int32()), pa.array([level], pa.int32()), pa.array([size], pa.int32()),
+         pa.array([data], pa.binary())], names=["shard", "level", "size", "data"])
 
 
-def _rows(level: int, keys: np.ndarray, values: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for at in range(0, len(keys), 200_000):
-        part = values[at:at + 200_000]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(part), level, np.int32)), pa.array(keys[at:at + 200_000].view(np.int64)),
-             *(pa.array(part[:, i]) for i in range(len(_VALUES)))], names=["level", "key", *_VALUES])
+def _opened(data: bytes, size: int, columns: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams, of ``columns`` numbers each, and ``width`` values of a block."""
+    planes = np.frombuffer(pa.decompress(data, size * 8 * (columns + width), codec="zstd"), np.uint8)
+    table = np.ascontiguousarray(planes.reshape(-1, size).T).view(np.uint64)
+    table[:, 0] = np.cumsum(table[:, 0], dtype=np.uint64)
+    return table[:, 0] if columns == 1 else table[:, :columns], table[:, columns:].astype(np.int64)
 
 
-def _write_level(folder: str, level: int, bits: int, width: int):
+def _write_level(folder: str, level: int, bits: int, shards: int, columns: int, width: int, start: int | None):
     """A task's function: store the n-grams of one shard and pass on what shorter ones need.
 
     Rows of level 0 are totals on their way to the driver; they pass through.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, values, held = np.empty(0, np.uint64), np.empty((0, width), np.int64), []
-
-        def merged() -> tuple[np.ndarray, np.ndarray]:
-            return add_up(np.concatenate([keys, *(k for k, _ in held)]),
-                          np.concatenate([values, *(v for _, v in held)]))
-
-        size = 0
+        held, size, known = [], 0, 0
         for batch in batches:
-            if "level" in batch.schema.names:
-                done = batch.filter(pa.compute.equal(batch.column("level"), 0))
-                if done.num_rows:
-                    yield done
-                batch = batch.filter(pa.compute.greater(batch.column("level"), 0))
-            held.append((batch.column("key").to_numpy().view(np.uint64),
-                         np.stack([batch.column(v).to_numpy() for v in _VALUES[:width]], axis=1)))
-            size += batch.num_rows
-            if size > max(2_000_000, len(keys)):
-                keys, values = merged()
-                held, size = [], 0
-        keys, values = merged()
-        if not len(keys):
+            for row in batch.to_pylist():
+                if not row["level"]:
+                    yield _row(**row)
+                    continue
+                held.append(_opened(row["data"], row["size"], columns, width))
+                size += row["size"]
+                if size > max(2_000_000, known):
+                    held, size = [_merged(*map(np.concatenate, zip(*held)))], 0
+                    known = len(held[0][0])
+        if not held:
             return
-        write_shard(f"{folder}/{level}", TaskContext.get().partitionId(), keys, values)
+        keys, values = _merged(*map(np.concatenate, zip(*held)))
+        names = _names(keys)
+        order = slice(None) if keys.ndim == 1 else np.argsort(names)
+        write_shard(f"{folder}/{level}", TaskContext.get().partitionId(), names[order], values[order])
         real = values[:, 0] > 0
         keys, counts = keys[real], values[real, 0]
-        totals = [int((counts == i).sum()) for i in (1, 2, 3, 4)]
-        # a row of totals: its level as key, then sum, n-grams, once and twice; another holds 3 and 4
-        sums = np.array([[0, counts.sum(), len(counts), *totals[:2]], [1, *totals[2:], 0, 0]], dtype=np.int64)
-        yield from _rows(0, np.array([level, level], dtype=np.uint64), sums)
+        totals = [level, counts.sum(), len(counts), *((counts == i).sum() for i in (1, 2, 3, 4))]
+        yield _row(0, 0, 0, np.array(totals, dtype=np.int64).tobytes())
         if level > 1 and len(keys):
-            yield from _rows(level - 1, *_below(keys, counts, bits, level))
+            yield from _blocks(level - 1, *_below(keys, counts, bits, level, start), bits, shards)
 
     return run
 
 
-def fit_ngrams(counts: DataFrame, order: int, bits: int, folder: str, symbols: int | None = None) -> NgramModel:
-    """Fit a model to ``counts`` (key, count) of n-grams of ``order`` symbols of ``bits`` bits each.
+def fit_ngrams(texts: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray]]],
+               order: int, bits: int, folder: str, symbols: int | None = None, start: int | None = None) -> NgramModel:
+    """Fit a model to the n-grams of ``order`` symbols of ``bits`` bits each that ``count`` finds in ``texts``.
 
-    A key may come in many rows; they add up. ``folder`` is in the shared storage. ``symbols`` is the
-    number of different symbols, by default those that occur. A task holds one shard of the distinct
-    n-grams, at some 50 bytes each: spark.sql.shuffle.partitions sets how many shards there are.
+    ``count`` gives keys and their counts; a key may come many times, and its counts add up. ``folder`` is
+    in the shared storage. ``symbols`` is the number of different symbols, by default those that occur.
+    ``start`` is the context at the start of a text, if it has one of its own. A task holds one shard of the
+    distinct n-grams, at some 50 bytes each: spark.sql.shuffle.partitions sets how many shards there are.
     """
-    shards = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shard = F.pmod(F.shiftrightunsigned("key", bits) + F.col("key").bitwiseAND(7), F.lit(shards)).cast("int")
-    level_rows = counts.select("key", "count")
+    shards = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, counts in count(batches):
+            if len(keys):
+                yield from _blocks(order, *_merged(keys, counts[:, None]), bits, shards)
+
+    rows = texts.mapInArrow(blocks, _ROW)
     for level in range(order, 0, -1):
-        width = 1 if level == order else len(_VALUES)
-        level_rows = level_rows.repartitionById(shards, shard).mapInArrow(
-            _write_level(folder, level, bits, width), _ROW)
+        longest = level == order
+        rows = rows.repartitionById(shards, F.col("shard")).mapInArrow(
+            _write_level(folder, level, bits, shards, 1 + (bits * level > 64), 1 if longest else len(_VALUES),
+                         start if longest else None), _ROW)
     totals = np.zeros((order, 6), dtype=np.int64)
-    for row in level_rows.collect():
-        own = totals[row["key"] - 1]
-        if row["count"] == 0:
-            own[:4] += [row["total"], row["followers"], row["once"], row["twice"]]
-        else:
-            own[4:] += [row["total"], row["followers"]]
+    for row in rows.where("level = 0").collect():
+        level, *own = np.frombuffer(row["data"], np.int64)
+        totals[level - 1] += own
     return NgramModel(folder, order, bits, shards, symbols or int(totals[0][1]), tuple(map(tuple, totals.tolist())))

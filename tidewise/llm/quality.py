@@ -52,7 +52,7 @@ def _distinct_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray):
 def fit_byte_model(texts: DataFrame) -> NgramModel:
     """Learn from all rows of column ``text``."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         held = np.empty(0, np.uint64), np.empty((0, 1), np.int64)
         for batch in batches:
             for _, part in slices(batch.column("text"), SLICE_BYTES):
@@ -64,15 +64,11 @@ def fit_byte_model(texts: DataFrame) -> NgramModel:
                     own = add_up(keys, np.repeat(counts, sizes)[:, None])
                     held = add_up(*map(np.concatenate, zip(held, own)))
                 if len(held[0]) > HELD_NGRAMS:
-                    yield rows(*held)
+                    yield held[0], held[1][:, 0]
                     held = held[0][:0], held[1][:0]
-        yield rows(*held)
+        yield held[0], held[1][:, 0]
 
-    def rows(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts[:, 0])], names=["key", "count"])
-
-    counts = texts.select("text").mapInArrow(count, "key long, count long")
-    return fit_ngrams(counts, ORDER, 8, work_dir(texts.sparkSession, "byte-model"))
+    return fit_ngrams(texts.select("text"), count, ORDER, 8, work_dir(texts.sparkSession, "byte-model"))
 
 
 def _measures(part: pa.Array, model: NgramModel) -> dict[str, np.ndarray]:

@@ -1,8 +1,8 @@
-"""Score texts with a word bigram model of the corpus: interpolated modified Kneser-Ney.
+"""Score texts with a word trigram model of the corpus: interpolated modified Kneser-Ney.
 
-Tokens are the words of a text, A to Z lower-cased, and an end, which is also what comes before the
+Tokens are the words of a text, A to Z lower-cased, and an end, which also stands twice before the
 first word. Two passes count in Spark: one gives the vocabulary, sorted by hash, and so each word its
-number; the other counts pairs of numbers. Both are mapped into memory by the workers that score.
+number; the other counts runs of three numbers. Both are mapped into memory by the workers that score.
 """
 
 from __future__ import annotations
@@ -85,30 +85,41 @@ def fit_vocabulary(texts: DataFrame, folder: str) -> Vocabulary:
     for row in rows:
         sizes[row["shard"] + 1] = row["size"]
     if sizes.sum() >= 2**32 - 1:
-        raise ValueError("the vocabulary has 2**32 words or more, which pairs in 64 bits can't hold")
+        raise ValueError("the vocabulary has 2**32 words or more, which 32 bits can't number")
     return Vocabulary(folder, tuple(np.cumsum(sizes).tolist()), sum(r["tokens"] for r in rows))
 
 
 def _pairs(found: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """Each token with the one before it as one key, and each token's count in the vocabulary."""
+    """Each token with the two before it, as a pair of numbers, and each token's count in the vocabulary.
+
+    The first number is the earliest token, the second holds the other two.
+    """
     hashes, back = np.unique(found, return_inverse=True)
     number, count = vocabulary.find(hashes)
     number = number.astype(np.uint64)[back]
     before = np.roll(number, 1)  # every text ends with END, so the next one's first token has it before it
-    return before << np.uint64(32) | number, count[back]
+    earliest = np.where(np.roll(found, 1) == END, before, np.roll(number, 2))
+    return np.stack([earliest, before << np.uint64(32) | number], axis=1), count[back]
 
 
 def fit_word_model(texts: DataFrame) -> tuple[Vocabulary, NgramModel]:
     """Learn from all rows of column ``text``; null texts count as empty."""
     folder = work_dir(texts.sparkSession, "word-model")
     vocabulary = fit_vocabulary(texts, f"{folder}/vocabulary")
+    return vocabulary, fit_trigrams(texts, vocabulary, f"{folder}/trigrams")
 
-    def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for _, part in slices(batch.column("text"), SLICE_BYTES):
-            yield _counted(_pairs(tokens(part)[0], vocabulary)[0])
 
-    pairs = map_batches(texts.select("text"), count, "key long, count long")
-    return vocabulary, fit_ngrams(pairs, 2, 32, f"{folder}/pairs", vocabulary.size)
+def fit_trigrams(texts: DataFrame, vocabulary: Vocabulary, folder: str) -> NgramModel:
+    """Learn from all rows of column ``text``, whose words ``vocabulary`` has."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for batch in batches:
+            for _, part in slices(batch.column("text"), SLICE_BYTES):
+                keys = _pairs(tokens(part)[0], vocabulary)[0]
+                yield keys, np.ones(len(keys), dtype=np.int64)
+
+    end = int(vocabulary.find(np.array([END]))[0][0])
+    return fit_ngrams(texts.select("text"), count, 3, 32, folder, vocabulary.size, end << 32 | end)
 
 
 def score_texts(docs: DataFrame, vocabulary: Vocabulary, model: NgramModel) -> DataFrame:
