@@ -187,6 +187,19 @@ def test_quality_counts_and_odd_wording(spark, docs, nothing):
     assert not kept.pop(999) and all(kept.values())
 
 
+def test_quality_rejects_words_in_random_order(spark):
+    # made-up sentences of a fixed order of parts of speech
+    parts = [_prose(k, 400, "aeioulmnrst").replace(",", "").replace(".", "").split()[:25] for k in range(6)]
+    rand, rows = random.Random(8), []
+    for i in range(300):
+        words = [rand.choice(part) for _ in range(30) for part in parts]
+        if i % 30 == 7:
+            rand.shuffle(words)
+        rows.append((i, " ".join(words), "xx"))
+    found = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert {r["doc_id"] for r in found if not r["kept"]} == {i for i in range(300) if i % 30 == 7}
+
+
 def test_languages_on_held_out_texts(spark, docs, nothing):
     letters = {"one": "aeioulmnrst", "two": "aouzkwyjbdg", "three": "éèçàoinrtlu"}
     rows = [(i, _prose(i, 5 + i % 60, letters[name]), name) for i, name in enumerate(list(letters) * 60)]

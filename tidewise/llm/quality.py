@@ -1,8 +1,11 @@
 """Keep documents whose wording is neither too odd nor too uniform for their language.
 
-The rules are a few counts per text, and the text's perplexity under a Kneser-Ney model of the bytes
-within words, learned from all documents. A language's band reaches from its quartiles outwards by a
-multiple of the distance between them, so that it follows the language and not a fixed share.
+The rules are a few counts per text, its spelling and the order of its words. Spelling is judged by a
+Kneser-Ney model of the bytes within words, learned from all documents. A language's band reaches from
+its quartiles outwards by a multiple of the distance between them, so that it follows the language and
+not a fixed share. The order is judged by a Kneser-Ney model of words, learned from the other half of
+the documents: a text in meaningful order is far likelier than the same words backwards, whatever its
+subject, and one in random order is not.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from ..session import work_dir
 from .arrays import add_up
 from .batches import map_batches, slices
 from .kneser_ney import NgramModel, fit_ngrams
+from .word_model import Vocabulary, fit_trigrams, fit_vocabulary, score_tokens, tokens
 from .words import hash_ranges, mix, ranges, sums, text_buffer, window_hashes, word_bounds
 
 ORDER = 5
@@ -117,26 +121,53 @@ def _measures(part: pa.Array, model: NgramModel) -> dict[str, np.ndarray]:
     return {k: v.astype(np.float64 if k == "surprise" else np.int64) for k, v in out.items()}
 
 
-def judge_quality(docs: DataFrame, width: float = 4.0, least_spread: float = 0.02) -> DataFrame:
+def _backwards(found: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The tokens with each text's words in reverse; its end stays last."""
+    sizes = np.diff(offsets)
+    place = np.repeat(offsets[:-1] + offsets[1:] - 2, sizes) - np.arange(len(found))
+    place[offsets[1:] - 1] = offsets[1:] - 1
+    return found[place]
+
+
+def _order(part: pa.Array, half: np.ndarray, vocabulary: Vocabulary, models: list[NgramModel]) -> dict[str, np.ndarray]:
+    """By token, minus the text's log10 probability, and how much less the words have backwards.
+
+    A text of one half is judged by the model of the other, as every order is likely once it was learned.
+    """
+    found, offsets = tokens(part)
+    own, size = np.repeat(half, np.diff(offsets)), np.diff(offsets)
+    forwards, backwards = (sums(score_tokens(x, own, vocabulary, models), offsets) / size
+                           for x in (found, _backwards(found, offsets)))
+    return {"word_surprise": -forwards, "gain": forwards - backwards}
+
+
+def judge_quality(docs: DataFrame, width: float = 4.0, least_spread: float = 0.02, least_gain: float = 0.25) -> DataFrame:
     """Judge ``text`` by ``doc_id``; ``lang``, if there is such a column, names the language.
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
-    perplexity (per byte) and kept, one row per input row. ``base_failed`` texts have fewer than ten
+    perplexity (per word, by the other half of the documents) and kept, one row per input row. ``base_failed`` texts have fewer than ten
     words, or over a fifth of them in windows of five words that recur. The others are kept within
-    their language's band of log10 perplexity: its quartiles, widened on either side by ``width`` times
+    their language's band of surprise at their spelling: its quartiles, widened on either side by ``width`` times
     their distance, or ``least_spread`` if that is more. For texts with fewer words than half of the
-    language's have, the band widens as the mean over few words varies. Documents without a language
+    language's have, the band widens as the mean over few words varies. Their words must also gain from
+    their order, compared to the reverse, ``least_gain`` of what is usual in the language, unless over a
+    quarter of its texts gain nothing, so that its order can't be told. Documents without a language
     share a band. A null or empty text has no words and fails; an empty table gives no row.
     """
     spark = docs.sparkSession
     language = F.coalesce(F.col("lang"), F.lit("")) if "lang" in docs.columns else F.lit("")
     source = docs.select("doc_id", language.alias("lang"), "text")
     model = fit_byte_model(source)
-    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "surprise"]
+    source = source.withColumn("half", F.pmod(F.xxhash64("text"), F.lit(2)))  # copies are in one half
+    folder = work_dir(spark, "word-order")
+    vocabulary = fit_vocabulary(source, f"{folder}/vocabulary")
+    models = [fit_trigrams(source.where(F.col("half") != half), vocabulary, f"{folder}/{half}") for half in (0, 1)]
+    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "surprise", "word_surprise", "gain"]
 
     def measure(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for start, part in slices(batch.column("text"), SLICE_BYTES):
-            found = _measures(part, model)
+            half = batch.column("half").slice(start, len(part)).to_numpy()
+            found = _measures(part, model) | _order(part, half, vocabulary, models)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(c).slice(start, len(part)) for c in ("doc_id", "lang")] + [pa.array(found[n]) for n in names],
                 names=["doc_id", "lang", *names])
@@ -144,18 +175,20 @@ def judge_quality(docs: DataFrame, width: float = 4.0, least_spread: float = 0.0
     kind = source.schema["doc_id"].dataType.simpleString()
     path = work_dir(spark, "quality")
     map_batches(source, measure, f"doc_id {kind}, lang string, n_words long, word_chars long, n_symbols long, "
-                                 "n_dup_lines long, n_repeat_words long, surprise double").write.parquet(path)
+                                 "n_dup_lines long, n_repeat_words long, surprise double, word_surprise double, gain double").write.parquet(path)
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     measured = spark.read.parquet(path).withColumn("base_failed", failed)
     quartiles = (measured.where(~F.col("base_failed")).groupBy("lang")
                  .agg(F.percentile_approx("surprise", [0.25, 0.75], 10_000).alias("quartiles"),
-                      F.percentile_approx("n_words", 0.5).alias("usual_words")))
+                      F.percentile_approx("n_words", 0.5).alias("usual_words"),
+                      F.percentile_approx("gain", [0.25, 0.5], 10_000).alias("gains")))
     quartiles.write.parquet(f"{path}-bands")  # Spark then knows their size, and sends them to every task if they are few
     quartiles = spark.read.parquet(f"{path}-bands")
     low, high = F.col("quartiles")[0], F.col("quartiles")[1]
     shortness = F.sqrt(F.greatest(F.lit(1.0), F.col("usual_words") / F.greatest("n_words", F.lit(1))))
     reach = width * F.greatest(high - low, F.lit(least_spread)) * shortness
     inside = F.coalesce(F.col("surprise").between(low - reach, high + reach), F.lit(False))
+    ordered = (F.col("gains")[0] <= 0) | (F.col("gain") >= least_gain * F.col("gains")[1])
     return measured.join(quartiles, "lang", "left").select(
-        "doc_id", *names[:-1], "base_failed", F.pow(F.lit(10.0), "surprise").alias("perplexity"),
-        (~F.col("base_failed") & inside).alias("kept"))
+        "doc_id", *names[:5], "base_failed", F.pow(F.lit(10.0), "word_surprise").alias("perplexity"),
+        (~F.col("base_failed") & inside & F.coalesce(ordered, F.lit(False))).alias("kept"))

@@ -122,6 +122,14 @@ def fit_trigrams(texts: DataFrame, vocabulary: Vocabulary, folder: str) -> Ngram
     return fit_ngrams(texts.select("text"), count, 3, 32, folder, vocabulary.size, end << 32 | end)
 
 
+def score_tokens(found: np.ndarray, which: np.ndarray, vocabulary: Vocabulary, models: list[NgramModel]) -> np.ndarray:
+    """log10 probability of every token of whole texts, under that of ``models`` which ``which`` numbers."""
+    keys, out = _pairs(found, vocabulary)[0], np.empty(len(found))
+    for number, model in enumerate(models):
+        out[which == number] = model.log_probabilities(keys[which == number])
+    return out
+
+
 def score_texts(docs: DataFrame, vocabulary: Vocabulary, model: NgramModel) -> DataFrame:
     """Score ``text`` by ``doc_id``.
 
