@@ -244,6 +244,14 @@ def test_near_duplicates_against_all_pairs(spark, docs, nothing):
     assert near_duplicates(nothing).count() == 0
 
 
+def test_links_of_long_near_copies_count_once(spark):
+    # two texts that need two tiles, with ids that are dealt to the same one
+    ids = [r["id"] for r in spark.range(20).where("pmod(xxhash64(id), 2) = 0").limit(2).collect()]
+    text = " ".join(map(str, range(210_000)))
+    table = spark.createDataFrame([(ids[0], text), (ids[1], text + " end")], "doc_id long, text string")
+    assert {r["n_links"] for r in near_duplicates(table).collect()} == {1}
+
+
 def test_prefixes_reach_the_target_recall():
     length = prefix_length(24, 0.8, 0.999)
     assert 1 - (1 - 0.8**length) ** 24 >= 0.999 > 1 - (1 - 0.8 ** (length + 1)) ** 24

@@ -73,9 +73,9 @@ def _signatures(part: pa.Array, size: int, trees: int, depth: int) -> tuple[np.n
     return one, two, counts, nodes
 
 
-def _compare(ids: np.ndarray, copies: np.ndarray, sides: np.ndarray, texts: pa.Array, size: int,
+def _compare(ids: np.ndarray, copies: np.ndarray, sides: np.ndarray | None, texts: pa.Array, size: int,
              threshold: float) -> tuple[np.ndarray, ...]:
-    """Links among texts, or between the two sides if there are two: per text the linked documents,
+    """Links among texts, or only between the two ``sides`` if they are given: per text the linked documents,
     and a text that it is connected to."""
     runs, offsets, _ = shingles(texts, size)
     owner = np.repeat(np.arange(len(ids)), np.diff(offsets))
@@ -96,7 +96,7 @@ def _compare(ids: np.ndarray, copies: np.ndarray, sides: np.ndarray, texts: pa.A
         common += block @ block.T
     common = common.astype(np.float64)
     linked = common / (lengths[:, None] + lengths - common) >= threshold
-    linked &= (sides[:, None] != sides) if sides.any() and not sides.all() else ~np.eye(len(ids), dtype=bool)
+    linked &= ~np.eye(len(ids), dtype=bool) if sides is None else sides[:, None] != sides
     root = np.arange(len(ids))
     while True:
         least = np.minimum(root, np.where(linked, root, len(ids)).min(axis=1))
@@ -163,7 +163,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in runs_of(batches, ["group", "x", "y"]):
             ids, copies = run["class_id"].to_numpy(), run["copies"].to_numpy()
-            sides = run["side"].to_numpy() if run["x"][0] != run["y"][0] else np.zeros(len(ids), dtype=bool)
+            sides = run["side"].to_numpy() if run["x"][0] != run["y"][0] else None
+            if sides is not None and (sides.all() or not sides.any()):
+                continue  # the other tile is empty; this one is compared with itself in a run of its own
             found = _compare(ids, copies, sides, run["text"].combine_chunks(), shingle_words, threshold)
             yield pa.RecordBatch.from_arrays(list(map(pa.array, found)), names=["class_id", "links", "root"])
 
