@@ -335,6 +335,12 @@ def test_blocks_of_broken_markup():
     assert [text for _, text, _ in found] == ["ab c & é", "d", "e"]
 
 
+def test_blocks_after_an_open_head_and_an_empty_drawing():
+    found = html_blocks.blocks("<html><head><meta charset=utf-8><title>no</title><style>p{}</style><body><p>a<svg width='1'/>b"
+                               "<p>c<svg><path d='M0'/><text>no</text></svg>d")
+    assert [(path, text) for path, text, _ in found] == [(("html", "body", "p"), "a b"), (("html", "body", "p"), "c d")]
+
+
 def test_digests_are_of_little_endian_ids(spark):
     from tidewise.llm import jobs
     data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

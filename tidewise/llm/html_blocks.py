@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from .batches import drawn, map_batches, slices
 from .words import word_hashes
 
-_HIDDEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|template|noscript|head|svg|iframe)\b.*?(?:</\1\s*>|$)",
-                     re.S | re.I)
+_HIDDEN = re.compile(r"<!--.*?(?:-->|$)|<svg\b(?:[^<>\"']|\"[^\"]*\"|'[^']*')*/>|"
+                     r"<(script|style|template|noscript|title|svg|iframe)\b.*?(?:</\1\s*>|$)", re.S | re.I)
 _TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>")
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
@@ -42,7 +42,7 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
     """Text blocks of a page in order: names of the elements around them, text, characters in links.
 
     Inline tags don't end a block and a line break is white space. Tags that are never closed, or never
-    opened, do no harm.
+    opened, do no harm. A head may lack its end tag: all that it can hold is hidden by itself.
     """
     page = _HIDDEN.sub(" ", page)
     out, path, parts, linked, at, in_link = [], [], [], 0, 0, False
@@ -73,7 +73,7 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
                 if path[i][0] == name:
                     del path[i:]
                     break
-        elif name not in _EMPTY and not tag[3].endswith("/"):
+        elif name not in _EMPTY and name != "head" and not tag[3].endswith("/"):
             if path and path[-1][0] == "p":  # a paragraph ends where another block begins
                 path.pop()
             named = [name]
