@@ -217,6 +217,14 @@ def test_languages_on_held_out_texts(spark, docs, nothing):
     assert {r["lang_pred"] for r in identify_languages(docs, None).collect()} == {"und"}
 
 
+def test_numbers_leave_the_text_beside_them():
+    import pyarrow as pa
+
+    from tidewise.llm.language import trigram_counts
+    with_year, without, key = trigram_counts(pa.array(["这座城市在2019年举办了比赛", "这座城市在 年举办了比赛", "a1b2-c3"]), 4096)
+    assert (with_year == without).all() and with_year.sum() > 20 and not key.sum()
+
+
 def test_near_duplicates_against_all_pairs(spark, docs, nothing):
     rand, texts = random.Random(5), []
     for k in range(40):

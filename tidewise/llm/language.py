@@ -1,8 +1,8 @@
 """Identify the language of texts by their nearest centroid.
 
-A text is a normalised TF-IDF vector of hashed byte trigrams of its lower-cased letters, words with
-digits (keys, numbers, addresses) left out. Each
-language has several centroids, clustered from a bounded sample of its labelled texts; a text takes
+A text is a normalised TF-IDF vector of hashed byte trigrams of its lower-cased letters. Runs of ASCII
+characters with digits (keys, numbers, addresses) are left out, but not what stands beside them in
+scripts without spaces. Each language has several centroids, clustered from a bounded sample of its labelled texts; a text takes
 the language of the centroid nearest by cosine, and is rejected when even that one is farther than
 the texts it was learned from suggest.
 """
@@ -32,7 +32,7 @@ _LETTER_BYTE[128:] = np.arange(128, 256)
 
 def trigram_counts(texts: pa.Array, buckets: int) -> np.ndarray:
     """One row per text: how often each hashed byte trigram occurs in it."""
-    texts = pc.replace_substring_regex(pc.utf8_lower(texts.cast(pa.large_string())), r"\S*[0-9]\S*", " ")
+    texts = pc.replace_substring_regex(pc.utf8_lower(texts.cast(pa.large_string())), r"[!-~]*[0-9][!-~]*", " ")
     data, offsets = text_buffer(texts)
     letters = np.concatenate([_LETTER_BYTE[data], np.full(2, 32, np.uint32)])
     grams = letters[:-2] * np.uint32(0x9E3779B1) + letters[1:-1] * np.uint32(0x85EBCA77) + letters[2:] * np.uint32(0xC2B2AE3D)
