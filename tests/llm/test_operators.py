@@ -217,6 +217,16 @@ def test_languages_on_held_out_texts(spark, docs, nothing):
     assert {r["lang_pred"] for r in identify_languages(docs, None).collect()} == {"und"}
 
 
+def test_texts_in_an_unknown_language_are_rejected(spark):
+    letters = {"one": "aeioulmnrst", "two": "aouzkwyjbdg", "three": "éèçàoinrtlu"}
+    rows = [(i, _prose(i, 20 + i % 60, letters[name]), name) for i, name in enumerate(list(letters) * 100)]
+    rows += [(1000 + i, "A.", name) for i, name in enumerate(letters)]  # one odd text must not set the limit
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = _by_id(identify_languages(table, fit_languages(table.where("lang <> 'two' and doc_id % 4 <> 2"))))
+    accepted = {name: np.mean([found[i]["accepted"] for i, _, lang in rows[:300] if lang == name and i % 4 == 2]) for name in letters}
+    assert accepted["two"] < 0.05 and accepted["one"] > 0.9 and accepted["three"] > 0.9
+
+
 def test_numbers_leave_the_text_beside_them():
     import pyarrow as pa
 

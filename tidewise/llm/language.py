@@ -4,7 +4,7 @@ A text is a normalised TF-IDF vector of hashed byte trigrams of its lower-cased
 characters with digits (keys, numbers, addresses) are left out, but not what stands beside them in
 scripts without spaces. Each language has several centroids, clustered from a bounded sample of its labelled texts; a text takes
 the language of the centroid nearest by cosine, and is rejected when even that one is farther than
-the texts it was learned from suggest.
+from nearly all of the language's texts of similar length.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from .batches import map_batches, slices
 from .words import text_buffer
 
 UNKNOWN = "und"
+LENGTHS = 32  # limits of each language, one for every doubling of the number of trigrams
 
 _LETTER_BYTE = np.full(256, 32, dtype=np.uint32)
 _LETTER_BYTE[97:123] = np.arange(97, 123)
@@ -52,22 +53,37 @@ def _groups(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
 
 @dataclass
 class LanguageModel:
-    """Centroids with their language and the least cosine at which each still accepts a text."""
+    """Centroids with their language and the least cosines, by length, at which each still accepts a text."""
 
     languages: list[str]
     centroids: np.ndarray
     least: np.ndarray
     weights: np.ndarray
 
-    def vectors(self, texts: pa.Array) -> np.ndarray:
-        return weighted(trigram_counts(texts, len(self.weights)), self.weights)
-
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
         """Language, cosine and acceptance of every text."""
-        cosine = self.vectors(texts) @ self.centroids.T
+        counts = trigram_counts(texts, len(self.weights))
+        cosine = weighted(counts, self.weights) @ self.centroids.T
         best = cosine.argmax(axis=1)
         score = np.clip(cosine[np.arange(len(texts)), best], 0, 1).astype(float)
-        return [self.languages[i] for i in best], score, score >= self.least[best]
+        return [self.languages[i] for i in best], score, (score > 0) & (score >= self.least[best, _length(counts).round().astype(int)])
+
+
+def _length(counts: np.ndarray) -> np.ndarray:
+    return np.log2(np.maximum(counts.sum(axis=1), 1))
+
+
+def _limits(cosine: np.ndarray, length: np.ndarray, share: float, nearest: int = 50) -> np.ndarray:
+    """For every length, the cosine that all but ``share`` of the texts nearest in length exceed.
+
+    Texts shorter than these have fewer trigrams in common with anything, by the root of their length.
+    """
+    out = np.empty(LENGTHS)
+    for own in range(LENGTHS):
+        away = np.abs(length - own)
+        near = np.argsort(away, kind="stable")[:max(nearest, int((away <= 0.5).sum()))]
+        out[own] = np.quantile(cosine[near], share) * min(1, 2 ** ((own - np.median(length[near])) / 2))
+    return out
 
 
 def weighted(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -91,12 +107,13 @@ def _cluster(vectors: np.ndarray, count: int, steps: int = 12) -> tuple[np.ndarr
 
 
 def fit_languages(labelled: DataFrame, sample_rows: int = 600, clusters: int = 4, buckets: int = 4096,
-                  slack: float = 0.5) -> LanguageModel | None:
+                  slack: float = 0.8, outliers: float = 0.05) -> LanguageModel | None:
     """Learn centroids from ``text`` and ``lang``; rows with a null in either are ignored.
 
     Document frequencies come from all rows. The centroids of a language come from a sample, drawn
     by a hash of ``doc_id``, of about ``sample_rows`` of its rows, or all if it has fewer. A language
-    accepts texts whose cosine is at least ``slack`` times the smallest one in its sample.
+    accepts texts whose cosine is at least ``slack`` times that which all but ``outliers`` of its sampled
+    texts of similar length exceed.
     Returns None if no row is labelled.
     """
     labelled = labelled.select("doc_id", "lang", "text").where(
@@ -121,18 +138,21 @@ def fit_languages(labelled: DataFrame, sample_rows: int = 600, clusters: int = 4
 
     def vectors(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for start, texts in _groups(batch.column("text")):
-            own = weighted(trigram_counts(texts, buckets), weights)
+            counts = trigram_counts(texts, buckets)
+            own = weighted(counts, weights)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").slice(start, len(texts)), batch.column("lang").slice(start, len(texts)),
-                 pa.array([v.tobytes() for v in own], pa.binary())], names=["doc_id", "lang", "vector"])
+                 pa.array([v.tobytes() for v in own], pa.binary()), pa.array(_length(counts))],
+                names=["doc_id", "lang", "vector", "length"])
 
     def centroids(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["doc_id", "vector"])
         own = np.stack([np.frombuffer(v, np.float32) for v in group["vector"]])
         found, member = _cluster(own, clusters)
         cosine = (own @ found.T)[np.arange(len(own)), member]
+        least = _limits(cosine, group["length"].to_numpy(), outliers)
         return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": [c.astype(np.float32).tobytes() for c in found],
-                             "least": float(cosine.min())})
+                             "least": [least.tolist()] * len(found)})
 
     share = F.lit(float(sample_rows)) / F.col("__rows")
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
@@ -141,8 +161,8 @@ def fit_languages(labelled: DataFrame, sample_rows: int = 600, clusters: int = 4
     sample = (labelled.join(labelled.sparkSession.read.parquet(path), "lang")
               .where(drawn < share).select("doc_id", "lang", "text"))
     kind = labelled.schema["doc_id"].dataType.simpleString()
-    model = (map_batches(sample, vectors, f"doc_id {kind}, lang string, vector binary")
-             .groupBy("lang").applyInPandas(centroids, "lang string, centroid binary, least double")
+    model = (map_batches(sample, vectors, f"doc_id {kind}, lang string, vector binary, length double")
+             .groupBy("lang").applyInPandas(centroids, "lang string, centroid binary, least array<double>")
              .orderBy("lang", "centroid").collect())
     if not model:
         return None
