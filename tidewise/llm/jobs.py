@@ -8,18 +8,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
+from .alignment import align_tokens, fit_pair_counts
 from .grid_join import similar_embeddings
 from .html_blocks import extract_articles, fit_labeller
 from .language import fit_languages, identify_languages
 from .near_duplicates import near_duplicates
 from .packing import pack_documents
 from .pieces import encode_pieces
+from .product_search import top_products
 from .quality import judge_quality
 from .secrets import FORMS, KINDS, find_secrets
 from .tokens import count_tokens
 from .word_model import fit_word_model, score_texts
 
-WORDS_VOCABULARY, PIECES_VOCABULARY = "word_bpe_49k.json", "piece_bpe_32k.model"
+WORDS_VOCABULARY, PIECES_VOCABULARY, BYTES_VOCABULARY = "word_bpe_49k.json", "piece_bpe_32k.model", "byte_bpe_50k.json"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -105,3 +107,23 @@ def document_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of each document, to see which exceed a context of 2048."""
     return count_tokens(_table(spark, data_dir, "documents"), vocabulary(WORDS_VOCABULARY))
+
+
+def nearest_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors with the highest inner product with every 50th one, in whole steps of 1/256."""
+    vectors = _table(spark, data_dir, "embeddings").select(
+        "vec_id", F.transform(F.col("embedding").cast("array<double>"), whole_steps).alias("embedding"))
+    found = top_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+    return found.withColumn("score", F.col("score").cast("long"))
+
+
+def whole_steps(component: Column) -> Column:
+    """``component`` in steps of 1/256, rounded down; infinite and NaN ones stay."""
+    scaled = component * 256
+    return scaled - F.pmod(scaled, F.lit(1.0))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens of a byte-level and of a piece vocabulary cover each other."""
+    docs = _table(spark, data_dir, "documents")
+    return align_tokens(docs, fit_pair_counts(docs, vocabulary(BYTES_VOCABULARY), vocabulary(PIECES_VOCABULARY)))
