@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tidewise.plans import numbers, sensors, taxi
-from tidewise.streaming import carried, jobs, keyed
+from tidewise.streaming import carried, jobs, live, windows
 
 from . import brute_force as ref
 from .conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark, sf_dir
@@ -19,6 +19,16 @@ CASES = [
     (jobs.streaming_popular_places, ["ride_events"], "ingest_time", taxi.POPULAR_PLACES_SQL),
     (jobs.streaming_long_ride_alerts, ["ride_events"], "ingest_time", taxi.LONG_RIDE_ALERTS_SQL),
     (jobs.streaming_multi_feed_room_temperature, ["sensor_readings"], "arrival_seq", sensors.MULTI_FEED_ROOM_TEMPERATURE_SQL),
+    (jobs.streaming_ride_fare_expiry, ["ride_events", "fare_events"], "ingest_time", taxi.RIDE_FARE_EXPIRY_MATCH_SQL),
+    (jobs.streaming_inactivity_alerts, ["sensor_readings"], "arrival_seq", sensors.SENSOR_INACTIVITY_ALERTS_SQL),
+    (windows.streaming_user_window_accumulator, ["sensor_readings"], "arrival_seq", windows.STREAMING_USER_WINDOW_ACCUMULATOR_SQL),
+]
+# These need no end of input.
+LIVE = [
+    (live.streaming_credential_table, "credential_changes", "offset", live.STREAMING_CREDENTIAL_TABLE_SQL),
+    (live.live_taxi_positions, "ride_events", "ride_id", live.LIVE_TAXI_POSITIONS_SQL),
+    (live.streaming_ride_routing, "ride_events", "ingest_time", live.STREAMING_RIDE_ROUTING_SQL),
+    (carried.streaming_zip_alignment, "number_feed", "seq", numbers.ZIP_ALIGNMENT_SQL),
 ]
 
 
@@ -35,8 +45,17 @@ def _deal(folder, table: str, order: str, runs: int):
 
 @pytest.mark.parametrize("job,tables,order,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_three_runs_equal_the_batch(spark, tmp_path, job, tables, order, sql):
-    for last in _deal(tmp_path / "in", tables[0], order, 3):
-        found = job(spark, str(tmp_path / "in"), str(tmp_path / "work"), close=last)
+    for lasts in zip(*[_deal(tmp_path / "in", table, order, 3) for table in tables]):
+        found = job(spark, str(tmp_path / "in"), str(tmp_path / "work"), close=lasts[0])
+    want = rows_of_duck(duck(sf_dir()), sql)
+    assert want
+    assert_same_rows(rows_of_spark(found), want)
+
+
+@pytest.mark.parametrize("job,table,order,sql", LIVE, ids=[c[0].__name__ for c in LIVE])
+def test_live_tables_after_three_runs(spark, tmp_path, job, table, order, sql):
+    for _ in _deal(tmp_path / "in", table, order, 3):
+        found = job(spark, str(tmp_path / "in"), str(tmp_path / "work"))
     want = rows_of_duck(duck(sf_dir()), sql)
     assert want
     assert_same_rows(rows_of_spark(found), want)
@@ -68,12 +87,6 @@ def test_text_words_count_however_late_lines_arrive(spark, tmp_path):
     assert sum(r["count"] for r in found.collect()) == sum(len(ref.tokens(x)) for x in lines.values())
 
 
-def test_keyed_streams_end_with_every_pair(spark, tmp_path):
-    found = keyed.ride_fare_pairing_stream(spark, sf_dir(), str(tmp_path / "work")).where("output = 'enriched'")
-    columns = ["ride_id", "start_time", "driver_id", "tip", "total_fare"]
-    assert_same_rows(rows_of_spark(found.select(columns)), rows_of_spark(taxi.ride_fare_pairing(spark, sf_dir()).select(columns)))
-
-
 def test_carried_sums_and_pairs_over_three_runs(spark, tmp_path):
     for _ in _deal(tmp_path / "in", "number_feed", "seq", 3):
         found = carried.feed_running_sum_stream(spark, str(tmp_path / "in"), str(tmp_path / "sums"))

@@ -3,9 +3,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tidewise.operators import custom
 from tidewise.plans import custom as jobs
 from tidewise.plans import sensors, taxi
+from tidewise.streaming import keyed
 
 from .conftest import assert_same_rows, check_against_sql, rows_of_spark, sf_dir
 
@@ -14,12 +14,12 @@ DATA = ["sf0.01", "odd"]
 
 @pytest.mark.parametrize("data", DATA)
 def test_pair_once_equals_slot_processor(spark, data):
-    """The window-based pairing and the one-slot processor agree."""
+    """The window-based pairing and the stream with one place for each side agree."""
     d = sf_dir(data)
     got = rows_of_spark(taxi.ride_fare_pairing(spark, d).select(
         "ride_id", "start_time", "driver_id", "tip", "total_fare"))
-    proc = jobs.two_input_state_processor(spark, d)
-    want = rows_of_spark(custom.output(proc, "enriched").select(
+    found = keyed.two_input_state_processor(spark, d)
+    want = rows_of_spark(found.where("output = 'enriched'").select(
         "ride_id", "start_time", "driver_id", "tip", "total_fare"))
     assert len(got) > 0
     assert_same_rows(got, want)
@@ -99,6 +99,16 @@ def test_long_ride_timer_rule(spark):
         (9, True, 1000, None, 1000),                        # advances the watermark
     ]).withColumn("event_time", ride_event_time())
     wm = lateness.arrival_watermark(rides, F.col("event_time"), "ingest_time", 60)
-    out = custom.process_keyed(wm, "ride_id", ["ingest_time", "is_start"], "watermark",
-                               jobs.LongRideTimer, jobs.LONG_RIDE_SCHEMA)
-    assert sorted(r.ride_id for r in out.collect()) == [3, 4, 9]
+    assert sorted(r.ride_id for r in jobs.alerts_unless_ended(wm).collect()) == [3, 4, 9]
+
+
+def test_whole_rides_and_overdue_ones(spark, tmp_path):
+    """Every ride goes to one output or, if it ends after two hours, to both; reported ones end up in no other."""
+    found = keyed.keyed_state_processor(spark, sf_dir(), str(tmp_path / "work")).collect()
+    rides = spark.read.parquet(f"{sf_dir()}/ride_events.parquet").collect()
+    starts = {r["ride_id"]: r["start_time"] for r in rides if r["is_start"]}
+    ends = {r["ride_id"]: r["end_time"] for r in rides if not r["is_start"] and r["end_time"]}
+    assert {r["ride_id"] for r in found if r["output"] == "completed"} == starts.keys() & ends.keys()
+    overdue = {r["ride_id"] for r in found if r["output"] == "overdue"}
+    assert starts.keys() - ends.keys() <= overdue
+    assert all(i not in ends or ends[i] - starts[i] >= dt.timedelta(hours=2) for i in overdue)

@@ -7,22 +7,16 @@
   per key and window; partial accumulators are built inside each input task
   and only they are shuffled, so a hot key is pre-aggregated like a built-in.
 - ``apply_window``: a function that sees the key, bounds and all rows of a window.
-- ``process_keyed``: per-key state and event-time timers over each key's rows
-  in arrival order; the watermark each row sees is a column computed
-  beforehand (``operators.lateness.arrival_watermark``), so timers fire exactly
-  where a streaming run would fire them.
-- ``process_two_inputs``: the same over two inputs sharing per-key state,
-  with named outputs.
 
+Logic with state and timers for each key runs on streams, see ``streaming.keyed``.
 Built-in column expressions are always faster; these are for logic that
 cannot be written as one.
 """
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import Any
 
 import numpy as np
@@ -70,32 +64,22 @@ class Accumulator:
     finish: Callable[[pd.DataFrame], pd.DataFrame]
 
 
-def apply_aggregate(df: DataFrame, keys: Sequence[str], window: Column, acc: Accumulator,
-                    out_schema: T.StructType) -> DataFrame:
-    """Aggregate each (keys, window) with ``acc``; ``window`` is a window struct column.
+def _grouped(states: pd.DataFrame, group_cols: list[str]):
+    return states.groupby(group_cols, sort=False, dropna=False)
 
-    Partial states are built inside each input task (``add`` per batch, then
-    ``merge`` over the task's batches), so only one state row per group and
-    task is shuffled; a second pass merges them and calls ``finish``.
-    ``out_schema`` lists the keys, ``window_end`` and the finished columns.
-    """
-    keys = list(keys)
-    group_cols = keys + ["window_end"]
-    staged = df.withColumn("_w", window).withColumn("window_end", F.col("_w.end")).drop("_w")
-    part_schema = T.StructType([staged.schema[c] for c in group_cols] + list(acc.state.fields))
-    state_cols = acc.state.fieldNames()
 
-    def grouped(pdf: pd.DataFrame):
-        return pdf.groupby(group_cols, sort=False, dropna=False)
+def partial_states(df: DataFrame, keys: Sequence[str], acc: Accumulator) -> DataFrame:
+    """States of the groups of (keys, ``window_end``), one for each group and input task."""
+    group_cols, state_cols = [*keys, "window_end"], acc.state.fieldNames()
 
     def combined(parts: list[pd.DataFrame]) -> pd.DataFrame:
-        return acc.merge(grouped(pd.concat(parts, ignore_index=True))).reset_index()[group_cols + state_cols]
+        return acc.merge(_grouped(pd.concat(parts, ignore_index=True), group_cols)).reset_index()[group_cols + state_cols]
 
-    def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts, held, merged = [], 0, 0
         for pdf in batches:
             if len(pdf):
-                parts.append(acc.add(grouped(pdf)).reset_index())
+                parts.append(acc.add(_grouped(pdf, group_cols)).reset_index())
                 held += len(parts[-1])
             if held > 2 * merged + 100_000:  # so a task never holds much more than one state per group
                 parts = [combined(parts)]
@@ -103,24 +87,46 @@ def apply_aggregate(df: DataFrame, keys: Sequence[str], window: Column, acc: Acc
         if parts:
             yield combined(parts)
 
+    return df.mapInPandas(run, T.StructType([df.schema[c] for c in group_cols] + list(acc.state.fields)))
+
+
+def _per_group(states: DataFrame, group_cols: list[str], function: Callable[[pd.DataFrame], pd.DataFrame],
+               schema: T.StructType) -> DataFrame:
+    n_parts = int(states.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = states.repartition(n_parts, *group_cols).sortWithinPartitions(*group_cols)
+    return ordered.mapInPandas(lambda batches: map(function, whole_groups(batches, group_cols)), schema)
+
+
+def merged_states(states: DataFrame, keys: Sequence[str], acc: Accumulator) -> DataFrame:
+    """One state for each group; more rows can be added to it later."""
+    group_cols, columns = [*keys, "window_end"], states.columns
+    return _per_group(states, group_cols, lambda rows: acc.merge(_grouped(rows, group_cols)).reset_index()[columns], states.schema)
+
+
+def finished_states(states: DataFrame, keys: Sequence[str], acc: Accumulator, out_schema: T.StructType) -> DataFrame:
+    """The results of all groups: their states are merged, along with what every group starts from."""
+    group_cols, state_cols = [*keys, "window_end"], acc.state.fieldNames()
+
     def finish(pdf: pd.DataFrame) -> pd.DataFrame:
         first = pdf.drop_duplicates(group_cols).assign(**acc.create).astype(pdf.dtypes.to_dict())
-        pdf = pd.concat([first, pdf], ignore_index=True)
-        states = acc.merge(grouped(pdf)).reset_index()
-        done = acc.finish(states[state_cols])
-        out = pd.concat([states[group_cols].reset_index(drop=True),
-                         done.reset_index(drop=True)], axis=1)
-        return out[out_schema.fieldNames()]
+        whole = acc.merge(_grouped(pd.concat([first, pdf], ignore_index=True), group_cols)).reset_index()
+        done = acc.finish(whole[state_cols])
+        return pd.concat([whole[group_cols].reset_index(drop=True), done.reset_index(drop=True)], axis=1)[out_schema.fieldNames()]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for whole in whole_groups(batches, group_cols):
-            yield finish(whole)
+    return _per_group(states, group_cols, finish, out_schema)
 
-    part = staged.mapInPandas(partials, part_schema)
-    n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (part.repartition(n_parts, *[F.col(c) for c in group_cols])
-               .sortWithinPartitions(*group_cols))
-    return ordered.mapInPandas(run, out_schema)
+
+def apply_aggregate(df: DataFrame, keys: Sequence[str], window: Column, acc: Accumulator,
+                    out_schema: T.StructType) -> DataFrame:
+    """Aggregate each (keys, window) with ``acc``; ``window`` is a window struct column.
+
+    Partial states are built inside each input task (``add`` per batch, then
+    ``merge`` over the task's batches), so only one state row per group and
+    task is shuffled; a second pass merges them and calls ``finish``.
+    ``out_schema`` lists the keys, ``window_end`` and the finished columns.
+    """
+    staged = df.withColumn("_w", window).withColumn("window_end", F.col("_w.end")).drop("_w")
+    return finished_states(partial_states(staged, keys, acc), keys, acc, out_schema)
 
 
 def whole_groups(batches: Iterator[pd.DataFrame], group_cols: list[str]) -> Iterator[pd.DataFrame]:
@@ -213,100 +219,3 @@ def apply_window(df: DataFrame, keys: Sequence[str], window: Column,
     return map_groups(staged, [*keys, "window_start", "window_end"], run,
                       schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema),
                       with_keys=False)
-
-
-@dataclass
-class Context:
-    """What a processor sees while handling one key: its state, timers and outputs."""
-    key: Any
-    state: dict = field(default_factory=dict)
-    watermark: Any = None
-    _timers: list = field(default_factory=list)
-    _out: list = field(default_factory=list)
-
-    def register_timer(self, ts) -> None:
-        heapq.heappush(self._timers, ts)
-
-    def emit(self, row: dict, output: str = "main") -> None:
-        self._out.append({**row, "output": output})
-
-
-class KeyedProcessor:
-    """Override ``process`` (one row, as a dict) and ``on_timer`` (a due timer).
-
-    Timers are event-time timers: one registered for ``ts`` fires before the
-    first later row whose watermark has reached ``ts``, and at the end of the
-    input all remaining timers fire in time order.
-    """
-
-    def process(self, row: dict, ctx: Context) -> None:
-        raise NotImplementedError
-
-    def on_timer(self, ts, ctx: Context) -> None:
-        pass
-
-
-def _fire(proc: KeyedProcessor, ctx: Context, upto) -> None:
-    while ctx._timers and (upto is None or ctx._timers[0] <= upto):
-        ts = heapq.heappop(ctx._timers)
-        proc.on_timer(ts, ctx)
-
-
-def process_keyed(df: DataFrame, key: str, order: Sequence[str], watermark: str,
-                  make_processor: Callable[[], KeyedProcessor],
-                  schema: T.StructType) -> DataFrame:
-    """Run a processor over each key's rows in ``order`` with per-key state and timers.
-
-    Rows are hash-partitioned by ``key`` and sorted by (key, order) within each
-    partition; one Python worker then walks its partition, so per-key state
-    lives only while that key's rows pass. ``watermark`` names the column with
-    the event-time watermark in force when each row arrived. ``schema`` lists
-    the emitted columns, including ``output`` (the name of the output a row
-    was emitted to).
-    """
-    names = schema.fieldNames()
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        proc = make_processor()
-        ctx: Context | None = None
-        pending: list = []
-        for pdf in batches:
-            for row in pdf.to_dict("records"):
-                k = row[key]
-                if ctx is None or ctx.key != k:
-                    if ctx is not None:
-                        _fire(proc, ctx, None)
-                        pending.extend(ctx._out)
-                    if len(pending) >= 10_000:
-                        yield pd.DataFrame(pending, columns=names)
-                        pending = []
-                    ctx = Context(key=k)
-                wm = row.get(watermark)
-                ctx.watermark = None if pd.isna(wm) else wm
-                if ctx.watermark is not None:
-                    _fire(proc, ctx, ctx.watermark)
-                proc.process(row, ctx)
-        if ctx is not None:
-            _fire(proc, ctx, None)
-            pending.extend(ctx._out)
-        if pending:
-            yield pd.DataFrame(pending, columns=names)
-
-    n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartition(n_parts, F.col(key)).sortWithinPartitions(key, *order)
-    return ordered.mapInPandas(run, schema)
-
-
-def process_two_inputs(left: DataFrame, right: DataFrame, key: str, order: Sequence[str],
-                       watermark: str, make_processor: Callable[[], KeyedProcessor],
-                       schema: T.StructType) -> DataFrame:
-    """``process_keyed`` over two inputs: rows carry ``side`` (0 left, 1 right) and
-    both sides' columns, null where a side lacks them; state is shared per key."""
-    merged = (left.withColumn("side", F.lit(0))
-              .unionByName(right.withColumn("side", F.lit(1)), allowMissingColumns=True))
-    return process_keyed(merged, key, [*order, "side"], watermark, make_processor, schema)
-
-
-def output(df: DataFrame, name: str) -> DataFrame:
-    """One named output of ``process_keyed`` / ``process_two_inputs``."""
-    return df.where(F.col("output") == name)

@@ -1,9 +1,9 @@
-"""Caller-logic jobs: user functions, accumulators, window functions and
-stateful processors with timers, over the ride, fare, sensor and text tables.
+"""Caller-logic jobs: user functions, accumulators and window functions over the
+ride, fare, sensor and text tables.
 
-The processors below also reproduce two rules that depend on arrival order:
-a long-ride alert cancelled by any END that arrives before the timer fires,
-and ride-fare matching that waits for the watermark rather than for equal times.
+Two more jobs follow rules that depend on arrival order: a long-ride alert cancelled by any
+END that arrives in time, and ride-fare matching that waits for the watermark
+rather than for equal times.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 from ..operators import custom, lateness, rows
 from ..sources import distinct_rows, read_table
 
-TWO_HOURS = pd.Timedelta(hours=2)
 DELAY_S = 60
 
 
@@ -145,85 +144,25 @@ def user_window_function(spark: SparkSession, data_dir: str) -> DataFrame:
                                driver_hour_profile, DRIVER_HOUR_SCHEMA)
 
 
-# ------------------------------------------------------------ keyed state and timers
+# ------------------------------------------------------------ rules that depend on arrival order
 
-def rides_with_watermark(spark: SparkSession, data_dir: str, delay_s: int = DELAY_S) -> DataFrame:
-    """All ride events with their event time and the watermark at their arrival."""
-    rides = read_table(spark, data_dir, "ride_events").withColumn("event_time",
-                                                                  rows.ride_event_time())
-    return lateness.arrival_watermark(rides, F.col("event_time"), "ingest_time", delay_s)
+def alerts_unless_ended(rides: DataFrame, hours: int = 2) -> DataFrame:
+    """Starts without an END that arrives before the watermark has reached their time plus ``hours``.
 
+    ``rides`` have the column ``watermark``: how far event time was when the row arrived.
+    """
+    due = F.col("start_time") + F.expr(f"interval {hours} hours")
+    ended = rides.where("not is_start and end_time is not null").groupBy("ride_id").agg(
+        F.min(F.coalesce("watermark", F.lit(0).cast("timestamp"))).alias("ended_at"))
+    starts = rides.where("is_start").select("ride_id", "start_time", due.alias("alert_time")).distinct()
+    return (starts.join(ended, "ride_id", "left").where(F.col("ended_at").isNull() | (F.col("ended_at") >= F.col("alert_time")))
+            .select("ride_id", "start_time", "alert_time"))
 
-class RideCompletion(custom.KeyedProcessor):
-    """Emits a completed ride once both events are in; a ride still open two
-    hours after its start is reported to the ``overdue`` output."""
 
-    def process(self, row, ctx):
-        if row["is_start"]:
-            ctx.state.setdefault("start", row)
-            ctx.register_timer(row["start_time"] + TWO_HOURS)
-        else:
-            ctx.state["end"] = row
-        s, e = ctx.state.get("start"), ctx.state.get("end")
-        if s is not None and e is not None and not ctx.state.get("done"):
-            ctx.state["done"] = True
-            ctx.emit({"ride_id": row["ride_id"], "start_time": s["start_time"],
-                      "end_time": e["end_time"],
-                      "duration_s": int((e["end_time"] - s["start_time"]).total_seconds() // 1)
-                      if pd.notna(e["end_time"]) else None}, "completed")
-
-    def on_timer(self, ts, ctx):
-        s = ctx.state.get("start")
-        if s is not None and not ctx.state.get("done") and ts == s["start_time"] + TWO_HOURS:
-            ctx.emit({"ride_id": s["ride_id"], "start_time": s["start_time"], "end_time": None,
-                      "duration_s": None}, "overdue")
-
-
-RIDE_STATE_SCHEMA = T.StructType([
-    T.StructField("ride_id", T.LongType()), T.StructField("start_time", T.TimestampType()),
-    T.StructField("end_time", T.TimestampType()), T.StructField("duration_s", T.LongType()),
-    T.StructField("output", T.StringType())])
-
-
-def keyed_state_processor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Caller logic with per-ride state and event-time timers over each ride's events."""
-    return custom.process_keyed(rides_with_watermark(spark, data_dir), "ride_id",
-                                ["ingest_time", "is_start"], "watermark", RideCompletion,
-                                RIDE_STATE_SCHEMA)
-
-
-class LongRideTimer(custom.KeyedProcessor):
-    """The original long-ride rule: keep the START unless an END came first, overwrite
-    with any END, and alert when the START's two-hour timer fires with the START still kept."""
-
-    def process(self, row, ctx):
-        if row["is_start"]:
-            if ctx.state.get("ride") is None:
-                ctx.state["ride"] = row
-        else:
-            ctx.state["ride"] = row
-        if pd.notna(row["event_time"]):
-            ctx.register_timer(row["event_time"] + TWO_HOURS)
-
-    def on_timer(self, ts, ctx):
-        ride = ctx.state.get("ride")
-        if ride is not None and ride["is_start"]:
-            ctx.emit({"ride_id": ride["ride_id"], "start_time": ride["start_time"],
-                      "alert_time": ts})
-        ctx.state["ride"] = None
-
-
-LONG_RIDE_SCHEMA = T.StructType([
-    T.StructField("ride_id", T.LongType()), T.StructField("start_time", T.TimestampType()),
-    T.StructField("alert_time", T.TimestampType()), T.StructField("output", T.StringType())])
-
-
-def long_ride_alerts_arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Long-ride alerts where any END arriving before the START's timer fires cancels it."""
-    out = custom.process_keyed(rides_with_watermark(spark, data_dir), "ride_id",
-                               ["ingest_time", "is_start"], "watermark", LongRideTimer,
-                               LONG_RIDE_SCHEMA)
-    return out.select("ride_id", "start_time", "alert_time")
+def long_ride_alerts_arrival_order(spark: SparkSession, data_dir: str, delay_s: int = DELAY_S) -> DataFrame:
+    """Long-ride alerts in which an END of any time counts, if it arrives before the alert is due."""
+    rides = read_table(spark, data_dir, "ride_events").withColumn("event_time", rows.ride_event_time())
+    return alerts_unless_ended(lateness.arrival_watermark(rides, F.col("event_time"), "ingest_time", delay_s))
 
 
 def _two_feed_watermark(left: DataFrame, right: DataFrame, delay_s: int) -> DataFrame:
@@ -239,97 +178,21 @@ def _two_feed_watermark(left: DataFrame, right: DataFrame, delay_s: int) -> Data
                                             wm)).drop("_m0", "_m1")
 
 
-class ExpiringMatch(custom.KeyedProcessor):
-    """Pair a ride and a fare of the same ride in whatever order they arrive; a
-    row still waiting when the watermark passes its time goes to its side output."""
-
-    def process(self, row, ctx):
-        mine, other = ("ride", "fare") if row["side"] == 0 else ("fare", "ride")
-        waiting = ctx.state.get(other)
-        if waiting is not None:
-            ctx.state[other] = None
-            ride, fare = (row, waiting) if mine == "ride" else (waiting, row)
-            ctx.emit({"ride_id": row["ride_id"], "event_time": ride["start_time"],
-                      "driver_id": fare["driver_id"], "tip": fare["tip"]}, "matched")
-        else:
-            ctx.state[mine] = row
-            ctx.register_timer(row["start_time"])
-
-    def on_timer(self, ts, ctx):
-        ride, fare = ctx.state.get("ride"), ctx.state.get("fare")
-        ctx.state["ride"] = ctx.state["fare"] = None
-        if ride is not None:
-            ctx.emit({"ride_id": ride["ride_id"], "event_time": ride["start_time"],
-                      "driver_id": ride["driver_id"], "tip": None}, "left_only")
-        if fare is not None:
-            ctx.emit({"ride_id": fare["ride_id"], "event_time": fare["start_time"],
-                      "driver_id": fare["driver_id"], "tip": fare["tip"]}, "right_only")
-
-
-MATCH_SCHEMA = T.StructType([
-    T.StructField("ride_id", T.LongType()), T.StructField("event_time", T.TimestampType()),
-    T.StructField("driver_id", T.LongType()), T.StructField("tip", T.DecimalType(18, 2)),
-    T.StructField("output", T.StringType())])
-
-
-def ride_fare_expiry_arrival_order(spark: SparkSession, data_dir: str,
-                                   delay_s: int = DELAY_S) -> DataFrame:
-    """Ride-fare matching by arrival: rows pair if both arrive before the watermark passes."""
+def ride_fare_expiry_arrival_order(spark: SparkSession, data_dir: str, delay_s: int = DELAY_S) -> DataFrame:
+    """Rides and fares of one ride, whatever their times, if the second arrives while the first still waits.
+
+    A row waits until the watermark has passed its time. Rows without a partner are ``left_only`` (rides) or ``right_only``.
+    """
     rides = (distinct_rows(read_table(spark, data_dir, "ride_events"))
              .where(F.col("is_start") & (F.col("ride_id") % 1000 != 0))
              .select("ride_id", "start_time", "driver_id", "ingest_time"))
     fares = distinct_rows(read_table(spark, data_dir, "fare_events")).select(
         "ride_id", "start_time", "driver_id", "tip", "ingest_time")
     tagged = _two_feed_watermark(rides, fares, delay_s)
-    out = custom.process_keyed(tagged, "ride_id", ["ingest_time", "side"], "watermark",
-                               ExpiringMatch, MATCH_SCHEMA)
-    return out.select("ride_id", "event_time", F.col("output").alias("status"), "driver_id", "tip")
-
-
-class EnrichOnce(custom.KeyedProcessor):
-    """One waiting slot per side: a newer row replaces a waiting one of its side, a
-    row of the other side takes it and forms a pair (``enriched``). Rows still
-    waiting at the end of the input go to ``waiting_rides`` / ``waiting_fares``."""
-
-    END = pd.Timestamp.max
-
-    def process(self, row, ctx):
-        mine, other = ("ride", "fare") if row["side"] == 0 else ("fare", "ride")
-        waiting = ctx.state.get(other)
-        if waiting is not None:
-            ctx.state[other] = ctx.state["armed"] = None  # nothing waits: the key's state can go
-            ride, fare = (row, waiting) if mine == "ride" else (waiting, row)
-            ctx.emit({"ride_id": row["ride_id"], "start_time": ride["start_time"],
-                      "driver_id": ride["driver_id"], "tip": fare["tip"],
-                      "total_fare": fare["total_fare"]}, "enriched")
-        else:
-            ctx.state[mine] = row
-            if not ctx.state.get("armed"):
-                ctx.state["armed"] = True
-                ctx.register_timer(self.END)
-
-    def on_timer(self, ts, ctx):
-        for side, name in (("ride", "waiting_rides"), ("fare", "waiting_fares")):
-            r = ctx.state.get(side)
-            if r is not None:
-                ctx.emit({"ride_id": r["ride_id"], "start_time": r["start_time"],
-                          "driver_id": r["driver_id"], "tip": r.get("tip"),
-                          "total_fare": r.get("total_fare")}, name)
-
-
-ENRICH_SCHEMA = T.StructType([
-    T.StructField("ride_id", T.LongType()), T.StructField("start_time", T.TimestampType()),
-    T.StructField("driver_id", T.LongType()), T.StructField("tip", T.DecimalType(18, 2)),
-    T.StructField("total_fare", T.DecimalType(18, 2)), T.StructField("output", T.StringType())])
-
-
-def two_input_state_processor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Caller logic over ride starts and fares sharing per-ride state, with named outputs."""
-    rides = (distinct_rows(read_table(spark, data_dir, "ride_events")).where(F.col("is_start"))
-             .select("ride_id", "start_time", "driver_id", "ingest_time"))
-    fares = distinct_rows(read_table(spark, data_dir, "fare_events")).select(
-        "ride_id", "start_time", "driver_id", "tip", "total_fare", "ingest_time")
-    return custom.process_two_inputs(rides, fares.withColumn("watermark", F.lit(None)
-                                                             .cast("timestamp")),
-                                     "ride_id", ["ingest_time"], "watermark", EnrichOnce,
-                                     ENRICH_SCHEMA)
+    r, f = tagged.where("side = 0").alias("r"), tagged.where("side = 1").alias("f")
+    waits = F.expr("if(r.ingest_time <= f.ingest_time, coalesce(f.watermark < r.start_time, true), "
+                   "coalesce(r.watermark < f.start_time, true))")
+    status = F.when(F.col("r.side").isNull(), "right_only").when(F.col("f.side").isNull(), "left_only").otherwise("matched")
+    return r.join(f, (F.col("r.ride_id") == F.col("f.ride_id")) & waits, "full_outer").select(
+        F.coalesce("r.ride_id", "f.ride_id").alias("ride_id"), F.coalesce("r.start_time", "f.start_time").alias("event_time"),
+        status.alias("status"), F.coalesce("f.driver_id", "r.driver_id").alias("driver_id"), F.col("f.tip").alias("tip"))

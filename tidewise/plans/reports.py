@@ -58,7 +58,7 @@ def driver_shifts(spark: SparkSession, data_dir: str, pause: str = "8 hours") ->
 
     Rides that overlap are merged first, so that time with a passenger counts once, and then the
     merged stretches into shifts. Both are session windows, which Spark merges per task before it
-    shuffles them.
+    shuffles them. They also merge if one begins just where another ends, so a shift's is a microsecond shorter.
     """
     rides = _ended_rides(spark, data_dir).where("end_time >= start_time").select(
         "driver_id", "ride_id", "start_time", "end_time").distinct()
@@ -67,7 +67,7 @@ def driver_shifts(spark: SparkSession, data_dir: str, pause: str = "8 hours") ->
         "start_time", F.concat(F.greatest(length, F.lit(1)).cast("string"), F.lit(" microseconds")))).agg(
         F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"), F.count("*").alias("rides"))
     shifts = busy.groupBy("driver_id", F.session_window(
-        "start_time", F.concat(length.cast("string"), F.lit(f" microseconds {pause}")))).agg(
+        "start_time", F.concat((length - 1).cast("string"), F.lit(f" microseconds {pause}")))).agg(
         F.min("start_time").alias("shift_start"), F.max("end_time").alias("shift_end"), F.sum("rides").alias("rides"),
         F.floor(F.sum(length) / 1_000_000).alias("occupied_s")).drop("session_window")
     fares = distinct_rows(read_table(spark, data_dir, "fare_events")).select("driver_id", "start_time", "total_fare")

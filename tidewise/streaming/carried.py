@@ -1,9 +1,8 @@
 """Streams that carry a small table from batch to batch.
 
 Each micro-batch is joined with what earlier ones left open, gives its results, and leaves a new table
-of open rows. Both are written under the batch's number in the shared folder, so a batch that runs
-again after a failure reads the same table and replaces its own output. What is settled is in no later
-table: its state is released. Everything runs as column expressions.
+of open rows. A batch that runs again after a failure reads the same open rows and replaces its own
+output. What is settled is in no later table: its state is released. Everything runs as column expressions.
 """
 
 from __future__ import annotations
@@ -14,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.time import value_bucket
-from ..operators.running import running_sum
+from ..operators.running import number_rows, running_sum
 from ..session import work_dir
 from ..sources.tables import stream_table
 from .runner import run_available
+from .tables import RollingTable
 
 Step = Callable[[DataFrame, DataFrame | None], tuple[DataFrame, DataFrame]]
 
@@ -33,9 +33,9 @@ def run_carried(stream: DataFrame, step: Step, work: str) -> DataFrame:
     def run(batch: DataFrame, number: int) -> None:
         # within a batch's own session, results are read back before the open rows are written
         own = batch.sparkSession
-        before = own.read.parquet(f"{work}/open/{number - 1}") if number else None
-        results, left_open = step(batch, before)
-        left_open.write.mode("overwrite").parquet(f"{work}/open/{number}")
+        table = RollingTable(own, f"{work}/open")
+        results, left_open = step(batch, table.read(number - 1) if number else None)
+        table.write(left_open, number)
         results.write.mode("overwrite").parquet(f"{work}/out/batch={number}")
 
     run_available(lambda: stream.writeStream.foreachBatch(run).option("checkpointLocation", f"{work}/checkpoint")
@@ -45,9 +45,8 @@ def run_carried(stream: DataFrame, step: Step, work: str) -> DataFrame:
 
 def open_rows(spark: SparkSession, work: str) -> DataFrame:
     """The rows that the latest batch left open."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{work}/open")
-    folders = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
-    return spark.read.parquet(f"{work}/open/{max(int(f.getPath().getName()) for f in folders)}")
+    table = RollingTable(spark, f"{work}/open")
+    return table.read(table.latest())
 
 
 def ride_fare_pairing_stream(spark: SparkSession, data_dir: str, work: str | None = None,
@@ -56,13 +55,14 @@ def ride_fare_pairing_stream(spark: SparkSession, data_dir: str, work: str | Non
 
     A ride has one slot per side. A row takes the one waiting on the other side, or else waits on its own,
     in place of a row that waits there already. Rows wait as long as it takes. The few rows of one
-    ``ride_id`` are put in order of arrival and folded.
+    ``ride_id`` are put in order of arrival and folded. Copies are dropped however late they come, so the rows
+    seen stay in state.
     """
     columns = ["ride_id", "ingest_time", "start_time", "driver_id", "tip", "total_fare"]
-    rides = stream_table(spark, data_dir, "ride_events", files_per_batch).where("is_start").select(
+    rides = stream_table(spark, data_dir, "ride_events", files_per_batch).where("is_start").dropDuplicates().select(
         F.lit("ride").alias("side"), "ride_id", "ingest_time", "start_time", "driver_id",
         F.lit(None).cast("decimal(18,2)").alias("tip"), F.lit(None).cast("decimal(18,2)").alias("total_fare"))
-    fares = stream_table(spark, data_dir, "fare_events", files_per_batch).select(F.lit("fare").alias("side"), *columns)
+    fares = stream_table(spark, data_dir, "fare_events", files_per_batch).dropDuplicates().select(F.lit("fare").alias("side"), *columns)
     row = "struct<ingest_time:timestamp,side:string,start_time:timestamp,driver_id:bigint,tip:decimal(18,2),total_fare:decimal(18,2)>"
 
     def step(batch: DataFrame, waiting: DataFrame | None) -> tuple[DataFrame, DataFrame]:
@@ -88,11 +88,14 @@ def long_ride_timer_stream(spark: SparkSession, data_dir: str, work: str | None
     """Alert for each ride whose END has not arrived when event time reaches START plus two hours.
 
     Event time is the latest of any event so far. A ride stays open until its timer has fired and for
-    another day, so that late copies of its events don't start it anew. With ``ended``, the result also
+    another day, in which a late END still counts. An event that is sent again, however late, is dropped: for
+    that, the events seen stay in state. With ``ended``, the result also
     has the rides whose timers have yet to fire, as if no more events came; they stay open all the same,
     so a later run with more input decides on them anew.
     """
-    events = stream_table(spark, data_dir, "ride_events", files_per_batch).where("is_start or end_time is not null").select(
+    seen = ["ride_id", "is_start", "start_time", "end_time"]
+    rides = stream_table(spark, data_dir, "ride_events", files_per_batch).select(seen).dropDuplicates()
+    events = rides.where("is_start or end_time is not null").select(
         "ride_id", F.when(F.col("is_start"), F.col("start_time")).alias("start_time"), (~F.col("is_start")).alias("ended"),
         F.coalesce(F.when(~F.col("is_start"), F.col("end_time")), F.col("start_time")).alias("latest"),
         F.lit(False).alias("fired"))
@@ -143,3 +146,28 @@ def feed_running_sum_stream(spark: SparkSession, data_dir: str, work: str | None
 
     numbers = stream_table(spark, data_dir, "number_feed", files_per_batch)
     return run_carried(numbers, step, work or work_dir(spark, "feed_running_sum_stream"))
+
+
+def streaming_zip_alignment(spark: SparkSession, data_dir: str, work: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Pair the n-th left number with the n-th right one while both feeds arrive.
+
+    Numbers without a partner wait in the table of open rows, with their positions. Beside them stands how many
+    numbers each feed has had, from which the next batch counts on.
+    """
+    def step(batch: DataFrame, before: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        new = number_rows(batch.select("feed", "seq", "value"), keys=["feed"], order=["seq"], bucket=value_bucket("seq", 100_000), out="pos")
+        if before is not None:
+            counts = before.where("seq is null").select("feed", F.col("pos").alias("had"))
+            new = (new.join(counts, "feed", "left").withColumn("pos", F.col("pos") + F.coalesce("had", F.lit(0))).drop("had")
+                   .unionByName(before))
+        new = new.select("feed", F.col("pos").cast("long").alias("pos"), "seq", "value")
+        counts = new.groupBy("feed").agg(F.max("pos").alias("pos")).select(
+            "feed", "pos", F.lit(None).cast("long").alias("seq"), F.lit(None).cast("int").alias("value"))
+        sides = [new.where((F.col("feed") == side) & F.col("seq").isNotNull()).select(
+            "pos", F.col("seq").alias(f"{side}_seq"), F.col("value").alias(f"{side}_value")) for side in ("left", "right")]
+        pairs = sides[0].join(sides[1], "pos")
+        waiting = new.where("seq is not null").join(pairs.select("pos"), "pos", "left_anti").select(new.columns)
+        return pairs, waiting.unionByName(counts)
+
+    numbers = stream_table(spark, data_dir, "number_feed", files_per_batch).where("feed in ('left', 'right')")
+    return run_carried(numbers, step, work or work_dir(spark, "streaming_zip_alignment"))

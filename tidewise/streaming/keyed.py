@@ -1,164 +1,193 @@
 """Caller processors with per-key state and event-time timers on a stream.
 
-The same ``operators.custom.KeyedProcessor`` classes that run over a table
-with ``process_keyed`` run here under ``transformWithStateInPandas`` with
-event-time timers: the processor's state dict is kept in the state store
-(one value per key), ``ctx.register_timer`` registers a state-store timer,
-and Spark calls ``on_timer`` once the watermark passes it. A key's rows of
-one micro-batch are handled in ``order``; rows behind the watermark are
-dropped by Spark before they reach the processor.
+A ``KeyedProcessor`` runs under Spark's ``transformWithStateInPandas``: its state dict is kept in the state
+store (one value per key), ``ctx.register_timer`` registers a state-store timer, and Spark calls ``on_timer``
+once the watermark passes it. A key's rows of one micro-batch are handled in ``order``; rows behind the
+watermark are dropped before they reach the processor.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import pickle
 from collections.abc import Callable, Iterator, Sequence
+from typing import Any
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from ..operators.custom import Context, KeyedProcessor
+from ..operators.rows import ride_event_time
+from ..session import work_dir
+from . import runner
 
 _STATE = T.StructType([T.StructField("blob", T.BinaryType())])
 # Session settings a query with keyed processors must start with.
 NEEDS = {"spark.sql.streaming.stateStore.providerClass":
          "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
-_NEVER_MS = 253402300799000  # 9999-12-31T23:59:59Z, the latest timer the store accepts
+# A timer for this time fires when the input ends.
+AT_THE_END = dt.datetime(2900, 1, 1)
 
 
-def _to_ms(ts) -> int:
-    ms = int(pd.Timestamp(ts).value // 1_000_000)
-    return min(ms, _NEVER_MS)
+class Context:
+    """What a processor sees while handling one key: its state, timers and outputs. A key without state is forgotten."""
 
+    def __init__(self, key: Any, state: dict, handle: StatefulProcessorHandle):
+        self.key, self.state = key, state
+        self.rows: list[dict] = []
+        self._handle = handle
 
-class _StoreContext(Context):
-    """A ``Context`` whose timers go to the state store."""
+    def register_timer(self, at: dt.datetime) -> None:
+        self._handle.registerTimer(int((at - dt.datetime(1970, 1, 1)) / dt.timedelta(milliseconds=1)))
 
-    def __init__(self, key, state, handle: StatefulProcessorHandle, watermark):
-        super().__init__(key=key, state=state, watermark=watermark)
-        self._handle = handle
+    def emit(self, row: dict, output: str = "main") -> None:
+        self.rows.append({**row, "output": output})
 
-    def register_timer(self, ts) -> None:
-        self._handle.registerTimer(_to_ms(ts))
+
+class KeyedProcessor:
+    """Override ``process`` (one row, as a dict) and ``on_timer`` (a due timer)."""
+
+    def process(self, row: dict, ctx: Context) -> None:
+        raise NotImplementedError
+
+    def on_timer(self, at: dt.datetime, ctx: Context) -> None:
+        pass
 
 
 class _Adapter(StatefulProcessor):
-    def __init__(self, make_processor: Callable[[], KeyedProcessor], order: Sequence[str],
-                 names: Sequence[str]):
-        self.make_processor = make_processor
-        self.order = list(order)
-        self.names = list(names)
+    def __init__(self, make_processor: Callable[[], KeyedProcessor], order: Sequence[str], names: Sequence[str]):
+        self.make_processor, self.order, self.names = make_processor, list(order), list(names)
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
         self.store = handle.getValueState("state", _STATE)
-        self.proc = self.make_processor()
-
-    def _context(self, key, timer_values) -> _StoreContext:
-        state = pickle.loads(self.store.get()[0]) if self.store.exists() else {}
-        wm_ms = timer_values.getCurrentWatermarkInMs()
-        wm = pd.Timestamp(wm_ms, unit="ms") if wm_ms and wm_ms > 0 else None
-        return _StoreContext(key[0], state, self.handle, wm)
+        self.processor = self.make_processor()
 
-    def _finish(self, ctx: _StoreContext) -> Iterator[pd.DataFrame]:
-        if any(v is not None for v in ctx.state.values()):
+    def _run(self, key, handle_key: Callable[[Context], None]) -> Iterator[pd.DataFrame]:
+        held = self.store.get()
+        ctx = Context(key[0], pickle.loads(held[0]) if held else {}, self.handle)
+        handle_key(ctx)
+        if ctx.state:
             self.store.update((pickle.dumps(ctx.state),))
-        else:
+        elif held:
             self.store.clear()
-        if ctx._out:
-            yield pd.DataFrame(ctx._out, columns=self.names)
+        if ctx.rows:
+            yield pd.DataFrame(ctx.rows, columns=self.names)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        ctx = self._context(key, timerValues)
-        pdf = pd.concat(list(rows), ignore_index=True).sort_values(self.order, kind="stable")
-        for row in pdf.to_dict("records"):
-            self.proc.process(row, ctx)
-        yield from self._finish(ctx)
+        ordered = pd.concat(list(rows), ignore_index=True).sort_values(self.order, kind="stable").astype(object)
+        ordered = ordered.where(ordered.notna(), None)
+
+        def handle(ctx: Context) -> None:
+            for row in ordered.to_dict("records"):
+                self.processor.process(row, ctx)
+
+        yield from self._run(key, handle)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        ctx = self._context(key, timerValues)
-        ts = pd.Timestamp(expiredTimerInfo.getExpiryTimeInMs(), unit="ms")
-        self.proc.on_timer(ts, ctx)
-        yield from self._finish(ctx)
+        at = dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=expiredTimerInfo.getExpiryTimeInMs())
+        yield from self._run(key, lambda ctx: self.processor.on_timer(at, ctx))
 
     def close(self) -> None:
         pass
 
 
-def process_keyed_stream(df: DataFrame, key: str, order: Sequence[str],
-                         make_processor: Callable[[], KeyedProcessor],
+def process_keyed_stream(df: DataFrame, key: str, order: Sequence[str], make_processor: Callable[[], KeyedProcessor],
                          schema: T.StructType) -> DataFrame:
     """Run a ``KeyedProcessor`` per key over a stream that carries a watermark.
 
-    Timers are event-time timers; state is released by the processor (an
-    empty state dict clears the key). Timestamps are handled in milliseconds
-    by the state store's timers. The query must start with the RocksDB state
-    store (``NEEDS``, to pass as ``start_conf`` of ``runner.append_to_parquet``).
+    ``schema`` lists the emitted columns, including ``output``, the name of the output a row goes to. Timers are
+    kept in milliseconds. The query must start with the RocksDB state store (``NEEDS``, to pass as
+    ``start_conf`` of ``runner.append_to_parquet``).
     """
     return df.groupBy(key).transformWithStateInPandas(
         statefulProcessor=_Adapter(make_processor, order, schema.fieldNames()),
         outputStructType=schema, outputMode="Append", timeMode="EventTime")
 
 
-def long_ride_timer_stream(spark, data_dir: str, work: str | None = None,
-                           delay: str = "4 hours") -> DataFrame:
-    """The long-ride timer rule (``plans.custom.LongRideTimer``) as a stream over
-    ``ride_events``: each ride's events in arrival order, alerts fired by
-    event-time timers; closed at the end of its input."""
-    from pyspark.sql import functions as F
-
-    from ..operators.rows import ride_event_time
-    from ..plans.custom import LONG_RIDE_SCHEMA, LongRideTimer
-    from ..session import work_dir
-    from . import runner
-
-    work = work or work_dir(spark, "long_ride_timer_stream")
-    src = runner.BoundedStream(spark, data_dir, "ride_events", work)
-    events = src.df.withColumn("event_time", ride_event_time())
-    live = runner.without_markers(events.withWatermark("event_time", delay), "event_time")
-    alerts = process_keyed_stream(live.where(F.col("event_time").isNotNull()), "ride_id",
-                                  ["ingest_time", "is_start"], LongRideTimer, LONG_RIDE_SCHEMA)
-    start = runner.append_to_parquet(alerts, f"{work}/out", f"{work}/checkpoint", start_conf=NEEDS)
-    src.finish(["start_time", "end_time"])
+def _results(found: DataFrame, work: str, finish: Callable[[], None] | None) -> DataFrame:
+    start = runner.append_to_parquet(found, f"{work}/out", f"{work}/checkpoint", start_conf=NEEDS, outputs="output")
+    if finish:
+        finish()
     runner.run_available(start)
-    return spark.read.parquet(f"{work}/out").drop("output")
+    return found.sparkSession.read.schema(found.schema).parquet(f"{work}/out")
 
 
-def process_two_inputs_stream(left: DataFrame, right: DataFrame, key: str, order: Sequence[str],
-                              make_processor: Callable[[], KeyedProcessor],
-                              schema: T.StructType) -> DataFrame:
-    """``process_keyed_stream`` over two streams sharing per-key state: rows carry
-    ``side`` (0 left, 1 right) and both sides' columns, null where a side lacks them."""
-    from pyspark.sql import functions as F
-    merged = (left.withColumn("side", F.lit(0))
-              .unionByName(right.withColumn("side", F.lit(1)), allowMissingColumns=True))
-    return process_keyed_stream(merged, key, [*order, "side"], make_processor, schema)
+class RideCompletion(KeyedProcessor):
+    """Whole rides go to ``completed`` as soon as both events are in. A ride that is open two hours after its
+    start is reported to ``overdue``, and forgotten unless its END comes within another day."""
 
+    def process(self, row, ctx):
+        ctx.state["start" if row["is_start"] else "end"] = row["start_time"] if row["is_start"] else row["end_time"]
+        start, end = ctx.state.get("start"), ctx.state.get("end")
+        if start and end:
+            ctx.emit({"ride_id": ctx.key, "start_time": start, "end_time": end,
+                      "duration_s": int((end - start).total_seconds() // 1)}, "completed")
+            ctx.state.clear()
+        else:
+            ctx.register_timer((start or end) + dt.timedelta(hours=2 if start else 26))
+
+    def on_timer(self, at, ctx):
+        start = ctx.state.get("start")
+        if start and not ctx.state.get("reported"):
+            ctx.emit({"ride_id": ctx.key, "start_time": start, "end_time": None, "duration_s": None}, "overdue")
+            ctx.state["reported"] = True
+            ctx.register_timer(at + dt.timedelta(hours=24))
+        else:
+            ctx.state.clear()
+
+
+def keyed_state_processor(spark: SparkSession, data_dir: str, work: str | None = None, close: bool = True,
+                          delay: str = "4 hours") -> DataFrame:
+    """Caller logic with per-ride state and event-time timers over the ride events."""
+    work = work or work_dir(spark, "keyed_state_processor")
+    source = runner.BoundedStream(spark, data_dir, "ride_events", work)
+    events = runner.without_markers(source.df.withColumn("event_time", ride_event_time()).withWatermark("event_time", delay), "event_time")
+    rides = events.where("event_time is not null").dropDuplicates().select("ride_id", "is_start", "start_time", "end_time", "ingest_time")
+    schema = T._parse_datatype_string("ride_id long, start_time timestamp, end_time timestamp, duration_s long, output string")
+    found = process_keyed_stream(rides, "ride_id", ["ingest_time", "is_start"], RideCompletion, schema)
+    markers = [{"is_start": True}, {"is_start": False}]
+    return _results(found, work, (lambda: source.finish(["start_time", "end_time"], markers)) if close else None)
+
+
+class PairOnce(KeyedProcessor):
+    """One place to wait for each side: a row takes the one that waits on the other side (output ``enriched``), or else
+    waits itself in place of an earlier one. What waits when the input ends goes to ``waiting_rides`` or ``waiting_fares``."""
+
+    def process(self, row, ctx):
+        if ctx.state and row["side"] != ctx.state["row"]["side"]:
+            ride, fare = sorted((row, ctx.state["row"]), key=lambda r: r["side"])
+            ctx.emit({**fare, "start_time": ride["start_time"], "driver_id": ride["driver_id"]}, "enriched")
+            ctx.state.clear()
+        else:
+            if not ctx.state:
+                ctx.register_timer(AT_THE_END)
+            ctx.state["row"] = row
 
-def ride_fare_pairing_stream(spark, data_dir: str, work: str | None = None,
-                             delay: str = "4 hours") -> DataFrame:
-    """Ride starts paired once with their fares as both streams arrive (one
-    waiting slot per side and ride, kept in the state store); returns the pairs."""
-    from pyspark.sql import functions as F
+    def on_timer(self, at, ctx):
+        if ctx.state:
+            ctx.emit(ctx.state["row"], "waiting_fares" if ctx.state["row"]["side"] else "waiting_rides")
+            ctx.state.clear()
 
-    from ..plans.custom import ENRICH_SCHEMA, EnrichOnce
-    from ..session import work_dir
-    from . import runner
 
-    work = work or work_dir(spark, "ride_fare_pairing_stream")
+def two_input_state_processor(spark: SparkSession, data_dir: str, work: str | None = None, close: bool = True,
+                              delay: str = "4 hours") -> DataFrame:
+    """Caller logic over ride starts and fares that share per-ride state, with named outputs."""
+    work = work or work_dir(spark, "two_input_state_processor")
     rides = runner.BoundedStream(spark, data_dir, "ride_events", f"{work}/rides")
     fares = runner.BoundedStream(spark, data_dir, "fare_events", f"{work}/fares")
-    r = (runner.without_markers(rides.df.withWatermark("start_time", delay), "start_time")
-         .where(F.col("is_start")).dropDuplicates()
-         .select("ride_id", "start_time", "driver_id", "ingest_time"))
-    f = (runner.without_markers(fares.df.withWatermark("start_time", delay), "start_time")
-         .dropDuplicates()
-         .select("ride_id", "start_time", "driver_id", "tip", "total_fare", "ingest_time"))
-    pairs = process_two_inputs_stream(r, f, "ride_id", ["ingest_time"], EnrichOnce, ENRICH_SCHEMA)
-    start = runner.append_to_parquet(pairs, f"{work}/out", f"{work}/checkpoint", start_conf=NEEDS)
-    rides.finish(["start_time", "end_time"], [{"is_start": True}])
-    fares.finish(["start_time"])
-    runner.run_available(start)
-    return spark.read.parquet(f"{work}/out")
+    columns = ["ride_id", "start_time", "driver_id", "ingest_time"]
+    r, f = (runner.without_markers(source.df.withWatermark("start_time", delay), "start_time").dropDuplicates() for source in (rides, fares))
+    both = r.where("is_start").select(*columns, F.lit(0).alias("side")).unionByName(
+        f.select(*columns, "tip", "total_fare", F.lit(1).alias("side")), allowMissingColumns=True)
+    schema = T._parse_datatype_string(
+        "ride_id long, start_time timestamp, driver_id long, tip decimal(18,2), total_fare decimal(18,2), output string")
+    found = process_keyed_stream(both, "ride_id", ["ingest_time", "side"], PairOnce, schema)
+
+    def finish() -> None:
+        rides.finish(["start_time", "end_time"], [{"is_start": True}])
+        fares.finish(["start_time"])
+
+    return _results(found, work, finish if close else None)

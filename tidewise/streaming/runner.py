@@ -149,8 +149,9 @@ def run_available(start: Callable[[], StreamingQuery]) -> None:
 
 
 def append_to_parquet(df: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
-                      start_conf: dict[str, str] | None = None) -> Callable[[], StreamingQuery]:
-    """A starter for an exactly-once parquet sink in ``append`` mode.
+                      start_conf: dict[str, str] | None = None, outputs: str | None = None) -> Callable[[], StreamingQuery]:
+    """A starter for an exactly-once parquet sink in ``append`` mode. Each value of column ``outputs``, if it is
+    given, gets a folder of its own.
 
     ``start_conf`` holds session settings the query needs when it starts (a
     new query records them in its checkpoint); they are restored right after,
@@ -159,6 +160,7 @@ def append_to_parquet(df: DataFrame, sink: str, checkpoint: str, available_now:
     def start() -> StreamingQuery:
         w = (df.writeStream.format("parquet").option("path", sink)
              .option("checkpointLocation", checkpoint).outputMode("append"))
+        w = w.partitionBy(outputs) if outputs else w
         w = w.trigger(availableNow=True) if available_now else w
         spark = df.sparkSession
         saved = {k: spark.conf.get(k, None) for k in (start_conf or {})}
@@ -173,22 +175,3 @@ def append_to_parquet(df: DataFrame, sink: str, checkpoint: str, available_now:
                 else:
                     spark.conf.set(k, v)
     return start
-
-
-def update_by_batch(df: DataFrame, sink: str, checkpoint: str) -> Callable[[], StreamingQuery]:
-    """A starter for ``update`` mode: each batch's changed rows go to ``sink/batch_id=N``,
-    overwritten if the batch is replayed, so the sink is idempotent per batch."""
-    from ..sources.sinks import idempotent_batch_writer
-
-    def start() -> StreamingQuery:
-        return (df.writeStream.outputMode("update").foreachBatch(idempotent_batch_writer(sink))
-                .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    return start
-
-
-def latest_by_batch(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
-    """The current table behind an update stream: per key, the row of the latest batch."""
-    updates = spark.read.parquet(sink)
-    cols = [c for c in updates.columns if c not in keys and c != "batch_id"]
-    latest = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("batch_id"))
-    return updates.groupBy(*keys).agg(latest.alias("_v")).select(*keys, "_v.*")
