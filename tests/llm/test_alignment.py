@@ -27,7 +27,7 @@ def _spelled(tokenizers, text):
     """Ids and byte ends of both sides of a text, or None."""
     sides = []
     for side in tokenizers:
-        ids = side.encode([text])[0]
+        ids = side.encode(text)
         if b"".join(side.text_of[i] for i in ids) != (" " + text).encode():
             return None
         sides.append((ids, np.cumsum([len(side.text_of[i]) for i in ids]).tolist()))
@@ -72,9 +72,10 @@ def _plain(texts, tokenizers):
     return rows
 
 
-@pytest.mark.parametrize("part", [1_000_000, 700])
-def test_alignment_equals_whole_texts_compared_pair_by_pair(spark, monkeypatch, part):
+@pytest.mark.parametrize("part,held", [(1_000_000, 500_000), (700, 100)])
+def test_alignment_equals_whole_texts_compared_pair_by_pair(spark, monkeypatch, part, held):
     monkeypatch.setattr(alignment, "_PART", part)
+    monkeypatch.setattr(alignment, "HELD", held)
     texts = [*_odd_texts(), "a  b", " leading", "trailing ", "end \n next  \t x", "naïve ▁ mark", "a b 　c", "<s> <|endoftext|> </s>",
              *(_prose(i, 150) for i in range(20)), *(_prose(i, 100, "éñ漢字かな🎉ab") for i in range(5))]
     texts = dict(enumerate(t if t is None or len(t) < 60_000 else t[:60_000] for t in texts))

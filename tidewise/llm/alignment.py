@@ -16,7 +16,7 @@ import os
 import re
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain, groupby
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -27,14 +27,16 @@ from pyspark.sql import DataFrame
 from ..session import work_dir
 from ..sources.sinks import stored
 from .arrays import add_up
-from .batches import Memo, slices
+from .batches import slices
 from .perfect_hash import PerfectHash, read_columns, write_columns
 
 SHARDS = 128  # a pair is in the shard of its second id, so a shard's size is bounded by the vocabularies
 FAN = 32
 _SEGMENT = re.compile(r"(?<=[^ ]) (?=\S)")
+_SPACES = re.compile(r"^ | \s| $")
 _PART = 1_000_000  # longer texts are read in parts of about so many characters
 _FIELDS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+HELD = 500_000  # segments that a worker keeps: about 150 MB
 
 
 class _ByteLevel:
@@ -54,8 +56,12 @@ class _ByteLevel:
         self.text_of = [bytes(byte_of.get(c, 63) for c in self.library.id_to_token(i) or "")
                         for i in range(self.library.get_vocab_size())]
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return [x.ids for x in self.library.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+    def encode(self, text: str) -> list[int]:
+        return self.library.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids
+
+    def spells(self, text: str) -> bool:
+        """Whether the tokens of a text give back a space and the text."""
+        return self.library.normalizer is None or self.library.normalizer.normalize_str(text) == text
 
 
 class _Pieces:
@@ -66,19 +72,28 @@ class _Pieces:
 
         self.library = sentencepiece.SentencePieceProcessor(model_file=path)
         pieces = [self.library.id_to_piece(i) for i in range(self.library.vocab_size())]
-        self.text_of = [bytes([int(p[3:5], 16)]) if self.library.is_byte(i) else p.replace("▁", " ").encode()
-                        for i, p in enumerate(pieces)]
+        by_byte = [self.library.is_byte(i) for i in range(len(pieces))]
+        self.text_of = [bytes([int(p[3:5], 16)]) if own else p.replace("▁", " ").encode() for own, p in zip(by_byte, pieces)]
+        self.letters = None if any(by_byte) else {p for p in pieces if len(p) == 1} | {" "}
+
+    def encode(self, text: str) -> list[int]:
+        return self.library.encode(text, num_threads=1)
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return self.library.encode(texts, num_threads=1)
+    def spells(self, text: str) -> bool:
+        """As for the other kind. A vocabulary may rewrite characters, or lack some."""
+        return (self.library.normalize(text).replace("▁", " ") == " " + text
+                and (self.letters is None or self.letters.issuperset(text)))
 
 
 class Aligned(NamedTuple):
-    """How two tokenizers cut one segment: groups as text, numbers of tokens and groups, and links."""
+    """Tokens of many segments side by side. Links and groups are in order; ``link_ends`` and ``group_ends`` say where
+    those of each segment end."""
 
-    groups: str
-    sizes: tuple[int, int, int]
+    sizes: np.ndarray
     links: np.ndarray
+    link_ends: np.ndarray
+    groups: list[str]
+    group_ends: np.ndarray
 
 
 class Aligner:
@@ -87,38 +102,42 @@ class Aligner:
     def __init__(self, first: str, second: str):
         self.sides = [_ByteLevel(p) if p.endswith(".json") else _Pieces(p) for p in (first, second)]
         self.widths = [np.array([len(x) for x in side.text_of]) for side in self.sides]
-        self.segments = Memo(self.align, max_bytes=60_000_000, entry_bytes=500)
-
-    def align(self, segments: list[str]) -> list[Aligned | None]:
-        """Each segment's alignment; None where a tokenizer's tokens don't spell the segment."""
-        found: list[Aligned | None] = []
-        for at in range(0, len(segments), 20_000):
-            found += self._align(segments[at:at + 20_000])
-        return found
-
-    def _align(self, segments: list[str]) -> list[Aligned | None]:
-        ids = [side.encode(segments) for side in self.sides]
-        texts = [(" " + s).encode() for s in segments]
-        good = [i for i, text in enumerate(texts) if all(
-            b"".join(map(side.text_of.__getitem__, own[i])) == text for side, own in zip(self.sides, ids))]
-        found: list[Aligned | None] = [None] * len(segments)
-        if not good:
-            return found
-        flat = [np.fromiter(chain.from_iterable(own[i] for i in good), dtype=np.int64) for own in ids]
+        self.names = [list(map(str, range(len(side.text_of)))) for side in self.sides]
+
+    def spells(self, text: str | None) -> bool:
+        return bool(text) and all(side.spells(text) for side in self.sides)
+
+    def align(self, segments: list[str], grouped: bool = True) -> Iterator[tuple[list[str], Aligned]]:
+        """Align segments of texts that both sides spell, many at once: joined by spaces they are a text again."""
+        rough = [s for s in segments if s[0].isspace() or s[-1].isspace()]
+        apart = set(rough)
+        plain = [s for s in segments if s not in apart] if rough else segments
+        for own in [*(plain[at:at + 50_000] for at in range(0, len(plain), 50_000)), *([s] for s in rough)]:
+            yield own, self._align(own, grouped)
+
+    def _align(self, segments: list[str], grouped: bool) -> Aligned:
+        text = " ".join(segments)
+        ids = [side.encode(text) for side in self.sides]
+        if any(b"".join(map(side.text_of.__getitem__, own)) != (" " + text).encode() for side, own in zip(self.sides, ids)):
+            raise ValueError("a tokenizer's tokens don't spell the text that it was given")
+        flat = [np.array(own, dtype=np.int64) for own in ids]
         ends = [np.cumsum(width[own]) for width, own in zip(self.widths, flat)]
-        names = [list(map(str, own.tolist())) for own in flat]
         # between two token ends lies the overlap of exactly one token of each side
         cuts = np.union1d(*ends)
-        links = flat[1][np.searchsorted(ends[1], cuts)] << 32 | flat[0][np.searchsorted(ends[0], cuts)]
+        links = (flat[1][np.searchsorted(ends[1], cuts)] << 32 | flat[0][np.searchsorted(ends[0], cuts)]).astype(np.uint64)
+        stops = np.cumsum([len(s.encode()) + 1 for s in segments])
+        link_ends = np.searchsorted(cuts, stops, "right")
+        if not grouped:
+            return Aligned(np.empty(0), links, link_ends, [], np.empty(0))
         shared = np.intersect1d(*ends, assume_unique=True)
+        group_ends = np.searchsorted(shared, stops, "right")
+        counts = [np.searchsorted(e, stops, "right") for e in ends]
         a, b = (np.searchsorted(e, shared, "right").tolist() for e in ends)
-        groups = [",".join(names[0][i:j]) + "|" + ",".join(names[1][k:m])
+        first, second = (list(map(names.__getitem__, own)) for names, own in zip(self.names, ids))
+        groups = [f"{first[i]}|{second[k]}" if j - i == m - k == 1 else ",".join(first[i:j]) + "|" + ",".join(second[k:m])
                   for i, j, k, m in zip([0, *a], a, [0, *b], b)]
-        stops = np.cumsum([len(texts[i]) for i in good])
-        link_at, group_at = (np.searchsorted(x, stops, "right").tolist() for x in (cuts, shared))
-        for i, g, h, k, m in zip(good, [0, *group_at], group_at, [0, *link_at], link_at):
-            found[i] = Aligned(";".join(groups[g:h]), (len(ids[0][i]), len(ids[1][i]), h - g), links[k:m].astype(np.uint64))
-        return found
+        sizes = np.column_stack([np.diff(c, prepend=0) for c in (*counts, group_ends, link_ends)])
+        return Aligned(sizes, links, link_ends, groups, group_ends)
 
 
 @functools.lru_cache(maxsize=2)
@@ -130,9 +149,13 @@ def parts_of(text: str) -> Iterator[list[str]]:
     """The segments of a text, those of a very long one in several lists."""
     start = 0
     while len(text) - start > _PART and (cut := _SEGMENT.search(text, start + _PART)):
-        yield _SEGMENT.split(text[start:cut.start()])
+        yield _segments(text[start:cut.start()])
         start = cut.end()
-    yield _SEGMENT.split(text[start:])
+    yield _segments(text[start:])
+
+
+def _segments(text: str) -> list[str]:
+    return _SEGMENT.split(text) if _SPACES.search(text) else text.split(" ")
 
 
 class PairCounts(NamedTuple):
@@ -184,43 +207,35 @@ def fit_pair_counts(docs: DataFrame, first: str, second: str) -> PairCounts:
     folder = work_dir(docs.sparkSession, "pair-counts")
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segments, held, size = aligner(first, second).segments, [], 0
+        own, words = aligner(first, second), Counter()
+        keys, counts = np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int64)
+
+        def count() -> None:
+            nonlocal keys, counts
+            for segments, found in own.align(list(words), grouped=False):
+                times = np.repeat([words[s] for s in segments], np.diff(found.link_ends, prepend=0))
+                keys, counts = add_up(np.concatenate([keys, found.links]), np.concatenate([counts, times]))
+            words.clear()
 
         def emit() -> pa.RecordBatch:
-            keys, counts = add_up(*map(np.concatenate, zip(*held)))
             shard = (keys >> np.uint64(32)) % np.uint64(SHARDS)
-            own = [(s, np.flatnonzero(shard == s)) for s in np.unique(shard).tolist()]
+            rows = [(s, np.flatnonzero(shard == s)) for s in np.unique(shard).tolist()]
             part = TaskContext.get().partitionId()
             return pa.RecordBatch.from_arrays(
-                [pa.array([part] * len(own)), pa.array([s for s, _ in own]), pa.array([keys[i].tobytes() for _, i in own]),
-                 pa.array([counts[i].tobytes() for _, i in own])], names=["part", "shard", "keys", "counts"])
+                [pa.array([part] * len(rows)), pa.array([s for s, _ in rows]), pa.array([keys[i].tobytes() for _, i in rows]),
+                 pa.array([counts[i].tobytes() for _, i in rows])], names=["part", "shard", "keys", "counts"])
 
         for batch in batches:
-            for _, texts in slices(batch.column("text"), 4_000_000):
-                words: Counter[str] = Counter()
-                owns = []
-                for text in filter(None, texts.to_pylist()):
-                    own: Counter[str] = Counter()
-                    for part in parts_of(text):
-                        own.update(part)
-                    owns.append(own)
-                known = segments.prepare(set().union(*owns))
-                for own in owns:
-                    if all(map(known.__getitem__, own)):
-                        words.update(own)
-                if not words:
-                    continue
-                links = [known[w].links for w in words]
-                times = np.repeat(np.fromiter(words.values(), dtype=np.int64), [len(x) for x in links])
-                held.append(add_up(np.concatenate(links), times))
-                size += len(held[-1][0])
-                if size > 4_000_000:
-                    held = [add_up(*map(np.concatenate, zip(*held)))]
-                    size = len(held[0][0])
-                    if size > 2_000_000:
-                        yield emit()
-                        held, size = [], 0
-        if held:
+            for text in batch.column("text").to_pylist():
+                for part in parts_of(text) if own.spells(text) else ():
+                    words.update(part)
+                    if len(words) > HELD:
+                        count()
+            if len(keys) > 4_000_000:
+                yield emit()
+                keys, counts = keys[:0], counts[:0]
+        count()
+        if len(keys):
             yield emit()
 
     partial = stored(docs.select("text").mapInArrow(gather, "part long, shard long, keys binary, counts binary"),
@@ -280,44 +295,40 @@ def align_tokens(docs: DataFrame, counts: PairCounts) -> DataFrame:
     zeros and an empty digest. Other columns are ignored; an empty table gives no row.
     """
 
-    def summaries(segments: list[str]) -> list[tuple[str, np.ndarray] | None]:
-        aligned = aligner(counts.first, counts.second).align(segments)
-        good = [x for x in aligned if x]
-        found = iter(())
-        if good:
-            starts = np.cumsum([0, *(len(x.links) for x in good)])[:-1]
-            each, best = counts.find(np.concatenate([x.links for x in good]))
-            sizes = np.array([(*x.sizes, len(x.links)) for x in good])
-            found = zip((x.groups for x in good), np.column_stack(
-                [sizes, np.add.reduceat(best.astype(np.int64), starts), np.add.reduceat(each, starts)]))
-        return [next(found) if x else None for x in aligned]
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = Memo(summaries, max_bytes=60_000_000, entry_bytes=500)
+        own, place, texts, table = aligner(counts.first, counts.second), {}, [], np.empty((0, len(_FIELDS)), dtype=np.int64)
+
+        def learn(words: set[str]) -> None:
+            """Make every one of ``words`` known: its groups are in ``texts`` and its numbers in ``table``."""
+            nonlocal place, texts, table
+            if len(place) > HELD:
+                place, texts, table = {}, [], table[:0]
+            rows = [table]
+            for segments, found in own.align([w for w in words if w not in place]):
+                if segments:
+                    starts = np.concatenate([[0], found.link_ends[:-1]])
+                    each, best = counts.find(found.links)
+                    rows.append(np.column_stack([found.sizes, np.add.reduceat(best.astype(np.int64), starts), np.add.reduceat(each, starts)]))
+                    place.update(zip(segments, range(len(place), len(place) + len(segments))))
+                    ends = found.group_ends.tolist()
+                    texts += [found.groups[i] if j - i == 1 else ";".join(found.groups[i:j]) for i, j in zip([0, *ends], ends)]
+            table = np.concatenate(rows)
+
         for batch in batches:
-            for at, texts in slices(batch.column("text"), 4_000_000):
-                yield describe(memo, batch.column("doc_id").slice(at, len(texts)), texts.to_pylist())
-
-    def describe(memo: Memo, ids: pa.Array, texts: list[str | None]) -> pa.RecordBatch:
-        segments = {s for text in texts if text for part in parts_of(text) for s in part}
-        known = memo.prepare(segments)
-        place = {s: i for i, s in enumerate(segments)}
-        nothing = np.zeros(len(_FIELDS), dtype=np.int64)
-        table = np.array([known[s][1] if known[s] else nothing for s in segments]).reshape(-1, len(_FIELDS))
-        out, digests = np.zeros((len(texts), len(_FIELDS)), dtype=np.int64), [""] * len(texts)
-        for row, text in enumerate(texts):
-            digest = hashlib.sha256()
-            for number, part in enumerate(parts_of(text) if text else ()):
-                found = [known[s] for s in part]
-                if not all(found):
-                    out[row] = 0
-                    break
-                digest.update((";" * (number > 0) + ";".join([x[0] for x in found])).encode())
-                out[row] += table[[place[s] for s in part]].sum(axis=0)
-            else:
-                digests[row] = digest.hexdigest() if text else ""
-        return pa.RecordBatch.from_arrays([ids, *(pa.array(c) for c in out.T), pa.array(digests, pa.string())],
-                                          names=["doc_id", *_FIELDS, "groups_sha256"])
+            for at, part in slices(batch.column("text"), 8_000_000):
+                values = [text if own.spells(text) else None for text in part.to_pylist()]
+                learn({s for text in values if text for segments in parts_of(text) for s in segments})
+                out, digests = np.zeros((len(values), len(_FIELDS)), dtype=np.int64), [""] * len(values)
+                for row, text in enumerate(values):
+                    if text:
+                        digest = hashlib.sha256()
+                        for number, segments in enumerate(parts_of(text)):
+                            places = list(map(place.__getitem__, segments))
+                            digest.update((";" * (number > 0) + ";".join(map(texts.__getitem__, places))).encode())
+                            out[row] += table[places].sum(axis=0)
+                        digests[row] = digest.hexdigest()
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(at, len(part)), *(pa.array(c) for c in out.T),
+                                                  pa.array(digests, pa.string())], names=["doc_id", *_FIELDS, "groups_sha256"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
