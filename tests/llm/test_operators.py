@@ -12,6 +12,7 @@ import math
 import os
 import random
 import re
+import string
 import zlib
 
 import numpy as np
@@ -370,3 +371,14 @@ def test_digests_are_of_little_endian_ids(spark):
         assert found[r["doc_id"]]["n_tokens"] == len(ids)
         assert found[r["doc_id"]]["ids_sha256"] == hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
         assert found[r["doc_id"]]["decoded_sha256"] == hashlib.sha256(library.decode(ids).encode()).hexdigest()
+
+
+def test_random_letters_are_secrets_and_long_words_are_not(spark):
+    rand = random.Random(5)
+    keys = ["".join(rand.choices(string.ascii_letters, k=32)) for _ in range(50)]  # made up
+    words = ["Donaudampfschifffahrtsgesellschaft", "incomprehensibilities", "Rechtsschutzversicherungsgesellschaften",
+             "a-very-long-name-of-some-page", "counterrevolutionaries/electroencephalographs", "ANTIDISESTABLISHMENTARIANISM"] * 20
+    rows = [(i, f"see {x} there") for i, x in enumerate(keys + words)]
+    found = {r["doc_id"]: r["spans"] for r in secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert sum(len(found[i]) == 1 for i in range(50)) >= 45
+    assert not any(found[i] for i in range(50, len(rows)))

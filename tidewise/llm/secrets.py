@@ -1,7 +1,7 @@
 """Find secrets in texts: known forms, and strings that look drawn at random.
 
 All of it is column expressions. A string of letters and digits is read as hexadecimal, base 32 or
-base 64, and tested for what random characters of that encoding show: an even use of the alphabet
+base 64, one of letters alone as drawn from both cases, and tested for what random characters of that encoding show: an even use of the alphabet
 (chi-squared), as many runs above and below its middle as by chance, and no correlation between
 neighbours. Strings that fail the tests together, at a false-discovery rate that is controlled within
 each range of lengths, are ordinary text; the others are reported.
@@ -21,6 +21,7 @@ FORMS = {"assign": ASSIGNED, "access": r"AKIA[A-Z0-9]{14,}", "hex": r"[0-9a-f]{1
 RANDOM = r"[A-Za-z0-9+/_-]{20,}"
 KINDS = [*FORMS, "random"]
 _ALPHABETS = {16: "0123456789abcdef", 32: "abcdefghijklmnopqrstuvwxyz234567",
+              52: "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
               64: "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"}
 _SPAN = "array<struct<start:int,rank:int,end:int,value:string>>"
 
@@ -52,7 +53,8 @@ def _upper_tail(z: str) -> str:
 
 def randomness(value: str) -> str:
     """SQL for the probability that random characters of its encoding look as uneven as ``value``."""
-    text = f"""case when {value} rlike '^([0-9a-f]+|[0-9A-F]+)$' then named_struct('base', 16, 'own', lower({value}))
+    text = f"""case when {value} rlike '^[A-Za-z]+$' then named_struct('base', 52, 'own', {value})
+        when {value} rlike '^([0-9a-f]+|[0-9A-F]+)$' then named_struct('base', 16, 'own', lower({value}))
         when {value} rlike '^([a-z2-7]+|[A-Z2-7]+)$' then named_struct('base', 32, 'own', lower({value}))
         else named_struct('base', 64, 'own', translate({value}, '-_', '+/')) end"""
     alphabet = "case x.base " + " ".join(f"when {k} then '{v}'" for k, v in _ALPHABETS.items()) + " end"
@@ -80,7 +82,8 @@ def find_secrets(docs: DataFrame, discovery_rate: float = 0.01) -> DataFrame:
 
     ``spans`` is an array of (start, rank, end), in characters, the end exclusive and rank the place of
     the kind in ``KINDS``, in that order. Matches of one kind don't overlap. A random string is only
-    reported outside the known forms. ``discovery_rate`` bounds, per doubling of length, the share of
+    reported outside the known forms, and if it has a letter; one of letters alone, only if it mixes both cases as
+    chance would, since long words are in one case. ``discovery_rate`` bounds, per doubling of length, the share of
     truly random strings among those taken for ordinary text. One row per input row; a null or empty
     text has no spans; an empty table gives no row; other columns are ignored.
     """
@@ -93,7 +96,7 @@ def find_secrets(docs: DataFrame, discovery_rate: float = 0.01) -> DataFrame:
                                      .otherwise(F.array().cast(_SPAN)).alias(kind) for kind in patterns])
     secret = F.filter("assign", lambda x: F.length(F.regexp_extract(x["value"], ASSIGNED, 1)) >= 12)
     found = found.select("doc_id", F.concat(secret, "access", "hex").alias("known"), "random")
-    outside = F.filter("random", lambda x: x["value"].rlike("[0-9]") & x["value"].rlike("[A-Za-z]") & ~F.exists(
+    outside = F.filter("random", lambda x: x["value"].rlike("[A-Za-z]") & ~F.exists(
         "known", lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"])))
     found = found.select("doc_id", F.transform("known", lambda x: x.dropFields("value")).alias("known"),
                          outside.alias("random"))
