@@ -75,6 +75,9 @@ def test_login_audit_in_arrival_chunks_equals_batch(spark):
     want = rows_of_duck(duck(src), 'SELECT partition, "offset", username, message FROM ('
                         + logins.LOGIN_AUDIT_SQL + ")")
     assert_same_rows(rows_of_spark(got), want)
+    topic = spark.read.parquet(os.path.join(work, "topic")).collect()
+    assert {r["key"] for r in topic} == {None}
+    assert Counter(r["value"] for r in topic) == Counter(r[3] for r in want)
 
 
 def test_monitored_word_count_stream_in_chunks_equals_batch(spark):

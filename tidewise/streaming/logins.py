@@ -31,10 +31,11 @@ from pyspark.sql import functions as F
 from ..operators.joins import changelog_table
 from ..plans import logins as batch_logins
 from ..session import work_dir
+from ..sources.sinks import to_topic_records
 from ..sources.tables import stream_table
 from . import runner
 
-DELAY_S = 60
+DELAY_S = 4 * 3600  # credential changes may come this late, as rows of other streams may
 RECENT = dt.timedelta(days=1)
 
 
@@ -115,6 +116,9 @@ class AuditBatches:
         out = audited.select("partition", "offset", "username",
                              batch_logins.audit_message().alias("message"))
         out.write.mode("overwrite").parquet(f"{self.work}/out/batch_id={batch_id}")
+        messages = spark.read.schema(out.schema).parquet(f"{self.work}/out/batch_id={batch_id}")
+        (to_topic_records(messages, None, "message", "login-audit").write.mode("overwrite")
+         .parquet(f"{self.work}/topic/batch_id={batch_id}"))
 
     def _hand_on(self, recent: DataFrame, waiting: DataFrame, batch_id: int) -> None:
         recent.write.mode("overwrite").parquet(f"{self.work}/recent/batch_id={batch_id}")
@@ -137,9 +141,8 @@ def streaming_login_audit(spark: SparkSession, data_dir: str, work: str | None =
     Processes what both topics hold and stops; with ``close`` the input is
     complete and every pending request is audited. Run again with the same
     ``work`` folder, the job resumes from its checkpoint. Returns partition,
-    offset, username and message of every audited request; the messages
-    are also ready as topic records with a null key
-    (``plans.logins.audit_records``).
+    offset, username and message of every audited request. Each batch also
+    writes its messages as topic records with a null key to ``work/topic``.
     """
     work = work or work_dir(spark, "streaming_login_audit")
     reqs = runner.BoundedStream(spark, data_dir, "login_requests", f"{work}/requests_in")
