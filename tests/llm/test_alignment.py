@@ -72,10 +72,28 @@ def _plain(texts, tokenizers):
     return rows
 
 
-@pytest.mark.parametrize("part,held", [(1_000_000, 500_000), (700, 100)])
-def test_alignment_equals_whole_texts_compared_pair_by_pair(spark, monkeypatch, part, held):
-    monkeypatch.setattr(alignment, "_PART", part)
-    monkeypatch.setattr(alignment, "HELD", held)
+def test_long_texts_are_cut_where_segments_end(monkeypatch):
+    texts = [_prose(1, 3000), "a  b" * 900, "x" * 5000, " y \n z " * 700]
+    whole = [next(alignment.parts_of(t)) for t in texts]
+    monkeypatch.setattr(alignment, "_PART", 700)
+    parts = [list(alignment.parts_of(t)) for t in texts]
+    assert [sum(p, []) for p in parts] == whole
+    assert len(parts[0]) > 10
+
+
+def test_forgotten_segments_are_aligned_again(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "one two three two", None, "a", "b", "c", 1, 2)], SCHEMA)
+    known = alignment._Known(fit_pair_counts(docs, vocabulary(BYTES_VOCABULARY), vocabulary(PIECES_VOCABULARY)))
+    monkeypatch.setattr(alignment, "HELD", 1)
+    found = []
+    for words in (["one", "two"], ["three"], ["two", "one"]):
+        known.learn(set(words))
+        groups, sums = known.describe(words)
+        found.append((sorted(groups.split(b";")), sums.tolist()))
+    assert found[0] == found[2] and found[0][1] == [2, 2, 2, 2, 2, 3]
+
+
+def test_alignment_equals_whole_texts_compared_pair_by_pair(spark):
     texts = [*_odd_texts(), "a  b", " leading", "trailing ", "end \n next  \t x", "naïve ▁ mark", "a b 　c", "<s> <|endoftext|> </s>",
              *(_prose(i, 150) for i in range(20)), *(_prose(i, 100, "éñ漢字かな🎉ab") for i in range(5))]
     texts = dict(enumerate(t if t is None or len(t) < 60_000 else t[:60_000] for t in texts))

@@ -27,7 +27,6 @@ from pyspark.sql import DataFrame
 from ..session import work_dir
 from ..sources.sinks import stored
 from .arrays import add_up
-from .batches import slices
 from .perfect_hash import PerfectHash, read_columns, write_columns
 
 SHARDS = 128  # a pair is in the shard of its second id, so a shard's size is bounded by the vocabularies
@@ -36,7 +35,8 @@ _SEGMENT = re.compile(r"(?<=[^ ]) (?=\S)")
 _SPACES = re.compile(r"^ | \s| $")
 _PART = 1_000_000  # longer texts are read in parts of about so many characters
 _FIELDS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
-HELD = 500_000  # segments that a worker keeps: about 150 MB
+HELD = 800_000  # segments that a worker keeps: about 250 MB
+_TOGETHER = 500_000  # segments that are looked up at once
 
 
 class _ByteLevel:
@@ -180,6 +180,39 @@ class PairCounts(NamedTuple):
         return counts, best
 
 
+class _Known:
+    """Segments that a worker has aligned, with their groups as text and their numbers in the order of ``_FIELDS``."""
+
+    def __init__(self, counts: PairCounts):
+        self.counts, self.aligner = counts, aligner(counts.first, counts.second)
+        self.place: dict[str, int] = {}
+        self.texts: list[str] = []
+        self.table = np.empty((0, len(_FIELDS)), dtype=np.int64)
+
+    def learn(self, segments: set[str]) -> None:
+        if len(self.place) > HELD:
+            self.place, self.texts, self.table = {}, [], self.table[:0].copy()
+        rows = [self.table]
+        for own, found in self.aligner.align([s for s in segments if s not in self.place]):
+            starts = np.concatenate([[0], found.link_ends[:-1]])
+            each, best = self.counts.find(found.links)
+            rows.append(np.column_stack([found.sizes, np.add.reduceat(best.astype(np.int64), starts), np.add.reduceat(each, starts)]))
+            self.place.update(zip(own, range(len(self.place), len(self.place) + len(own))))
+            ends = found.group_ends.tolist()
+            self.texts += [found.groups[i] if j - i == 1 else ";".join(found.groups[i:j]) for i, j in zip([0, *ends], ends)]
+        self.table = np.concatenate(rows)
+
+    def describe(self, segments: list[str]) -> tuple[bytes, np.ndarray]:
+        places = list(map(self.place.__getitem__, segments))
+        return ";".join(map(self.texts.__getitem__, places)).encode(), self.table[places].sum(axis=0)
+
+
+@functools.lru_cache(maxsize=1)
+def _known(counts: PairCounts) -> _Known:
+    """Kept between the tasks of a worker."""
+    return _Known(counts)
+
+
 def _add_vectors(rows: Iterator[dict]) -> np.ndarray:
     """Count vectors of one shard added up. Rows hold such a vector, or keys that still need their numbers."""
     total = None
@@ -296,39 +329,32 @@ def align_tokens(docs: DataFrame, counts: PairCounts) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, place, texts, table = aligner(counts.first, counts.second), {}, [], np.empty((0, len(_FIELDS)), dtype=np.int64)
-
-        def learn(words: set[str]) -> None:
-            """Make every one of ``words`` known: its groups are in ``texts`` and its numbers in ``table``."""
-            nonlocal place, texts, table
-            if len(place) > HELD:
-                place, texts, table = {}, [], table[:0]
-            rows = [table]
-            for segments, found in own.align([w for w in words if w not in place]):
-                if segments:
-                    starts = np.concatenate([[0], found.link_ends[:-1]])
-                    each, best = counts.find(found.links)
-                    rows.append(np.column_stack([found.sizes, np.add.reduceat(best.astype(np.int64), starts), np.add.reduceat(each, starts)]))
-                    place.update(zip(segments, range(len(place), len(place) + len(segments))))
-                    ends = found.group_ends.tolist()
-                    texts += [found.groups[i] if j - i == 1 else ";".join(found.groups[i:j]) for i, j in zip([0, *ends], ends)]
-            table = np.concatenate(rows)
-
+        known = _known(counts)
         for batch in batches:
-            for at, part in slices(batch.column("text"), 8_000_000):
-                values = [text if own.spells(text) else None for text in part.to_pylist()]
-                learn({s for text in values if text for segments in parts_of(text) for s in segments})
-                out, digests = np.zeros((len(values), len(_FIELDS)), dtype=np.int64), [""] * len(values)
-                for row, text in enumerate(values):
-                    if text:
-                        digest = hashlib.sha256()
-                        for number, segments in enumerate(parts_of(text)):
-                            places = list(map(place.__getitem__, segments))
-                            digest.update((";" * (number > 0) + ";".join(map(texts.__getitem__, places))).encode())
-                            out[row] += table[places].sum(axis=0)
-                        digests[row] = digest.hexdigest()
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(at, len(part)), *(pa.array(c) for c in out.T),
-                                                  pa.array(digests, pa.string())], names=["doc_id", *_FIELDS, "groups_sha256"])
+            size = batch.num_rows
+            sums, digests, held, waiting = np.zeros((size, len(_FIELDS)), dtype=np.int64), [None] * size, [], 0
+
+            def add() -> None:
+                known.learn(set().union(*(segments for _, segments in held)))
+                for row, segments in held:
+                    groups, own = known.describe(segments)
+                    digests[row].update(groups if not sums[row, 0] else b";" + groups)
+                    sums[row] += own
+                held.clear()
+
+            for row, text in enumerate(batch.column("text").to_pylist()):
+                if known.aligner.spells(text):
+                    digests[row] = hashlib.sha256()
+                    for segments in parts_of(text):
+                        held.append((row, segments))
+                        waiting += len(segments)
+                        if waiting > _TOGETHER:
+                            add()
+                            waiting = 0
+            add()
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), *(pa.array(c) for c in sums.T), pa.array([d.hexdigest() if d else "" for d in digests], pa.string())],
+                names=["doc_id", *_FIELDS, "groups_sha256"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
