@@ -112,7 +112,7 @@ class Aligner:
         rough = [s for s in segments if s[0].isspace() or s[-1].isspace()]
         apart = set(rough)
         plain = [s for s in segments if s not in apart] if rough else segments
-        for own in [*(plain[at:at + 50_000] for at in range(0, len(plain), 50_000)), *([s] for s in rough)]:
+        for own in [*(plain[at:at + 10_000] for at in range(0, len(plain), 10_000)), *([s] for s in rough)]:
             yield own, self._align(own, grouped)
 
     def _align(self, segments: list[str], grouped: bool) -> Aligned:
@@ -123,13 +123,15 @@ class Aligner:
         flat = [np.array(own, dtype=np.int64) for own in ids]
         ends = [np.cumsum(width[own]) for width, own in zip(self.widths, flat)]
         # between two token ends lies the overlap of exactly one token of each side
-        cuts = np.union1d(*ends)
+        both = np.sort(np.concatenate(ends), kind="stable")
+        again = np.append(both[1:] == both[:-1], False)
+        cuts = both[~again]
         links = (flat[1][np.searchsorted(ends[1], cuts)] << 32 | flat[0][np.searchsorted(ends[0], cuts)]).astype(np.uint64)
         stops = np.cumsum([len(s.encode()) + 1 for s in segments])
         link_ends = np.searchsorted(cuts, stops, "right")
         if not grouped:
             return Aligned(np.empty(0), links, link_ends, [], np.empty(0))
-        shared = np.intersect1d(*ends, assume_unique=True)
+        shared = both[again]
         group_ends = np.searchsorted(shared, stops, "right")
         counts = [np.searchsorted(e, stops, "right") for e in ends]
         a, b = (np.searchsorted(e, shared, "right").tolist() for e in ends)
