@@ -29,10 +29,10 @@ def test_streaming_login_audit_equals_batch(spark):
     assert check_against_sql(spark, streaming_login_audit, sql, "sf0.01") > 0
 
 
-def test_keyed_processor_stream_single_batch(spark):
+def test_long_ride_timers_single_batch(spark):
     """With the whole table in one batch, every END arrives before any timer fires:
     exactly the rides with a START and no END alert."""
-    from tidewise.streaming.keyed import long_ride_timer_stream
+    from tidewise.streaming.carried import long_ride_timer_stream
     sql = """
     WITH s AS (SELECT ride_id, min(start_time) AS st FROM ride_events WHERE is_start GROUP BY 1)
     SELECT ride_id FROM s WHERE ride_id NOT IN
@@ -45,7 +45,7 @@ def test_keyed_processor_stream_single_batch(spark):
 def test_pairing_stream_single_batch_equals_batch(spark):
     from pyspark.sql import functions as F
 
-    from tidewise.streaming.keyed import ride_fare_pairing_stream
+    from tidewise.streaming.carried import ride_fare_pairing_stream
 
     from .conftest import assert_same_rows, rows_of_spark, sf_dir
     d = sf_dir("sf0.01")
