@@ -17,6 +17,8 @@ from urllib.parse import urlparse
 import numpy as np
 from pyarrow import fs
 
+_HEAD = 1024  # bytes at the start of a file that describe its arrays
+
 
 def add_up(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in order, and the sums of their values (one column per kind of value)."""
@@ -30,12 +32,30 @@ def _smallest(column: np.ndarray) -> np.ndarray:
     return column.astype(np.min_scalar_type(int(column.max())) if len(column) else np.uint8)
 
 
+def _narrow(column: np.ndarray) -> list[np.ndarray]:
+    """Values as single bytes, of which 255 stands for a larger one; then the rows of these, and their values.
+
+    Nearly all counts are small, so this takes a fraction of what the largest count would need in every row.
+    """
+    rows = np.flatnonzero(column >= 255)
+    return [np.minimum(column, 255).astype(np.uint8), _smallest(rows), _smallest(column[rows])]
+
+
+def _values_at(column: tuple[np.ndarray, ...], at: np.ndarray) -> np.ndarray:
+    """The values in rows ``at`` of a column that ``_narrow`` made."""
+    small, rows, large = column
+    out = small[at].astype(np.int64)
+    more = np.flatnonzero(out == 255)
+    out[more] = large[np.searchsorted(rows, at[more].astype(rows.dtype))]
+    return out
+
+
 def write_shard(folder: str, shard: int, keys: np.ndarray, values: np.ndarray) -> None:
-    """Write sorted keys and their values as one file. A second attempt replaces it by the same bytes."""
+    """Write sorted keys and their values, none below 0, as one file. A second attempt replaces it by the same bytes."""
     system, path = fs.FileSystem.from_uri(folder)
     system.create_dir(path, recursive=True)
-    columns = [_smallest(keys), *(_smallest(values[:, i]) for i in range(values.shape[1]))]
-    head = json.dumps({"rows": len(keys), "types": [c.dtype.str for c in columns]}).ljust(512).encode()
+    columns = [_smallest(keys), *(part for i in range(values.shape[1]) for part in _narrow(values[:, i]))]
+    head = json.dumps([[len(c), c.dtype.str] for c in columns]).ljust(_HEAD).encode()
     attempt = f"{path}/.{shard}-{uuid.uuid4().hex}"
     with system.open_output_stream(attempt) as out:
         out.write(head)
@@ -47,7 +67,7 @@ def write_shard(folder: str, shard: int, keys: np.ndarray, values: np.ndarray) -
 
 @functools.lru_cache(maxsize=100_000)
 def _mapped(folder: str, shard: int) -> list[np.ndarray]:
-    """The columns of a shard, the keys first; none if it has no rows."""
+    """The keys of a shard, then three arrays for each kind of value; none if it has no rows."""
     url = urlparse(folder)
     path = f"{url.path}/{shard}"
     if url.scheme not in ("", "file"):  # a store that can't be mapped: keep a copy beside the worker
@@ -59,9 +79,9 @@ def _mapped(folder: str, shard: int) -> list[np.ndarray]:
     if not os.path.exists(path):
         return []
     data = np.memmap(path, dtype=np.uint8, mode="r")
-    head, at, out = json.loads(bytes(data[:512])), 512, []
-    for kind in head["types"]:
-        size = head["rows"] * np.dtype(kind).itemsize
+    at, out = _HEAD, []
+    for rows, kind in json.loads(bytes(data[:_HEAD])):
+        size = rows * np.dtype(kind).itemsize
         out.append(data[at:at + size].view(kind))
         at += size + -size % 8
     return out
@@ -91,5 +111,5 @@ def find(folder: str, keys: np.ndarray, shards: np.ndarray, width: int) -> tuple
         hit = known[at] == wanted
         place[rows[hit]] = at[hit]
         for i in range(width):
-            values[rows[hit], i] = columns[i + 1][at[hit]]
+            values[rows[hit], i] = _values_at(tuple(columns[3 * i + 1:3 * i + 4]), at[hit])
     return place, values

@@ -24,6 +24,8 @@ from .words import mix
 #: Values of an n-gram: its count; as a context, how many symbols follow it, how many different ones,
 #: and how many of these once and twice.
 _VALUES = ["count", "total", "followers", "once", "twice"]
+#: N-grams that a shard may have to hold, repeats included.
+SHARD_NGRAMS = 20_000_000
 #: N-grams travel between tasks in compressed blocks, which take a fraction of the disk of single rows.
 _ROW = "shard int, level int, size int, data binary"
 
@@ -183,15 +185,16 @@ def _write_level(folder: str, level: int, bits: int, shards: int, columns: int,
 
 
 def fit_ngrams(texts: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray]]],
-               order: int, bits: int, folder: str, symbols: int | None = None, start: int | None = None) -> NgramModel:
+               order: int, bits: int, folder: str, symbols: int | None = None, start: int | None = None, most: int = 0) -> NgramModel:
     """Fit a model to the n-grams of ``order`` symbols of ``bits`` bits each that ``count`` finds in ``texts``.
 
     ``count`` gives keys and their counts; a key may come many times, and its counts add up. ``folder`` is
     in the shared storage. ``symbols`` is the number of different symbols, by default those that occur.
     ``start`` is the context at the start of a text, if it has one of its own. A task holds one shard of the
-    distinct n-grams, at some 50 bytes each: spark.sql.shuffle.partitions sets how many shards there are.
+    distinct n-grams, at some 50 bytes each. There are spark.sql.shuffle.partitions shards, or more if ``most``,
+    the number of n-grams in all texts, asks for it.
     """
-    shards = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-most // SHARD_NGRAMS))
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, counts in count(batches):

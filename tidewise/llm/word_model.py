@@ -1,8 +1,8 @@
 """Score texts with a word trigram model of the corpus: interpolated modified Kneser-Ney.
 
 Tokens are the words of a text, A to Z lower-cased, and an end, which also stands twice before the
-first word. Two passes count in Spark: one gives the vocabulary, sorted by hash, and so each word its
-number; the other counts runs of three numbers. Both are mapped into memory by the workers that score.
+first word. Two passes count in Spark: one gives the vocabulary, sorted by hash, and numbers the words,
+frequent ones first, as small numbers take little space; the other counts runs of three numbers. Both are mapped into memory by the workers that score.
 """
 
 from __future__ import annotations
@@ -24,25 +24,27 @@ from .words import sums, word_hashes
 
 END = np.uint64(1)
 SLICE_BYTES = 12_000_000
+UNKNOWN = 2**32 - 1  # stands for all words that the vocabulary lacks
+HELD_WORDS = 400_000  # that a task adds up before it passes them on
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Distinct tokens by hash, in files that each hold an equal range of hashes."""
+    """Distinct tokens by hash, in files that each hold an equal range of hashes.
+
+    A token's number is its rank by count within its file, times the number of files, plus the file's own.
+    """
 
     folder: str
-    before: tuple[int, ...]  # tokens in the files before each file, and in all
+    shards: int
+    size: int
     tokens: int
 
-    @property
-    def size(self) -> int:
-        return self.before[-1]
-
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Number and count of each of the sorted hashes; the number of an unknown one is ``size``."""
-        shards = ((hashes >> np.uint64(32)) * np.uint64(len(self.before) - 1) >> np.uint64(32)).astype(np.int64)
-        place, values = find(self.folder, hashes, shards, 1)
-        return np.where(place >= 0, place + np.array(self.before)[shards], self.size), values[:, 0]
+        """Number and count of each of the sorted hashes."""
+        shards = ((hashes >> np.uint64(32)) * np.uint64(self.shards) >> np.uint64(32)).astype(np.int64)
+        place, values = find(self.folder, hashes, shards, 2)
+        return np.where(place >= 0, values[:, 1] * self.shards + shards, UNKNOWN), values[:, 0]
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -56,37 +58,46 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out, offsets
 
 
-def _counted(keys: np.ndarray) -> pa.RecordBatch:
-    keys, counts = np.unique(keys, return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "count"])
+def _ranks(counts: np.ndarray) -> np.ndarray:
+    """Each word's place, from 0, by falling count."""
+    out = np.empty(len(counts), dtype=np.int64)
+    out[np.argsort(-counts, kind="stable")] = np.arange(len(counts))
+    return out
 
 
 def fit_vocabulary(texts: DataFrame, folder: str) -> Vocabulary:
     """Count the tokens of column ``text`` and store them in ``folder``."""
     shards = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for _, part in slices(batch.column("text"), SLICE_BYTES):
-            yield _counted(tokens(part)[0])
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        none = np.empty(0, np.uint64), np.empty((0, 1), np.int64)
+        held = none
+        for batch in batches:
+            for _, part in slices(batch.column("text"), SLICE_BYTES):
+                words, counts = np.unique(tokens(part)[0], return_counts=True)
+                held = add_up(*map(np.concatenate, zip(held, (words, counts[:, None]))))
+                if len(held[0]) > HELD_WORDS:
+                    yield _rows(*held)
+                    held = none
+        yield _rows(*held)
+
+    def _rows(words: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts[:, 0])], names=["key", "count"])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [(b.column("key").to_numpy().view(np.uint64), b.column("count").to_numpy()[:, None]) for b in batches]
         if held:
             keys, counts = add_up(*map(np.concatenate, zip(*held)))
             shard = TaskContext.get().partitionId()
-            write_shard(folder, shard, keys, counts)
-            yield pa.RecordBatch.from_arrays([pa.array([shard]), pa.array([len(keys)]), pa.array([int(counts.sum())])],
-                                             names=["shard", "size", "tokens"])
+            write_shard(folder, shard, keys, np.column_stack([counts, _ranks(counts[:, 0])]))
+            yield pa.RecordBatch.from_arrays([pa.array([len(keys)]), pa.array([int(counts.sum())])], names=["size", "tokens"])
 
     shard = F.shiftrightunsigned(F.shiftrightunsigned("key", 32) * F.lit(shards).cast("long"), 32).cast("int")
-    rows = (map_batches(texts.select("text"), count, "key long, count long").repartitionById(shards, shard)
-            .mapInArrow(write, "shard long, size long, tokens long").collect())
-    sizes = np.zeros(shards + 1, dtype=np.int64)
-    for row in rows:
-        sizes[row["shard"] + 1] = row["size"]
-    if sizes.sum() >= 2**32 - 1:
-        raise ValueError("the vocabulary has 2**32 words or more, which 32 bits can't number")
-    return Vocabulary(folder, tuple(np.cumsum(sizes).tolist()), sum(r["tokens"] for r in rows))
+    rows = (texts.select("text").mapInArrow(count, "key long, count long").repartitionById(shards, shard)
+            .mapInArrow(write, "size long, tokens long").collect())
+    if max((r["size"] for r in rows), default=0) * shards >= UNKNOWN:
+        raise ValueError("the vocabulary has too many words for numbers of 32 bits")
+    return Vocabulary(folder, shards, sum(r["size"] for r in rows), sum(r["tokens"] for r in rows))
 
 
 def _pairs(found: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
@@ -119,7 +130,8 @@ def fit_trigrams(texts: DataFrame, vocabulary: Vocabulary, folder: str) -> Ngram
                 yield keys, np.ones(len(keys), dtype=np.int64)
 
     end = int(vocabulary.find(np.array([END]))[0][0])
-    return fit_ngrams(texts.select("text"), count, 3, 32, folder, vocabulary.size, end << 32 | end)
+    return fit_ngrams(texts.select("text"), count, 3, 32, folder, vocabulary.size, end << 32 | end,
+                      vocabulary.tokens)
 
 
 def score_tokens(found: np.ndarray, which: np.ndarray, vocabulary: Vocabulary, models: list[NgramModel]) -> np.ndarray:
