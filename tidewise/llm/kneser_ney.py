@@ -47,9 +47,17 @@ def _names(keys: np.ndarray) -> np.ndarray:
     return keys if keys.ndim == 1 else mix(mix(keys[:, 0]) + keys[:, 1])
 
 
-def _shard(keys: np.ndarray, bits: int, shards: int) -> np.ndarray:
-    """Contexts are spread over eight shards, so that what follows a frequent one is not in one task."""
-    return ((mix(_contexts(keys, bits)) + (_latest(keys, bits) & np.uint64(7))) % np.uint64(shards)).astype(np.int64)
+def _shard(keys: np.ndarray, bits: int, level: int, shards: int) -> np.ndarray:
+    """N-grams with the same inner symbols are together, so that their contexts and endings are added up before
+    they travel on; pairs have no inner symbol and go by their context. Either is spread over eight shards,
+    so that what surrounds a frequent one is not in one task.
+    """
+    if level == 1:
+        return (mix(keys) % np.uint64(shards)).astype(np.int64)
+    inner = _contexts(keys, bits)
+    if level > 2:
+        inner = inner & np.uint64((1 << bits * (level - 2)) - 1)
+    return ((mix(inner) + (_latest(keys, bits) & np.uint64(7))) % np.uint64(shards)).astype(np.int64)
 
 
 @dataclass(frozen=True)
@@ -94,7 +102,7 @@ class NgramModel:
     def _find(self, level: int, keys: np.ndarray, width: int) -> np.ndarray:
         """The first ``width`` values of every n-gram."""
         names, first, back = np.unique(_names(keys), return_index=True, return_inverse=True)
-        return find(f"{self.folder}/{level}", names, _shard(keys[first], self.bits, self.shards), width)[1][back]
+        return find(f"{self.folder}/{level}", names, _shard(keys[first], self.bits, level, self.shards), width)[1][back]
 
 
 def _merged(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -125,7 +133,7 @@ def _below(keys: np.ndarray, counts: np.ndarray, bits: int, level: int, start: i
 
 def _blocks(level: int, keys: np.ndarray, values: np.ndarray, bits: int, shards: int) -> Iterator[pa.RecordBatch]:
     """Sorted n-grams with their values, as one row for each shard."""
-    shard = _shard(keys, bits, shards)
+    shard = _shard(keys, bits, level, shards)
     order = np.argsort(shard, kind="stable")
     ends = np.flatnonzero(np.diff(shard[order], append=-1)) + 1
     for start, end in zip([0, *ends[:-1]], ends):
