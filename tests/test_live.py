@@ -164,3 +164,16 @@ def test_shifts_end_at_a_pause_of_exactly_eight_hours(spark, inbox):
     inbox("fare_events", fare(1, 0))
     found = reports.driver_shifts(spark, data).collect()
     assert sorted((r["shift_start"].hour, r["rides"]) for r in found) == [(0, 1), (9, 2)]
+
+
+def test_arriving_lines_are_written_once(spark, tmp_path, inbox):
+    def run():
+        found = jobs.shout_arriving_lines(spark, data, str(tmp_path / "work")).collect()
+        return sorted((r["line_id"], r["out"]) for r in found)
+
+    first = {"line_id": 1, "line": "a stra\u00dfe\t", "received_time": at(1)}
+    data = inbox("text_lines", first, {"line_id": 2, "line": None, "received_time": at(1)})
+    assert run() == [(1, ">>> A STRASSE\t")]
+    inbox("text_lines", first, {"line_id": 3, "line": "", "received_time": at(0)})
+    assert run() == [(1, ">>> A STRASSE\t"), (3, ">>> ")]
+    assert len(run()) == 2

@@ -12,7 +12,7 @@ import pytest
 
 from tidewise.operators import custom
 from tidewise.plans import custom as custom_plans
-from tidewise.plans import logins, numbers, outputs, sensors, taxi
+from tidewise.plans import logins, numbers, outputs, sensors, taxi, words
 from tidewise.session import checkpoint_root
 from tidewise.sources.schemas import SCHEMAS
 
@@ -102,3 +102,23 @@ def test_every_group_starts_from_create(spark):
                         T.StructField("total", T.DoubleType())])
     found = custom.apply_aggregate(rows, ["k"], F.window("t", "1 hour"), acc, out).collect()
     assert sorted((r["k"], r["total"]) for r in found) == [("a", 103.0), ("b", 105.0)]
+
+
+def test_metric_points_are_written_by_series(spark):
+    points = outputs.metric_points(spark, sf_dir())
+    assert points.exceptAll(words.metric_points(spark, sf_dir())).isEmpty()
+    path = _newest(spark, "metric_points")
+    assert spark.read.parquet(f"{path}/series=word").count() == spark.read.parquet(f"{path}/series=counter").count() > 0
+
+
+def test_denial_bursts_are_published_by_user(spark, tmp_path):
+    # Made-up credentials and requests: ann guesses wrong six times, bob five times.
+    _table(spark, tmp_path, "credential_changes", [
+        {"partition": 0, "offset": i, "change_time": AT, "key": user, "value": "right"} for i, user in enumerate(["ann", "bob"])])
+    tries = ["ann"] * 6 + ["bob"] * 5
+    _table(spark, tmp_path, "login_requests", [
+        {"request_id": i, "request_time": AT + dt.timedelta(seconds=i + 1), "value": f"{user},wrong"} for i, user in enumerate(tries)])
+    alerts = outputs.login_denial_bursts(spark, str(tmp_path)).collect()
+    assert [(r["username"], r["denials"]) for r in alerts] == [("ann", 6)]
+    sent = spark.read.parquet(f"{_newest(spark, 'login_denial_bursts')}/topic").collect()
+    assert [(r["topic"], r["key"]) for r in sent] == [("login-alerts", "ann")] and '"denials":6' in sent[0]["value"]

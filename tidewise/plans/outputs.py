@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import work_dir
-from ..sources.sinks import sink_text, sink_topic, stored
-from . import logins, numbers, sensors, taxi, text
+from ..sources.sinks import sink_text, sink_topic, stored, write_table
+from . import logins, numbers, sensors, taxi, text, words
 
 
 def hourly_top_tips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +45,11 @@ def sensor_inactivity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def login_denial_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Table of alerts for users with many denied logins in a short time."""
-    return stored(logins.login_denial_bursts(spark, data_dir), work_dir(spark, "login_denial_bursts"))
+    """Table of alerts for users with many denied logins in a short time, also published in ``topic`` by user."""
+    path = work_dir(spark, "login_denial_bursts")
+    alerts = stored(logins.login_denial_bursts(spark, data_dir), f"{path}/alerts")
+    sink_topic(alerts, "username", F.to_json(F.struct("window_end", "denials")), f"{path}/topic", "login-alerts")
+    return alerts
 
 
 def login_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,3 +84,11 @@ def labelled_text_output(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = stored(numbers.labelled_text_output(spark, data_dir), f"{path}/lines")
     sink_text(lines, "line", f"{path}/text")
     return lines
+
+
+def metric_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time-series points of the word topic, written to one folder for each series."""
+    path = work_dir(spark, "metric_points")
+    points = words.metric_points(spark, data_dir)
+    write_table(points, path, ["series"])
+    return spark.read.schema(points.schema).parquet(path).select(points.columns)
