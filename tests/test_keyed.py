@@ -70,3 +70,22 @@ def test_open_rides_share_state_and_timers():
     assert {r["output"] for r in overdue} == {"overdue"}
     assert store.timers == {_ms(START + dt.timedelta(hours=2, minutes=50))}
     assert store.calls <= 6
+
+
+def test_waiting_rows_share_state_and_timers():
+    """Rides pair with fares that come in a later batch; all that still wait are given out when the input ends."""
+    adapter, store = _adapter(keyed.PairOnce, ["ingest_time", "side"],
+                              ["ride_id", "start_time", "driver_id", "tip", "total_fare", "output"])
+
+    def rows(ids, side):  # made up for the test
+        return pd.DataFrame({"ride_id": ids, "start_time": START, "driver_id": 7, "ingest_time": START, "tip": 1.0 * side,
+                             "total_fare": 5.0 * side, "side": side, "key_group": 0})
+
+    assert list(adapter.handleInputRows((0,), iter([rows(range(1000), 0)]), None)) == []
+    paired = pd.concat(adapter.handleInputRows((0,), iter([rows(range(500, 1500), 1)]), None))
+    assert sorted(paired["ride_id"]) == list(range(500, 1000)) and set(paired["output"]) == {"enriched"}
+    assert store.calls <= 6
+    left = _fire(adapter, store.timers.pop(), dt.datetime(2999, 1, 1))
+    assert sorted((r["ride_id"], r["output"]) for r in left) == (
+        [(i, "waiting_rides") for i in range(500)] + [(i, "waiting_fares") for i in range(1000, 1500)])
+    assert store.value is None
