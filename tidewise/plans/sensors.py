@@ -16,6 +16,7 @@ from ..session import work_dir
 from ..sources import distinct_rows, read_table
 from ..sources.schemas import SENSOR_READINGS
 from ..sources.sinks import read_valid, write_with_quarantine
+from ..sources.tables import spread_by_hour, tasks_for
 
 THIRTY_MIN_US = 30 * 60 * 1_000_000
 
@@ -24,10 +25,12 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_rows(read_table(spark, data_dir, "sensor_readings"))
 
 
-def _with_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+def readings_with_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measured temperatures without copies; only the columns that means need are read."""
     readings = read_table(spark, data_dir, "sensor_readings").where(F.col("temperature").isNotNull())
-    return distinct_rows(readings.select("reading_id", "room", "event_time", "temperature"))
+    spread = spread_by_hour(readings.select("reading_id", "room", "event_time", "temperature"), "room", "event_time",
+                            tasks_for(spark, data_dir, "sensor_readings"))
+    return distinct_rows(spread).drop("_hour")
 
 
 def exact_mean_aggs(col: str = "temperature"):
@@ -57,7 +60,7 @@ def room_window_means(readings: DataFrame, size: str = "15 minutes",
 
 def sliding_room_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean temperature and count per room over 15-minute windows sliding every 5 minutes."""
-    return room_window_means(_with_temperature(spark, data_dir)).select(
+    return room_window_means(readings_with_temperature(spark, data_dir)).select(
         "room", "window_end", "avg_temperature", "readings")
 
 
@@ -77,7 +80,7 @@ SELECT room, make_timestamp(we * 300000000) AS window_end, avg_temperature, read
 
 def warmest_room_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sliding window, the room with the highest mean (ties to the smallest room)."""
-    means = room_window_means(_with_temperature(spark, data_dir))
+    means = room_window_means(readings_with_temperature(spark, data_dir))
     best = aggregates.window_argmax(means, ["window_end"], "_mean", "room")
     return best.select("window_end", "room", F.col("_mean").cast("double").alias("avg_temperature"))
 
@@ -102,7 +105,7 @@ def multi_feed_room_temperature(spark: SparkSession, data_dir: str) -> DataFrame
     lists the readings for which that does not hold, and
     ``streaming.jobs.multi_feed_room_temperature_stream`` runs the stream itself.
     """
-    return hourly_room_means(_with_temperature(spark, data_dir)).select(
+    return hourly_room_means(readings_with_temperature(spark, data_dir)).select(
         "room", "window_end", "avg_temperature", "readings")
 
 
