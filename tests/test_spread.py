@@ -8,7 +8,7 @@ from tidewise.sources import tables
 from .conftest import sf_dir
 
 
-@pytest.mark.parametrize("query", [sensors.sliding_room_temperature])
+@pytest.mark.parametrize("query", [sensors.sliding_room_temperature, sensors.warmest_room_per_window])
 def test_tasks_follow_the_table(spark, monkeypatch, query):
     monkeypatch.setattr(tables, "TASK_BYTES", 20_000)
     tasks = tables.tasks_for(spark, sf_dir(), "sensor_readings")
