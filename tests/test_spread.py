@@ -4,6 +4,7 @@ import pytest
 
 from tidewise.plans import sensors
 from tidewise.sources import tables
+from tidewise.streaming import jobs
 
 from .conftest import sf_dir
 
@@ -16,3 +17,11 @@ def test_tasks_follow_the_table(spark, monkeypatch, query):
     plan = query(spark, sf_dir())._jdf.queryExecution().executedPlan().toString()
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
     assert f", {tasks})" in shuffles[-1] and "reading_id" not in shuffles[-1]
+
+
+def test_alerts_spread_readings(spark):
+    """Stretches are formed from readings spread by room and hour, and are the same as without."""
+    readings = tables.read_table(spark, sf_dir(), "sensor_readings").selectExpr("*", "false as _end")
+    spread = jobs.inactivity_alerts_stream(readings, tasks=13)
+    assert ", 13)" in spread._jdf.queryExecution().executedPlan().toString()
+    assert sorted(spread.collect()) == sorted(jobs.inactivity_alerts_stream(readings).collect())
