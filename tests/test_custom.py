@@ -112,3 +112,16 @@ def test_whole_rides_and_overdue_ones(spark, tmp_path):
     overdue = {r["ride_id"] for r in found if r["output"] == "overdue"}
     assert starts.keys() - ends.keys() <= overdue
     assert all(i not in ends or ends[i] - starts[i] >= dt.timedelta(hours=2) for i in overdue)
+
+
+def test_tasks_hold_few_states(spark):
+    """A task with many groups gives out states as it goes; their results are whole all the same."""
+    from tidewise.operators import custom
+    # Readings made up for the test: 1000 rooms with 30 readings each.
+    readings = spark.range(0, 30_000, 1, 1).selectExpr(
+        "cast(id % 1000 as string) as room", "timestamp'2024-01-01 00:15:00' as window_end", "cast(id as double) as temperature")
+    states = custom.partial_states(readings, ["room"], jobs.TEMPERATURE_STATS, held_states=100)
+    assert states.count() > 1000
+    found = custom.finished_states(states, ["room"], jobs.TEMPERATURE_STATS, jobs.ROOM_STATS_SCHEMA).collect()
+    assert len(found) == 1000 and {r.readings for r in found} == {30}
+    assert all(r.min_temperature == int(r.room) and r.max_temperature == int(r.room) + 29_000 for r in found)

@@ -68,22 +68,28 @@ def _grouped(states: pd.DataFrame, group_cols: list[str]):
     return states.groupby(group_cols, sort=False, dropna=False)
 
 
-def partial_states(df: DataFrame, keys: Sequence[str], acc: Accumulator) -> DataFrame:
-    """States of the groups of (keys, ``window_end``), one for each group and input task."""
+def partial_states(df: DataFrame, keys: Sequence[str], acc: Accumulator, held_states: int = 200_000) -> DataFrame:
+    """States of the groups of (keys, ``window_end``), few for each group and input task.
+
+    A task merges the states it holds once there are more than ``held_states``, and gives them out if that leaves more than half.
+    """
     group_cols, state_cols = [*keys, "window_end"], acc.state.fieldNames()
 
     def combined(parts: list[pd.DataFrame]) -> pd.DataFrame:
         return acc.merge(_grouped(pd.concat(parts, ignore_index=True), group_cols)).reset_index()[group_cols + state_cols]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts, held, merged = [], 0, 0
+        parts, held = [], 0
         for pdf in batches:
             if len(pdf):
                 parts.append(acc.add(_grouped(pdf, group_cols)).reset_index())
                 held += len(parts[-1])
-            if held > 2 * merged + 100_000:  # so a task never holds much more than one state per group
+            if held > held_states:
                 parts = [combined(parts)]
-                held = merged = len(parts[0])
+                held = len(parts[0])
+                if held > held_states // 2:
+                    yield parts.pop()
+                    held = 0
         if parts:
             yield combined(parts)
 
@@ -121,8 +127,8 @@ def apply_aggregate(df: DataFrame, keys: Sequence[str], window: Column, acc: Acc
     """Aggregate each (keys, window) with ``acc``; ``window`` is a window struct column.
 
     Partial states are built inside each input task (``add`` per batch, then
-    ``merge`` over the task's batches), so only one state row per group and
-    task is shuffled; a second pass merges them and calls ``finish``.
+    ``merge`` over the task's batches), so only few state rows per group and
+    task are shuffled; a second pass merges them and calls ``finish``.
     ``out_schema`` lists the keys, ``window_end`` and the finished columns.
     """
     staged = df.withColumn("_w", window).withColumn("window_end", F.col("_w.end")).drop("_w")

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from ..operators import custom, lateness, rows
 from ..sources import distinct_rows, read_table
+from .sensors import readings_with_temperature
 
 DELAY_S = 60
 
@@ -111,8 +112,7 @@ def user_window_accumulator(spark: SparkSession, data_dir: str, size: str = "15
                             slide: str = "5 minutes") -> DataFrame:
     """Per room and sliding window, count, mean, min and max temperature from a
     caller-supplied mergeable accumulator."""
-    readings = (distinct_rows(read_table(spark, data_dir, "sensor_readings"))
-                .where(F.col("temperature").isNotNull()).select("room", "event_time", "temperature"))
+    readings = readings_with_temperature(spark, data_dir).select("room", "event_time", "temperature")
     return custom.apply_aggregate(readings, ["room"], F.window("event_time", size, slide),
                                   TEMPERATURE_STATS, ROOM_STATS_SCHEMA)
 
