@@ -7,6 +7,8 @@ import pandas as pd
 
 from tidewise.streaming import keyed
 
+from .conftest import sf_dir
+
 START = dt.datetime(2024, 1, 1)
 
 
@@ -89,3 +91,21 @@ def test_waiting_rows_share_state_and_timers():
     assert sorted((r["ride_id"], r["output"]) for r in left) == (
         [(i, "waiting_rides") for i in range(500)] + [(i, "waiting_fares") for i in range(1000, 1500)])
     assert store.value is None
+
+
+def test_copies_are_told_by_few_columns(spark, monkeypatch, tmp_path):
+    """Rides and fares share one store of seen rows, which keeps three columns of each."""
+    monkeypatch.setattr(keyed, "_results", lambda found, work, finish: found)
+    found = keyed.two_input_state_processor(spark, sf_dir(), f"{tmp_path}/work")
+    plan = found._jdf.queryExecution().analyzed().toString()
+    seen = [line for line in plan.splitlines() if "Deduplicate" in line]
+    assert len(seen) == 1 and seen[0].count("#") == 3
+
+
+def test_digest_tells_nulls_apart(spark):
+    """The same value in another column makes another row; a copy is dropped."""
+    # Rides made up for the test.
+    rows = spark.createDataFrame([(1, START, 1.5, None), (1, START, None, 1.5), (1, START, 1.5, None)],
+                                 "ride_id long, start_time timestamp, start_lon double, end_lon double")
+    kept = keyed._without_copies(rows.withColumn("_digest", keyed._row_digest(rows)), "start_time")
+    assert sorted(kept.collect(), key=str) == sorted(rows.distinct().collect(), key=str)
