@@ -17,6 +17,8 @@ def test_tasks_follow_the_table(spark, monkeypatch, query):
     plan = query(spark, sf_dir())._jdf.queryExecution().executedPlan().toString()
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
     assert f", {tasks})" in shuffles[-1] and "reading_id" not in shuffles[-1]
+    rooms = [line for line in shuffles if "room" in line]
+    assert len(rooms) == 2 and all(f", {tasks})" in line for line in rooms)  # readings, then their windows
 
 
 def test_alerts_spread_readings(spark):

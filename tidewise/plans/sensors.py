@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.time import MINUTE_US
 from ..operators import aggregates, alerts, lateness
 from ..session import work_dir
 from ..sources import distinct_rows, read_table
@@ -26,11 +27,11 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def readings_with_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measured temperatures without copies; only the columns that means need are read."""
+    """Measured temperatures without copies, each room's hour (``_hour``) in one task; only the columns that means need are read."""
     readings = read_table(spark, data_dir, "sensor_readings").where(F.col("temperature").isNotNull())
     spread = spread_by_hour(readings.select("reading_id", "room", "event_time", "temperature"), "room", "event_time",
                             tasks_for(spark, data_dir, "sensor_readings"))
-    return distinct_rows(spread).drop("_hour")
+    return distinct_rows(spread)
 
 
 def exact_mean_aggs(col: str = "temperature"):
@@ -47,21 +48,26 @@ def mean_of():
     return (F.col("_sum") / F.col("readings")).alias("_mean")
 
 
-def room_window_means(readings: DataFrame, size: str = "15 minutes",
-                      slide: str = "5 minutes") -> DataFrame:
-    """Mean temperature and reading count per room and sliding window.
+def room_window_means(spark: SparkSession, data_dir: str, slide_us: int = 5 * MINUTE_US, slides: int = 3) -> DataFrame:
+    """Mean temperature and reading count per room and sliding window of ``slides`` slides, which divide an hour.
 
+    Readings are added up by slide and then by window in the task that has their room's hour. Only windows over two hours
+    have a second part; the parts are spread over as many tasks as the readings.
     Adds ``avg_temperature`` (double) and the exact decimal ``_mean`` used to rank rooms.
     """
-    agg = aggregates.sliding_agg(readings, "event_time", size, slide, ["room"], *exact_mean_aggs())
-    return (agg.withColumn("_mean", mean_of())
+    start = F.unix_micros("event_time") - F.pmod(F.unix_micros("event_time"), F.lit(slide_us))
+    totals = F.sum("_sum").alias("_sum"), F.sum("readings").alias("readings")
+    by_slide = readings_with_temperature(spark, data_dir).groupBy("room", "_hour", start.alias("_start")).agg(*exact_mean_aggs())
+    ends = F.explode(F.array(*(F.col("_start") + slide_us * (i + 1) for i in range(slides))))
+    parts = by_slide.withColumn("_end", ends).groupBy("room", "_hour", "_end").agg(*totals)
+    whole = parts.repartition(tasks_for(spark, data_dir, "sensor_readings"), "room", "_end").groupBy("room", "_end").agg(*totals)
+    return (whole.select("room", F.timestamp_micros("_end").alias("window_end"), "readings", mean_of())
             .withColumn("avg_temperature", F.col("_mean").cast("double")))
 
 
 def sliding_room_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean temperature and count per room over 15-minute windows sliding every 5 minutes."""
-    return room_window_means(readings_with_temperature(spark, data_dir)).select(
-        "room", "window_end", "avg_temperature", "readings")
+    return room_window_means(spark, data_dir).select("room", "window_end", "avg_temperature", "readings")
 
 
 _SLIDING_SQL = """
@@ -80,7 +86,7 @@ SELECT room, make_timestamp(we * 300000000) AS window_end, avg_temperature, read
 
 def warmest_room_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sliding window, the room with the highest mean (ties to the smallest room)."""
-    means = room_window_means(readings_with_temperature(spark, data_dir))
+    means = room_window_means(spark, data_dir)
     best = aggregates.window_argmax(means, ["window_end"], "_mean", "room")
     return best.select("window_end", "room", F.col("_mean").cast("double").alias("avg_temperature"))
 
