@@ -50,11 +50,50 @@ def _values_at(column: tuple[np.ndarray, ...], at: np.ndarray) -> np.ndarray:
     return out
 
 
-def write_shard(folder: str, shard: int, keys: np.ndarray, values: np.ndarray) -> None:
-    """Write sorted keys and their values, none below 0, as one file. A second attempt replaces it by the same bytes."""
+def _tagged(hashes: np.ndarray) -> list[np.ndarray]:
+    """Sorted hashes as where each group with equal first bits starts, and the next 32 bits of each hash.
+
+    There are four to eight hashes in a group, so that all takes about five bytes a hash. An absent one is taken for
+    another about once in a billion times.
+    """
+    bits = max(1, (len(hashes) // 4).bit_length() - 1)
+    groups = np.bincount((hashes >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+    return [np.concatenate([[0], np.cumsum(groups)]).astype(np.uint32), (hashes >> np.uint64(32 - bits)).astype(np.uint32)]
+
+
+def _find_tagged(starts: np.ndarray, tags: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the hashes are there, and their rows."""
+    bits = (len(starts) - 1).bit_length() - 1
+    group, tag = (hashes >> np.uint64(64 - bits)).astype(np.int64), (hashes >> np.uint64(32 - bits)).astype(np.uint32)
+    at, end, left = starts[group].astype(np.int64), starts[group + 1], np.arange(len(hashes))
+    hits, places = [left[:0]], [at[:0]]
+    while len(left):
+        inside = np.flatnonzero(at < end)
+        at, end, tag, left = at[inside], end[inside], tag[inside], left[inside]
+        own = tags[at]
+        same, below = np.flatnonzero(own == tag), np.flatnonzero(own < tag)
+        hits.append(left[same])
+        places.append(at[same])
+        at, end, tag, left = at[below] + 1, end[below], tag[below], left[below]
+    return np.concatenate(hits), np.concatenate(places)
+
+
+def _find_exact(known: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the sorted keys are there, and their rows."""
+    at = np.searchsorted(known, np.minimum(keys, np.iinfo(known.dtype).max).astype(known.dtype))
+    at = np.minimum(at, len(known) - 1)
+    hits = np.flatnonzero(known[at] == keys)
+    return hits, at[hits]
+
+
+def write_shard(folder: str, shard: int, keys: np.ndarray, values: np.ndarray, hashed: bool = False) -> None:
+    """Write sorted keys and their values, none below 0, as one file. A second attempt replaces it by the same bytes.
+
+    Keys that are ``hashed`` have well-spread bits, of which only those are kept that tell them apart.
+    """
     system, path = fs.FileSystem.from_uri(folder)
     system.create_dir(path, recursive=True)
-    columns = [_smallest(keys), *(part for i in range(values.shape[1]) for part in _narrow(values[:, i]))]
+    columns = [*(_tagged(keys) if hashed else [_smallest(keys)]), *(part for i in range(values.shape[1]) for part in _narrow(values[:, i]))]
     head = json.dumps([[len(c), c.dtype.str] for c in columns]).ljust(_HEAD).encode()
     attempt = f"{path}/.{shard}-{uuid.uuid4().hex}"
     with system.open_output_stream(attempt) as out:
@@ -67,7 +106,7 @@ def write_shard(folder: str, shard: int, keys: np.ndarray, values: np.ndarray) -
 
 @functools.lru_cache(maxsize=100_000)
 def _mapped(folder: str, shard: int) -> list[np.ndarray]:
-    """The keys of a shard, then three arrays for each kind of value; none if it has no rows."""
+    """The keys of a shard in one array, or two if they are hashed, then three for each kind of value; none if it has no rows."""
     url = urlparse(folder)
     path = f"{url.path}/{shard}"
     if url.scheme not in ("", "file"):  # a store that can't be mapped: keep a copy beside the worker
@@ -78,7 +117,7 @@ def _mapped(folder: str, shard: int) -> list[np.ndarray]:
         fs.copy_files(source, path, source_filesystem=system, destination_filesystem=fs.LocalFileSystem())
     if not os.path.exists(path):
         return []
-    data = np.memmap(path, dtype=np.uint8, mode="r")
+    data = np.asarray(np.memmap(path, dtype=np.uint8, mode="r"))
     at, out = _HEAD, []
     for rows, kind in json.loads(bytes(data[:_HEAD])):
         size = rows * np.dtype(kind).itemsize
@@ -90,26 +129,22 @@ def _mapped(folder: str, shard: int) -> list[np.ndarray]:
 def find(folder: str, keys: np.ndarray, shards: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Position in its shard (-1 if absent) and ``width`` values (0 if absent) of every key.
 
-    ``keys`` are sorted; ``shards`` says which file each is in.
+    ``shards`` says which file each is in. Keys that aren't hashed are found faster if they are sorted.
     """
     place, values = np.full(len(keys), -1, dtype=np.int64), np.zeros((len(keys), width), dtype=np.int64)
-    order = np.argsort(shards, kind="stable")
+    order = np.argsort(_smallest(shards), kind="stable")
     ends = np.flatnonzero(np.diff(shards[order], append=-1)) + 1
     start = 0
     for end in ends:
         rows = order[start:end]
         start = end
         columns = _mapped(folder, int(shards[rows[0]]))
-        if not columns or not len(columns[0]):
+        parts = len(columns) % 3
+        if not columns or not len(columns[parts - 1]):
             continue
-        wanted = keys[rows]
-        known = columns[0]
-        if known.dtype != wanted.dtype:
-            inside = wanted <= np.iinfo(known.dtype).max
-            rows, wanted = rows[inside], wanted[inside].astype(known.dtype)
-        at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
-        hit = known[at] == wanted
-        place[rows[hit]] = at[hit]
+        hits, at = (_find_exact if parts == 1 else _find_tagged)(*columns[:parts], keys[rows])
+        rows = rows[hits]
+        place[rows] = at
         for i in range(width):
-            values[rows[hit], i] = _values_at(tuple(columns[3 * i + 1:3 * i + 4]), at[hit])
+            values[rows, i] = _values_at(tuple(columns[parts + 3 * i:parts + 3 * i + 3]), at)
     return place, values

@@ -43,8 +43,8 @@ def _latest(keys: np.ndarray, bits: int) -> np.ndarray:
 
 
 def _names(keys: np.ndarray) -> np.ndarray:
-    """One number for each n-gram: its key, or a hash of its two numbers."""
-    return keys if keys.ndim == 1 else mix(mix(keys[:, 0]) + keys[:, 1])
+    """A hash of each n-gram."""
+    return mix(keys) if keys.ndim == 1 else mix(mix(keys[:, 0]) + keys[:, 1])
 
 
 def _shard(keys: np.ndarray, bits: int, level: int, shards: int) -> np.ndarray:
@@ -101,8 +101,7 @@ class NgramModel:
 
     def _find(self, level: int, keys: np.ndarray, width: int) -> np.ndarray:
         """The first ``width`` values of every n-gram."""
-        names, first, back = np.unique(_names(keys), return_index=True, return_inverse=True)
-        return find(f"{self.folder}/{level}", names, _shard(keys[first], self.bits, level, self.shards), width)[1][back]
+        return find(f"{self.folder}/{level}", _names(keys), _shard(keys, self.bits, level, self.shards), width)[1]
 
 
 def _merged(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -180,8 +179,8 @@ def _write_level(folder: str, level: int, bits: int, shards: int, columns: int,
             return
         keys, values = _merged(*map(np.concatenate, zip(*held)))
         names = _names(keys)
-        order = slice(None) if keys.ndim == 1 else np.argsort(names)
-        write_shard(f"{folder}/{level}", TaskContext.get().partitionId(), names[order], values[order])
+        order = np.argsort(names)
+        write_shard(f"{folder}/{level}", TaskContext.get().partitionId(), names[order], values[order], hashed=True)
         real = values[:, 0] > 0
         keys, counts = keys[real], values[real, 0]
         totals = [level, counts.sum(), len(counts), *((counts == i).sum() for i in (1, 2, 3, 4))]
