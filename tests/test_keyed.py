@@ -109,3 +109,14 @@ def test_digest_tells_nulls_apart(spark):
                                  "ride_id long, start_time timestamp, start_lon double, end_lon double")
     kept = keyed._without_copies(rows.withColumn("_digest", keyed._row_digest(rows)), "start_time")
     assert sorted(kept.collect(), key=str) == sorted(rows.distinct().collect(), key=str)
+
+
+def test_fares_of_one_moment_go_by_amount():
+    """The lower fare takes the waiting ride, whatever order the rows are in."""
+    for cents in ([833, -1], [-1, 833]):
+        adapter, _ = _adapter(keyed.PairOnce, ["ingest_time", "side", "cents"], ["ride_id", "total_fare", "output"])
+        # A ride and two fares made up for the test.
+        rows = pd.DataFrame({"ride_id": 1, "start_time": START, "driver_id": 7, "ingest_time": START, "side": [1, 1, 0],
+                             "cents": [*cents, -1], "total_fare": [*cents, None], "key_group": 0})
+        found = pd.concat(adapter.handleInputRows((0,), iter([rows]), None))
+        assert found["total_fare"].tolist() == [-1] and found["output"].tolist() == ["enriched"]
