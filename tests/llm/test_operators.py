@@ -6,6 +6,7 @@ All rows are made up for these tests, secrets and web pages included.
 from __future__ import annotations
 
 import collections
+import glob
 import hashlib
 import html
 import math
@@ -13,6 +14,7 @@ import os
 import random
 import re
 import string
+import time
 import zlib
 
 import numpy as np
@@ -168,6 +170,23 @@ def test_word_model_looks_two_words_back(spark):
     assert score[0] > score[1] + 0.5 and score[2] > score[3] + 0.5
 
 
+def test_word_model_leaves_no_shuffle_files(spark):
+    place = os.environ.get("SPARK_LOCAL_DIRS") or spark.sparkContext.getConf().get("spark.local.dir", "/tmp")
+    known = set(glob.glob(f"{place}/blockmgr-*/*/shuffle_*"))
+    kept = spark.range(9).repartition(3)
+    assert len(kept.collect()) == 9
+    others = set(glob.glob(f"{place}/blockmgr-*/*/shuffle_*")) - known
+    assert others  # an ordinary query's files stay, and are where this test looks
+    fit_word_model(spark.createDataFrame([("a b c",), ("x b d",)] * 20, "text string"))
+    for _ in range(50):  # they are removed in the background
+        left = set(glob.glob(f"{place}/blockmgr-*/*/shuffle_*")) - known - others
+        if not left:
+            break
+        time.sleep(0.2)
+    assert not left
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
+
+
 def test_quality_counts_and_odd_wording(spark, docs, nothing):
     found = _by_id(judge_quality(docs))
     for i, text in enumerate(_odd_texts()):

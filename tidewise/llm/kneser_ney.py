@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import brief_shuffles
 from .arrays import add_up, find, write_shard
 from .words import mix
 
@@ -215,7 +216,9 @@ def fit_ngrams(texts: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], Ite
             _write_level(folder, level, bits, shards, 1 + (bits * level > 64), 1 if longest else len(_VALUES),
                          start if longest else None), _ROW)
     totals = np.zeros((order, 6), dtype=np.int64)
-    for row in rows.where("level = 0").collect():
+    with brief_shuffles(texts.sparkSession):
+        found = rows.where("level = 0").collect()
+    for row in found:
         level, *own = np.frombuffer(row["data"], np.int64)
         totals[level - 1] += own
     return NgramModel(folder, order, bits, shards, symbols or int(totals[0][1]), tuple(map(tuple, totals.tolist())))

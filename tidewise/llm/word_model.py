@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import work_dir
+from ..session import brief_shuffles, work_dir
 from .arrays import add_up, find, write_shard
 from .batches import map_batches, slices
 from .kneser_ney import NgramModel, fit_ngrams
@@ -93,8 +93,9 @@ def fit_vocabulary(texts: DataFrame, folder: str) -> Vocabulary:
             yield pa.RecordBatch.from_arrays([pa.array([len(keys)]), pa.array([int(counts.sum())])], names=["size", "tokens"])
 
     shard = F.shiftrightunsigned(F.shiftrightunsigned("key", 32) * F.lit(shards).cast("long"), 32).cast("int")
-    rows = (texts.select("text").mapInArrow(count, "key long, count long").repartitionById(shards, shard)
-            .mapInArrow(write, "size long, tokens long").collect())
+    with brief_shuffles(texts.sparkSession):
+        rows = (texts.select("text").mapInArrow(count, "key long, count long").repartitionById(shards, shard)
+                .mapInArrow(write, "size long, tokens long").collect())
     if max((r["size"] for r in rows), default=0) * shards >= UNKNOWN:
         raise ValueError("the vocabulary has too many words for numbers of 32 bits")
     return Vocabulary(folder, shards, sum(r["size"] for r in rows), sum(r["tokens"] for r in rows))
