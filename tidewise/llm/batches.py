@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -78,6 +79,28 @@ class Memo:
         return self.known
 
 
+class RecentMemo(Memo):
+    """A ``Memo`` that, when it is full, forgets only what was not used of late.
+
+    It has two stores of half the size. The older one is dropped when the newer one is full, into which results go
+    when they are used again.
+    """
+
+    older: dict = {}
+
+    def prepare(self, keys: set) -> dict:
+        if self.held > self.max_bytes / 2:
+            self.older, self.known, self.held = self.known, {}, 0
+        missing = [k for k in keys if k not in self.known]
+        again = {k: self.older[k] for k in missing if k in self.older}
+        new = [k for k in missing if k not in again]
+        self.known.update(again)
+        if new:
+            self.known.update(zip(new, self.compute(new), strict=True))
+        self.held += sum(map(len, missing)) + self.entry_bytes * len(missing)
+        return self.known
+
+
 def runs_of(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """Rows of sorted batches by equal ``keys``, which are never null, across batches."""
     held: list[pa.RecordBatch] = []
@@ -105,6 +128,24 @@ def drawn(rows: DataFrame, key: str, size: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < F.lit(int(share * (1 << 30))))
 
 
+def tidy(function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """``function``, for mapInArrow, with the memory that it no longer uses given back to the system at its end.
+
+    Spark keeps a task's Python process for later tasks, beside which the memory of large arrays would stay taken.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from function(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it, and needs it
+            if trim:
+                trim(0)
+
+    return run
+
+
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]],
                 schema: str) -> DataFrame:
     """Apply ``function`` to every Arrow batch of ``df`` that has rows."""
@@ -114,4 +155,4 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Iterator[pa.
             if batch.num_rows:
                 yield from function(batch)
 
-    return df.mapInArrow(run, schema)
+    return df.mapInArrow(tidy(run), schema)

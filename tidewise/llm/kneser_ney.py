@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ..session import brief_shuffles
 from .arrays import add_up, find, write_shard
+from .batches import tidy
 from .words import mix
 
 #: Values of an n-gram: its count; as a context, how many symbols follow it, how many different ones,
@@ -209,12 +210,12 @@ def fit_ngrams(texts: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], Ite
             if len(keys):
                 yield from _blocks(order, *_merged(keys, counts[:, None]), bits, shards)
 
-    rows = texts.mapInArrow(blocks, _ROW)
+    rows = texts.mapInArrow(tidy(blocks), _ROW)
     for level in range(order, 0, -1):
         longest = level == order
         rows = rows.repartitionById(shards, F.col("shard")).mapInArrow(
-            _write_level(folder, level, bits, shards, 1 + (bits * level > 64), 1 if longest else len(_VALUES),
-                         start if longest else None), _ROW)
+            tidy(_write_level(folder, level, bits, shards, 1 + (bits * level > 64), 1 if longest else len(_VALUES),
+                              start if longest else None)), _ROW)
     totals = np.zeros((order, 6), dtype=np.int64)
     with brief_shuffles(texts.sparkSession):
         found = rows.where("level = 0").collect()

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..session import work_dir
 from ..sources.sinks import stored
-from .batches import map_batches, runs_of, slices
+from .batches import map_batches, runs_of, slices, tidy
 from .components import connected_components
 from .words import mix, sums, window_hashes, word_hashes
 
@@ -170,7 +170,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int
             yield pa.RecordBatch.from_arrays(list(map(pa.array, found)), names=["class_id", "links", "root"])
 
     (tiled.repartition("group", "x", "y").sortWithinPartitions("group", "x", "y", "class_id")
-     .mapInArrow(verify, "class_id long, links long, root long").write.parquet(f"{folder}/links"))
+     .mapInArrow(tidy(verify), "class_id long, links long, root long").write.parquet(f"{folder}/links"))
     found = spark.read.parquet(f"{folder}/links")
     components = connected_components(found.select(F.col("class_id").alias("a"), F.col("root").alias("b")))
     linked = found.groupBy("class_id").agg(F.sum("links").alias("links")).join(

@@ -17,9 +17,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from ..session import work_dir
-from .batches import balanced, map_batches
+from .batches import balanced, map_batches, slices, tidy
 from .tokens import word_tokenizer
 
+SLICE_BYTES = 4_000_000  # of text at a time; its words and ids take several times as much
 PIECE_COLUMNS = "piece int, start long, length long, ids_crc32 long"
 
 
@@ -27,27 +28,32 @@ def token_pieces(docs: DataFrame, tokenizer: str, max_tokens: int = 4096, end_id
                  batch_bytes: int = 2_000_000) -> DataFrame:
     """Cut each document's ids, followed by ``end_id``, into pieces of at most ``max_tokens``."""
 
-    def pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    def encode(values: list[str | None]) -> list[bytes]:
         encoder = word_tokenizer(tokenizer)
-        ids = [b""] * batch.num_rows
-        values = batch.column("text").to_pylist()
-        if encoder.by_word:
-            for group in balanced(values, batch_bytes):
-                words = [encoder.words(part) for _, part in group]
-                known = encoder.ids.prepare(set().union(*words))
-                for (row, _), own in zip(group, words):
-                    ids[row] += b"".join(map(known.__getitem__, own))
-        else:
-            for row, value in enumerate(values):
-                ids[row] = np.array(encoder._ids([value or ""])[0], dtype="<u4").tobytes()
+        if not encoder.by_word:
+            return [np.array(encoder._ids([value or ""])[0], dtype="<u4").tobytes() for value in values]
+        ids = [b""] * len(values)
+        for group in balanced(values, batch_bytes):
+            words = [encoder.words(part) for _, part in group]
+            known = encoder.ids.prepare(set().union(*words))
+            for (row, _), own in zip(group, words):
+                ids[row] += b"".join(map(known.__getitem__, own))
+            del known  # or it would outlive a store that starts anew
+        return ids
+
+    def pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for first, part in slices(batch.column("text"), SLICE_BYTES):
+            yield cut_up(batch.column("doc_id").slice(first, len(part)), encode(part.to_pylist()))
+
+    def cut_up(doc_ids: pa.Array, ids: list[bytes]) -> pa.RecordBatch:
         end, size, rows = np.array([end_id], dtype="<u4").tobytes(), 4 * max_tokens, []
         for row, own in enumerate(ids):
             own += end
             rows += [(row, at // size, at // 4, len(part := own[at:at + size]) // 4, zlib.crc32(part))
                      for at in range(0, len(own), size)]
         row, piece, start, length, crc = zip(*rows)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
+        return pa.RecordBatch.from_arrays(
+            [doc_ids.take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
              pa.array(length, pa.int64()), pa.array(crc, pa.int64())],
             names=["doc_id", "piece", "start", "length", "ids_crc32"])
 
@@ -118,7 +124,7 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = 4096, max_documents: int |
 
     groups = max(1, round(pieces.count() / group_rows))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return pieces.repartition(groups, "doc_id", "piece").mapInArrow(pack, f"{schema}, sequence_id long, offset long")
+    return pieces.repartition(groups, "doc_id", "piece").mapInArrow(tidy(pack), f"{schema}, sequence_id long, offset long")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, max_tokens: int = 4096, end_id: int = 1, **limits) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .batches import Memo, balanced, map_batches
+from .batches import Memo, RecentMemo, balanced, map_batches
 
 _MARK = b"<|"
 _STOP = re.compile(rb"(?<=[a-zA-Z])([,.])(?=\s|$)")
@@ -35,8 +35,8 @@ class WordTokenizer:
         self.lower = self.by_word and self._ids(["AbC"]) == self._ids(["abc"])
         self.apart = self.by_word and self._ids(["ab, cd."]) == self._ids(["ab , cd ."])
         self.lengths = Memo(lambda words: [len(x) for x in self._encode(words)])
-        self.ids = Memo(lambda words: [np.array(x, dtype="<u4").tobytes() for x in self._encode(words)],
-                        max_bytes=200_000_000, entry_bytes=240)
+        self.ids = RecentMemo(lambda words: [np.array(x, dtype="<u4").tobytes() for x in self._encode(words)],
+                              max_bytes=100_000_000, entry_bytes=240)
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]

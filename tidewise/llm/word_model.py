@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..session import brief_shuffles, work_dir
 from .arrays import add_up, find, write_shard
-from .batches import map_batches, slices
+from .batches import map_batches, slices, tidy
 from .kneser_ney import NgramModel, fit_ngrams
 from .words import sums, word_hashes
 
@@ -94,8 +94,8 @@ def fit_vocabulary(texts: DataFrame, folder: str) -> Vocabulary:
 
     shard = F.shiftrightunsigned(F.shiftrightunsigned("key", 32) * F.lit(shards).cast("long"), 32).cast("int")
     with brief_shuffles(texts.sparkSession):
-        rows = (texts.select("text").mapInArrow(count, "key long, count long").repartitionById(shards, shard)
-                .mapInArrow(write, "size long, tokens long").collect())
+        rows = (texts.select("text").mapInArrow(tidy(count), "key long, count long").repartitionById(shards, shard)
+                .mapInArrow(tidy(write), "size long, tokens long").collect())
     if max((r["size"] for r in rows), default=0) * shards >= UNKNOWN:
         raise ValueError("the vocabulary has too many words for numbers of 32 bits")
     return Vocabulary(folder, shards, sum(r["size"] for r in rows), sum(r["tokens"] for r in rows))
